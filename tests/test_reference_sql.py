@@ -6,7 +6,11 @@ from tests.compare import assert_same_rows
 from tickstar import jobs
 from tickstar.reference_sql import all_reference_sql
 
-CASES = sorted(all_reference_sql().items())
+# Reports that return estimates: their SQL states the exact answer and the
+# estimate must stay within the report's stated error.
+ESTIMATES = {"approx_distinct_contracts": ("contracts", 0.05)}
+
+CASES = sorted((n, s) for n, s in all_reference_sql().items() if n not in ESTIMATES)
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
@@ -19,3 +23,16 @@ def test_small_scale(spark, small_dir, name, sql):
 def test_odd_rows(spark, odd_dir, name, sql):
     job = getattr(jobs, name)
     assert_same_rows(job(spark, odd_dir), sql, odd_dir)
+
+
+@pytest.mark.parametrize("data", ["small_dir", "odd_dir"])
+def test_distinct_contract_estimate_within_five_percent(spark, request, data):
+    from tests.compare import duckdb_rows
+
+    folder = request.getfixturevalue(data)
+    sql = all_reference_sql()["approx_distinct_contracts"]
+    _, exact = duckdb_rows(sql, folder)
+    got = {r["trade_date"]: r["contracts"] for r in jobs.approx_distinct_contracts(spark, folder).collect()}
+    assert set(got) == {d for d, _ in exact}
+    for day, n in exact:
+        assert abs(got[day] - n) <= 0.05 * n, (day, got[day], n)

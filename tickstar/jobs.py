@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickstar.operators import activity, dimensions, facts, keys, lookups
+from tickstar.operators import activity, dimensions, facts, keys, lookups, market, sketches
+from tickstar.sources import archives, lines, manifest
 from tickstar.sources.tables import read_table
 
 
@@ -145,3 +146,243 @@ def daily_trade_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def commodity_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trading life of each commodity."""
     return activity.commodity_activity(_ticks(spark, data_dir))
+
+
+def lookup_miss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup misses per day file."""
+    from tickstar.operators import quality
+
+    return quality.lookup_miss_report(_ticks(spark, data_dir), _commodity_dim(spark, data_dir))
+
+
+def batch_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per day file, as loaded and distinct."""
+    from tickstar.operators import quality
+
+    return quality.batch_row_count(_ticks(spark, data_dir))
+
+
+def tick_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suspicious values per day file."""
+    from tickstar.operators import quality
+
+    return quality.tick_quality_report(_ticks(spark, data_dir))
+
+
+def duplicate_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages repeated on several lines of one file."""
+    from tickstar.operators import quality
+
+    return quality.duplicate_ticks(_ticks(spark, data_dir))
+
+
+def late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows dated off the day their file covers."""
+    from tickstar.operators import quality
+
+    return quality.late_ticks(_ticks(spark, data_dir))
+
+
+# ------------------------------------------------------------ market reports
+
+
+def ohlc_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily OHLC bars per contract."""
+    return market.ohlc_daily(_ticks(spark, data_dir))
+
+
+def ohlc_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute OHLC bars per contract."""
+    return market.ohlc_minute_bars(_ticks(spark, data_dir))
+
+
+def vwap_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily VWAP per contract."""
+    return market.vwap_daily(_ticks(spark, data_dir))
+
+
+def daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily close and change per contract."""
+    return market.daily_close(_ticks(spark, data_dir))
+
+
+def term_structure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Futures closes by delivery month per commodity and day."""
+    return market.term_structure(_ticks(spark, data_dir))
+
+
+def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intraday realised volatility from five-minute closes."""
+    return market.realized_volatility(_ticks(spark, data_dir))
+
+
+def intraday_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume by hour of day per commodity."""
+    return market.intraday_volume_profile(_ticks(spark, data_dir))
+
+
+def put_call_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put and call volume per commodity and day."""
+    return market.put_call_ratio(_ticks(spark, data_dir))
+
+
+def strike_volume_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Option volume by strike per series."""
+    return market.strike_volume_ladder(_ticks(spark, data_dir))
+
+
+def top_contracts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five most traded contracts per day."""
+    return market.top_contracts_daily(_ticks(spark, data_dir))
+
+
+def rolling_volume_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily volume with its 20-trading-day average per commodity."""
+    return market.rolling_volume_avg(_ticks(spark, data_dir))
+
+
+def commodity_volume_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share and rank of each commodity in the day's volume."""
+    return market.commodity_volume_share(_ticks(spark, data_dir))
+
+
+def block_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades of 500 lots or more with their share of the day."""
+    return market.block_trades(_ticks(spark, data_dir))
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades more than 10% away from the day's median."""
+    return market.price_outliers(_ticks(spark, data_dir))
+
+
+def trade_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest silence between trades per commodity and day."""
+    return market.trade_gap_report(_ticks(spark, data_dir))
+
+
+def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of daily futures returns for every commodity pair."""
+    return market.return_correlation(_ticks(spark, data_dir))
+
+
+def quote_at_trade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prevailing bid and ask at every trade."""
+    from tickstar.operators import quotes
+
+    return quotes.quote_at_trade(_ticks(spark, data_dir))
+
+
+def bid_ask_spread_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prevailing bid, ask and spread at the end of each minute."""
+    from tickstar.operators import quotes
+
+    return quotes.bid_ask_spread_minute(_ticks(spark, data_dir))
+
+
+def implied_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Black-76 implied volatility of option trades."""
+    from tickstar.operators import options
+
+    return options.implied_volatility(_ticks(spark, data_dir))
+
+
+# -------------------------------------------------------------- sketches
+
+
+def approx_distinct_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct contracts per day."""
+    return sketches.approx_distinct_contracts(_ticks(spark, data_dir))
+
+
+def approx_trade_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated trade-size quantiles per commodity."""
+    return sketches.approx_trade_size_quantiles(_ticks(spark, data_dir))
+
+
+def approx_heavy_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contracts with at least 1% of traded volume."""
+    return sketches.approx_heavy_contracts(_ticks(spark, data_dir))
+
+
+def tick_sample_by_commodity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reproducible 1% sample of distinct ticks."""
+    return sketches.tick_sample_by_commodity(_ticks(spark, data_dir))
+
+
+# --------------------------------------------------------------- listings
+
+EXAMPLE_URL_TEMPLATE = "https://feed.example.invalid/{key}/tick.zip"
+
+
+def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "manifest_snapshots")
+
+
+def manifest_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing items, one row per item of every parsable fetch."""
+    items, _ = manifest.manifest_scan(_snapshots(spark, data_dir))
+    return items
+
+
+def manifest_drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing items with key, date and file name present."""
+    items, _ = manifest.manifest_scan(_snapshots(spark, data_dir))
+    return manifest.drop_incomplete(items)
+
+
+def manifest_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest complete entry of every fetch."""
+    items, _ = manifest.manifest_scan(_snapshots(spark, data_dir))
+    return manifest.latest_entries(items)
+
+
+def manifest_fresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freshness of the listing as of every day with a fetch."""
+    return manifest.manifest_fresh_daily(_snapshots(spark, data_dir))
+
+
+def manifest_pick_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive to download per fetch."""
+    picks, _ = manifest.manifest_pick_archive(_snapshots(spark, data_dir))
+    return picks
+
+
+def manifest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries added, removed and altered between fetches."""
+    return manifest.manifest_changes(_snapshots(spark, data_dir))
+
+
+def previous_day_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Previous-day label per fetch day."""
+    return manifest.previous_day_label(_snapshots(spark, data_dir))
+
+
+def archive_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Download address and CSV name of every complete entry."""
+    items, _ = manifest.manifest_scan(_snapshots(spark, data_dir))
+    return manifest.archive_names(items, EXAMPLE_URL_TEMPLATE)
+
+
+# --------------------------------------------------------- archives and lines
+
+
+def archive_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbered lines of every readable archive."""
+    return archives.extract_lines(read_table(spark, data_dir, "archives"))
+
+
+def archive_inventory_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readability and revision status of every landed archive."""
+    return archives.archive_inventory(read_table(spark, data_dir, "archives"))
+
+
+def csv_header_bind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header check of every staged file."""
+    return lines.headers(read_table(spark, data_dir, "raw_lines"))
+
+
+def tick_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed ticks parsed from the staged lines."""
+    ticks, _ = lines.parse_lines(read_table(spark, data_dir, "raw_lines"))
+    return ticks

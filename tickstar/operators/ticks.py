@@ -49,12 +49,17 @@ def usable_condition(codes: Iterable[str]) -> Column:
 
 
 def usable_messages(ticks: DataFrame, codes: Iterable[str] = ("A", "B", "T")) -> DataFrame:
-    """Distinct usable messages with ``trade_date`` (DATE), ``time``
-    (TIMESTAMP_NTZ) and ``secs`` (seconds after midnight) added."""
+    """Distinct usable messages with ``tdate`` (the trading day as DATE),
+    ``time`` (TIMESTAMP_NTZ) and ``secs`` (seconds after midnight) added.
+
+    The day is called ``tdate`` because column names resolve without regard
+    to case, so ``trade_date`` would be the input's ``Trade_Date``; reports
+    rename it once ``Trade_Date`` is gone (see ``with_trade_date``).
+    """
     return (
         ticks.where(usable_condition(codes))
         .dropDuplicates()
-        .withColumn("trade_date", date_key_to_date("Trade_Date"))
+        .withColumn("tdate", date_key_to_date("Trade_Date"))
         .withColumn("time", tick_time("Trade_Date", "Log_Time"))
         .withColumn("secs", time_key_seconds("Log_Time"))
     )
@@ -68,3 +73,15 @@ def usable_trades(ticks: DataFrame) -> DataFrame:
 def latest_key(*extra: str) -> Column:
     """Ordering of messages for 'latest': time, then archive, then line number."""
     return F.struct(F.col("time"), F.col("archive"), F.col("line_no"), *[F.col(c) for c in extra])
+
+
+def with_trade_date(report):
+    """Decorator: expose a report's ``tdate`` column as ``trade_date``."""
+    import functools
+
+    @functools.wraps(report)
+    def wrapper(*args, **kwargs):
+        out = report(*args, **kwargs)
+        return out.withColumnRenamed("tdate", "trade_date") if "tdate" in out.columns else out
+
+    return wrapper
