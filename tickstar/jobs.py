@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickstar.operators import activity, dimensions, facts, keys, lookups, market, sketches
 from tickstar.sources import archives, lines, manifest
+from tickstar.plans import loads
+from tickstar.plans.warehouse import Warehouse
+from tickstar.schemas import FACT_COLUMNS
+from tickstar.session import scratch_path
 from tickstar.sources.tables import read_table
 
 
@@ -386,3 +390,86 @@ def tick_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed ticks parsed from the staged lines."""
     ticks, _ = lines.parse_lines(read_table(spark, data_dir, "raw_lines"))
     return ticks
+
+
+# ------------------------------------------------------------------- loads
+
+
+def _fresh_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new, empty warehouse below the checkpoint root, seeded with the
+    existing commodity dimension of ``data_dir``."""
+    root = scratch_path(spark, "warehouse")
+    wh = Warehouse(spark, root, database="wh_" + root.rsplit("-", 1)[-1])
+    wh.create()
+    wh.append_commodities(_commodity_dim(spark, data_dir))
+    return wh
+
+
+def _fact_columns(df: DataFrame) -> DataFrame:
+    return df.select(*FACT_COLUMNS)
+
+
+def warehouse_create(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared columns of the eight warehouse tables after creating them (twice)."""
+    wh = _fresh_warehouse(spark, data_dir)
+    wh.create()
+    return wh.declared_columns()
+
+
+def bootstrap_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the seven dimensions after a first load's bootstrap."""
+    wh = _fresh_warehouse(spark, data_dir)
+    return loads.bootstrap_dimensions(wh, _ticks(spark, data_dir))
+
+
+def commodity_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commodity dimension after appending the unseen codes."""
+    wh = _fresh_warehouse(spark, data_dir)
+    return loads.commodity_upsert_report(wh, _ticks(spark, data_dir))
+
+
+def fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact of all ticks resolved against the commodity dimension as given."""
+    wh = _fresh_warehouse(spark, data_dir)
+    loads.ensure_generated_dimensions(wh)
+    return _fact_columns(loads.fact_load(wh, _ticks(spark, data_dir)))
+
+
+def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rows of the first day file after loading it end to end."""
+    ticks = _ticks(spark, data_dir)
+    wh = _fresh_warehouse(spark, data_dir)
+    archive = loads.first_file(ticks)
+    if archive is None:
+        return _fact_columns(wh.fact().where("false"))
+    return _fact_columns(loads.daily_load(wh, ticks, archive))
+
+
+def backfill_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole fact after loading every day file in date order."""
+    wh = _fresh_warehouse(spark, data_dir)
+    return _fact_columns(loads.backfill_load(wh, _ticks(spark, data_dir)))
+
+
+def sorted_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch of a backfilled fact: rows and whether they are stored in id order."""
+    wh = _fresh_warehouse(spark, data_dir)
+    loads.backfill_load(wh, _ticks(spark, data_dir))
+    return loads.sorted_check(wh)
+
+
+def referential_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key checks of a backfilled warehouse."""
+    wh = _fresh_warehouse(spark, data_dir)
+    loads.backfill_load(wh, _ticks(spark, data_dir))
+    return loads.referential_integrity(wh)
+
+
+def raw_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw zone after staging every landed archive."""
+    from tickstar.plans import raw_zone
+
+    root = scratch_path(spark, "raw")
+    archives_df = read_table(spark, data_dir, "archives")
+    raw_zone.stage_archives(archives_df, f"{root}/zone", f"{root}/quarantine")
+    return raw_zone.read_zone(spark, f"{root}/zone")
