@@ -11,7 +11,7 @@ into one non-negative BIGINT using integer arithmetic only:
 
 The id depends only on the row's own file name, line and content, so it is the
 same on every run, under any partitioning, and adding other files never
-changes it.  Names that do not follow ``<prefix>_<yyyyMMdd>_<group>.<ext>``
+changes it.  Names that do not follow ``<prefix>_<yyyyMMdd>_<group>[.<ext>]``
 (group = one letter and two digits), or values outside the bit ranges, fail
 the job rather than risk a collision.
 """
@@ -28,7 +28,7 @@ GROUP_BITS = 12
 LINE_BITS = 30
 VARIANT_BITS = 5
 
-_GROUP_PATTERN = r"_[0-9]{8}_([A-Za-z])([0-9]{2})(?:_r[0-9]+)?\.[^./]*$"
+_GROUP_PATTERN = r"_[0-9]{8}_([A-Za-z])([0-9]{2})(?:_r[0-9]+)?(?:\.[^./]*)?$"
 
 
 def feed_group_code(name: Column) -> Column:

@@ -20,10 +20,7 @@ v AS (SELECT Comm, tdate, SUM(Price * Volume) / SUM(Volume) AS vwap
 r AS (SELECT Comm, tdate, ln(vwap / lag(vwap) OVER (PARTITION BY Comm ORDER BY tdate)) AS r FROM v),
 rr AS (SELECT * FROM r WHERE r IS NOT NULL),
 p AS (SELECT a.Comm AS comm_a, b.Comm AS comm_b, a.r AS ra, b.r AS rb
-      FROM rr a JOIN rr b ON a.tdate = b.tdate AND a.Comm < b.Comm),
-result AS (
+      FROM rr a JOIN rr b ON a.tdate = b.tdate AND a.Comm < b.Comm)
 SELECT comm_a, comm_b, CAST(COUNT(*) AS INTEGER) AS n,
        CASE WHEN MIN(ra) <> MAX(ra) AND MIN(rb) <> MAX(rb) THEN corr(ra, rb) END AS corr
 FROM p GROUP BY comm_a, comm_b HAVING COUNT(*) >= 20
-)
-SELECT * RENAME (tdate AS trade_date) FROM result

@@ -75,7 +75,7 @@ def parse_lines(raw_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     fields = F.split(F.col("__text"), _SPLIT, -1)
     with_fields = joined.withColumn("__fields", fields)
 
-    raw = {c: F.element_at(F.col("__fields"), F.col(f"__pos_{c}")) for c in TICK_COLUMNS}
+    raw = {c: F.try_element_at(F.col("__fields"), F.col(f"__pos_{c}")) for c in TICK_COLUMNS}
     staged = with_fields.select(
         "archive",
         "line_no",
