@@ -26,6 +26,7 @@ from tickstar.operators.quality import month_key_expr
 from tickstar.operators.quotes import carry_forward
 from tickstar.operators.ticks import with_trade_date, usable_trades
 from tickstar.schemas import CONTRACT_COLUMNS
+from tickstar.session import ship_package
 
 _erfc = np.frompyfunc(math.erfc, 1, 1)
 _SQRT2 = math.sqrt(2.0)
@@ -118,6 +119,7 @@ def implied_vol_udf(
 @with_trade_date
 def implied_volatility(ticks: DataFrame) -> DataFrame:
     """Implied volatility of every usable option trade with a positive strike."""
+    ship_package(ticks.sparkSession)
     trades = usable_trades(ticks)
     keys = ["Comm", "Mth_Code", "Year", "Trade_Date"]
     futures = (

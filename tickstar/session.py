@@ -89,3 +89,40 @@ def is_local_fs(path: str) -> bool:
 def ensure_local_dir(path: str) -> None:
     if is_local_fs(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tickstar`` importable by Python workers of this session.
+
+    Steps that run Python on executors (archive decompression, the implied
+    volatility solver) need the package there.  When it is not installed
+    site-wide, a zip of it is written below the checkpoint root (local
+    file system only) and added with ``addPyFile``; on a cluster, install the
+    package on the executors or pass it with ``--py-files``.
+    """
+    import zipfile
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg = Path(__file__).resolve().parent
+    if "site-packages" in pkg.parts or "dist-packages" in pkg.parts:
+        _SHIPPED.add(key)
+        return
+    root = checkpoint_root(spark)
+    if not is_local_fs(root):
+        _SHIPPED.add(key)
+        return
+    target = Path(local_path(root)) / f"tickstar-{key}.zip"
+    if not target.exists():
+        target.parent.mkdir(parents=True, exist_ok=True)
+        with zipfile.ZipFile(target, "w") as zf:
+            for path in pkg.rglob("*.py"):
+                zf.write(path, path.relative_to(pkg.parent))
+    sc.addPyFile(str(target))
+    _SHIPPED.add(key)

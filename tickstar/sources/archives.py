@@ -28,6 +28,7 @@ from tickstar.functions.calendar import (
     batch_of_archive_path,
     file_base_name,
 )
+from tickstar.session import ship_package
 from tickstar.sources.manifest import utc_date
 
 CHUNK_BYTES = 4 << 20
@@ -142,6 +143,7 @@ def _one_archive_per_task(archives: DataFrame) -> DataFrame:
 
 def inspect_archives(archives: DataFrame) -> DataFrame:
     """Per archive: why it cannot be read (NULL if readable), its CSV member and line count."""
+    ship_package(archives.sparkSession)
     return _one_archive_per_task(archives).mapInPandas(inspect_batches, INSPECT_SCHEMA)
 
 
@@ -151,6 +153,7 @@ def extract_lines(archives: DataFrame, validate: bool = True) -> DataFrame:
     With ``validate`` each member is read to the end before its lines are
     emitted; pass ``False`` when the archives are known to be readable.
     """
+    ship_package(archives.sparkSession)
     return _one_archive_per_task(archives).mapInPandas(_extract(validate), LINES_SCHEMA)
 
 
