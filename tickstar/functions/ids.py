@@ -41,25 +41,30 @@ def feed_group_code(name: Column) -> Column:
     )
 
 
-def transaction_id(archive: Column, line_no: Column, variant: Column) -> Column:
-    """Pack (file, line, variant) into a BIGINT; ``variant`` counts from 1."""
+def file_id_base(archive: Column) -> Column:
+    """The file's part of every id on it (day and feed group bits), NULL when
+    the name does not follow the naming pattern.  Evaluated once per file."""
     day = F.unix_date(archive_file_date(archive)).cast("long")
     group = feed_group_code(archive).cast("long")
-    line = line_no.cast("long")
-    var = (variant - 1).cast("long")
-    packed = (
+    ok = day.between(0, (1 << DAY_BITS) - 1) & group.isNotNull()
+    return F.when(
+        ok,
         F.shiftleft(day, GROUP_BITS + LINE_BITS + VARIANT_BITS)
-        + F.shiftleft(group, LINE_BITS + VARIANT_BITS)
-        + F.shiftleft(line, VARIANT_BITS)
-        + var
+        + F.shiftleft(group, LINE_BITS + VARIANT_BITS),
     )
+
+
+def transaction_id_from_base(base: Column, archive: Column, line_no: Column, variant: Column) -> Column:
+    """Add line and variant (counted from 1) to a file's id base; fail when
+    any part is out of its bit range."""
+    line = line_no.cast("long")
+    var = (variant - 1).cast("long")
     ok = (
-        day.between(0, (1 << DAY_BITS) - 1)
-        & group.isNotNull()
+        base.isNotNull()
         & line.between(0, (1 << LINE_BITS) - 1)
         & var.between(0, (1 << VARIANT_BITS) - 1)
     )
-    return F.when(ok, packed).otherwise(
+    return F.when(ok, base + F.shiftleft(line, VARIANT_BITS) + var).otherwise(
         F.raise_error(
             F.concat(
                 F.lit("cannot number tick: file "),
@@ -69,3 +74,8 @@ def transaction_id(archive: Column, line_no: Column, variant: Column) -> Column:
             )
         )
     )
+
+
+def transaction_id(archive: Column, line_no: Column, variant: Column) -> Column:
+    """Pack (file, line, variant) into a BIGINT; ``variant`` counts from 1."""
+    return transaction_id_from_base(file_id_base(archive), archive, line_no, variant)

@@ -400,7 +400,7 @@ def _fresh_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     existing commodity dimension of ``data_dir``."""
     root = scratch_path(spark, "warehouse")
     wh = Warehouse(spark, root, database="wh_" + root.rsplit("-", 1)[-1])
-    wh.create()
+    wh.create(register=False)
     wh.append_commodities(_commodity_dim(spark, data_dir))
     return wh
 

@@ -13,21 +13,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstar.functions.calendar import batch_of_day_file
-from tickstar.functions.ids import transaction_id
+from tickstar.functions.ids import file_id_base, transaction_id_from_base
 from tickstar.operators.lookups import resolve_keys
 from tickstar.schemas import FACT_COLUMNS, TICK_COLUMNS
 
 
 def number_ticks(ticks: DataFrame) -> DataFrame:
-    """Distinct ticks with ``IdTransaction`` (see ``tickstar.functions.ids``)."""
+    """Distinct ticks with ``IdTransaction`` (see ``tickstar.functions.ids``).
+
+    The file part of the id (parsed from the file name) is computed once per
+    distinct file and joined back; the join's small side is one row per day
+    file, which adaptive execution broadcasts.
+    """
     order = Window.partitionBy("archive", "line_no").orderBy(
         *[F.col(c).asc_nulls_first() for c in TICK_COLUMNS]
     )
     ranked = ticks.withColumn("_variant", F.dense_rank().over(order)).dropDuplicates()
-    return ranked.withColumn(
-        "IdTransaction",
-        transaction_id(F.col("archive"), F.col("line_no"), F.col("_variant")),
-    ).drop("_variant")
+    files = ticks.select("archive").distinct().select(
+        "archive", file_id_base(F.col("archive")).alias("_base")
+    )
+    return (
+        ranked.join(files, "archive", "left")
+        .withColumn(
+            "IdTransaction",
+            transaction_id_from_base(F.col("_base"), F.col("archive"), F.col("line_no"), F.col("_variant")),
+        )
+        .drop("_variant", "_base")
+    )
 
 
 def transaction_ids(ticks: DataFrame) -> DataFrame:

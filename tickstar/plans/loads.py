@@ -44,9 +44,21 @@ def check_one_file_per_batch(ticks: DataFrame) -> None:
 
 
 def check_dimensions(wh: Warehouse) -> None:
-    """Fail when any dimension repeats a natural key."""
+    """Fail when any dimension repeats a natural key (one job over all seven)."""
+    repeats = None
     for table, (_, natural_key) in DIMENSION_KEYS.items():
-        assert_unique_key(wh.read(table), natural_key, table)
+        one = (
+            wh.read(table)
+            .groupBy(F.col(natural_key).cast("string").alias("value"))
+            .count()
+            .where(F.col("count") > 1)
+            .select(F.lit(table).alias("table"), F.lit(natural_key).alias("key"), "value")
+        )
+        repeats = one if repeats is None else repeats.unionByName(one)
+    found = repeats.limit(1).collect()
+    if found:
+        row = found[0]
+        raise ValueError(f"{row['table']} repeats the natural key {row['key']}={row['value']!r}")
 
 
 def commodity_upsert(wh: Warehouse, ticks: DataFrame) -> DataFrame:
@@ -78,7 +90,7 @@ def commodity_upsert_report(wh: Warehouse, ticks: DataFrame) -> DataFrame:
 
 def ensure_generated_dimensions(wh: Warehouse) -> None:
     """Create absent tables and write each generated dimension whose table is empty."""
-    wh.create()
+    wh.create(register=False)
     for table, generate in GENERATED_DIMENSIONS.items():
         if wh.is_empty(table):
             wh.write_dimension(table, generate(wh.spark))
@@ -101,12 +113,18 @@ def bootstrap_dimensions(wh: Warehouse, ticks: DataFrame) -> DataFrame:
     return counts
 
 
-def fact_load(wh: Warehouse, ticks: DataFrame) -> DataFrame:
+def fact_load(wh: Warehouse, ticks: DataFrame, checked: bool = False) -> DataFrame:
     """Resolve the six keys of every distinct tick against the warehouse
-    dimensions and replace the batches present in ``ticks``."""
+    dimensions and replace the batches present in ``ticks``.
+
+    ``checked`` says the dimensions were just verified (as a bootstrap does);
+    otherwise they are verified here before anything is written.
+    """
     check_one_file_per_batch(ticks)
+    if not checked:
+        check_dimensions(wh)
     dims = wh.dimensions()
-    fact = build_fact(ticks, dims, check=True)
+    fact = build_fact(ticks, dims, check=False)
     wh.write_fact(fact)
     return wh.fact(ticks.select(batch_of_day_file("archive").alias("BatchId")))
 
@@ -117,7 +135,7 @@ def daily_load(wh: Warehouse, ticks: DataFrame, archive: str) -> DataFrame:
     if day.isEmpty():
         return wh.read(FACT_TABLE).where(F.lit(False))
     bootstrap_dimensions(wh, day)
-    return fact_load(wh, day)
+    return fact_load(wh, day, checked=True)
 
 
 def backfill_load(wh: Warehouse, ticks: DataFrame) -> DataFrame:
@@ -128,7 +146,7 @@ def backfill_load(wh: Warehouse, ticks: DataFrame) -> DataFrame:
     loads would give them; the fact is then written in one plan.
     """
     bootstrap_dimensions(wh, ticks)
-    fact_load(wh, ticks)
+    fact_load(wh, ticks, checked=True)
     return wh.fact()
 
 

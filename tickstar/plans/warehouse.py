@@ -60,10 +60,11 @@ class Warehouse:
 
     # --------------------------------------------------------------- writes
 
-    def create(self) -> None:
-        """Create the database and every table that is absent; existing tables
-        and their rows are left as they are."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}'")
+    def create(self, register: bool = True) -> None:
+        """Create every table that is absent (an empty Parquet folder with its
+        schema); existing tables and their rows are left as they are.  With
+        ``register`` the database and tables are also declared in the session
+        catalog, for SQL access."""
         for table, (ddl, partition) in WAREHOUSE_TABLES.items():
             if not self.exists(table):
                 empty = self.spark.createDataFrame([], table_schema(table))
@@ -71,6 +72,10 @@ class Warehouse:
                 if partition:
                     writer = writer.partitionBy(partition)
                 writer.parquet(self.path(table))
+        if not register:
+            return
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}'")
+        for table, (ddl, partition) in WAREHOUSE_TABLES.items():
             parts = f" PARTITIONED BY ({partition})" if partition else ""
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS `{self.database}`.`{table}` ({ddl}) USING parquet"
@@ -94,16 +99,17 @@ class Warehouse:
     def write_fact(self, fact: DataFrame) -> None:
         """Replace the partitions of the batches present in ``fact``.
 
-        Rows are range-partitioned and sorted by ``IdTransaction`` so that each
-        file holds a contiguous id range in ascending order (ids of one batch
-        are contiguous, so a batch spans few files and range reads skip the
-        rest).  Batches absent from ``fact`` are untouched; an empty ``fact``
-        changes nothing.
+        Rows are rebalanced by batch (adaptive execution packs small batches
+        together and splits an oversized one, without a sampling pass) and
+        sorted by ``IdTransaction`` within each file, so a batch is normally
+        one file in ascending id order and Parquet min/max statistics let
+        range reads skip the rest.  Batches absent from ``fact`` are
+        untouched; an empty ``fact`` changes nothing.
         """
         schema = table_schema(FACT_TABLE)
         ordered = (
             fact.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-            .repartitionByRange("IdTransaction")
+            .hint("rebalance", "BatchId")
             .sortWithinPartitions("BatchId", "IdTransaction")
         )
         (

@@ -98,7 +98,8 @@ def ingest_batch(
         return
     loads.ensure_generated_dimensions(wh)
     loads.commodity_upsert(wh, parsed)
-    loads.fact_load(wh, parsed)
+    loads.check_dimensions(wh)
+    loads.fact_load(wh, parsed, checked=True)
 
 
 def incremental_ingest(
