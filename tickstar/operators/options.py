@@ -101,10 +101,10 @@ def solve_implied_vol(
     return out
 
 
-@pandas_udf("double")
-def implied_vol_udf(
+def implied_vol_series(
     price: pd.Series, fut: pd.Series, strike: pd.Series, t: pd.Series, ctype: pd.Series
 ) -> pd.Series:
+    """Arrow-batch body of the implied volatility UDF."""
     iv = solve_implied_vol(
         price.to_numpy(dtype=float, na_value=np.nan),
         fut.to_numpy(dtype=float, na_value=np.nan),
@@ -144,6 +144,6 @@ def implied_volatility(ticks: DataFrame) -> DataFrame:
         "iv",
         F.when(
             F.col("F").isNotNull() & (F.col("T") > 0),
-            implied_vol_udf("price", "F", "Strike", "T", "Contract_Type"),
+            pandas_udf(implied_vol_series, "double")("price", "F", "Strike", "T", "Contract_Type"),
         ),
     )
