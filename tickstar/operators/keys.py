@@ -50,18 +50,33 @@ def code_first_files(ticks: DataFrame) -> DataFrame:
     )
 
 
-def _known_codes(dim: DataFrame) -> DataFrame:
+def _known_codes(dim: DataFrame, small: bool | None = None) -> DataFrame:
     codes = dim.select(F.col("CommodityCode").alias("known"))
-    return F.broadcast(codes) if has_at_most(dim, MAX_BROADCAST_ROWS) else codes
+    if small is None:
+        small = has_at_most(dim, MAX_BROADCAST_ROWS)
+    return F.broadcast(codes) if small else codes
 
 
-def commodity_new_codes(ticks: DataFrame, dim: DataFrame) -> DataFrame:
-    """Codes in the ticks that the dimension lacks, with their first file."""
+def commodity_new_codes(ticks: DataFrame, dim: DataFrame, small_dim: bool | None = None) -> DataFrame:
+    """Codes in the ticks that the dimension lacks, with their first file.
+
+    ``small_dim`` says whether the dimension may be broadcast; when not given
+    its size is checked first.
+    """
     firsts = code_first_files(ticks)
-    known = _known_codes(dim)
+    known = _known_codes(dim, small_dim)
     return firsts.join(known, firsts["code"] == known["known"], "left_anti")
 
 
+def dimension_stats(dim: DataFrame):
+    """Rows, distinct codes and largest key of the commodity dimension, in one job."""
+    return dim.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("CommodityCode").alias("codes"),
+        F.max("Commodity_Key").alias("max_key"),
+    ).collect()[0]
+
+
 def max_key(dim: DataFrame) -> int | None:
     """Largest ``Commodity_Key`` (one aggregate value), NULL for an empty dimension."""
     return dim.agg(F.max("Commodity_Key").alias("m")).collect()[0]["m"]

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from tickstar.functions.calendar import archive_file_date_key, batch_of_day_file
 from tickstar.operators.dimensions import GENERATED_DIMENSIONS
 from tickstar.operators.facts import build_fact
-from tickstar.operators.keys import commodity_next_keys
-from tickstar.operators.lookups import LOOKUPS, assert_unique_key
-from tickstar.plans.warehouse import Warehouse
+from tickstar.operators.keys import commodity_new_codes, dimension_stats, number_new_codes
+from tickstar.operators.lookups import LOOKUPS, MAX_BROADCAST_ROWS, assert_unique_key
+from tickstar.plans.warehouse import Warehouse, run_concurrently
 from tickstar.schemas import DIMENSION_KEYS, FACT_TABLE
 
 
@@ -70,8 +70,12 @@ def commodity_upsert(wh: Warehouse, ticks: DataFrame) -> DataFrame:
     dimension they are appended to.
     """
     dim = wh.read("Dim_Commodity")
-    assert_unique_key(dim, "CommodityCode", "Dim_Commodity")
-    new_rows = commodity_next_keys(ticks, dim).checkpoint(eager=True)
+    stats = dimension_stats(dim)
+    if stats["rows"] != stats["codes"]:
+        assert_unique_key(dim, "CommodityCode", "Dim_Commodity")
+    start = 0 if stats["max_key"] is None else stats["max_key"] + 1
+    new_codes = commodity_new_codes(ticks, dim, small_dim=stats["rows"] <= MAX_BROADCAST_ROWS)
+    new_rows = number_new_codes(new_codes, start).checkpoint(eager=True)
     if not new_rows.isEmpty():
         wh.append_commodities(new_rows)
     return new_rows
@@ -91,9 +95,12 @@ def commodity_upsert_report(wh: Warehouse, ticks: DataFrame) -> DataFrame:
 def ensure_generated_dimensions(wh: Warehouse) -> None:
     """Create absent tables and write each generated dimension whose table is empty."""
     wh.create(register=False)
-    for table, generate in GENERATED_DIMENSIONS.items():
-        if wh.is_empty(table):
-            wh.write_dimension(table, generate(wh.spark))
+    empty = wh.empty_tables(list(GENERATED_DIMENSIONS))
+
+    def writer(table: str):
+        return lambda: wh.write_dimension(table, GENERATED_DIMENSIONS[table](wh.spark))
+
+    run_concurrently([writer(t) for t in GENERATED_DIMENSIONS if t in empty])
 
 
 def bootstrap_dimensions(wh: Warehouse, ticks: DataFrame) -> DataFrame:

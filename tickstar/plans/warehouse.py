@@ -10,6 +10,9 @@ same folders are also registered in a Spark SQL database for ad hoc queries.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -17,6 +20,16 @@ from pyspark.sql.utils import AnalysisException
 from tickstar.schemas import FACT_TABLE, WAREHOUSE_TABLES, table_schema
 
 
+def run_concurrently(tasks: list[Callable[[], None]], workers: int = 8) -> None:
+    """Run independent Spark actions from several driver threads; the
+    scheduler interleaves their (small) jobs.  Re-raises the first error."""
+    if not tasks:
+        return
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        for future in [pool.submit(task) for task in tasks]:
+            future.result()
+
+
 class Warehouse:
     """Paths, reads and writes of the warehouse tables below ``root``."""
 
@@ -48,6 +61,15 @@ class Warehouse:
     def is_empty(self, table: str) -> bool:
         return self.read(table).isEmpty()
 
+    def empty_tables(self, tables: list[str]) -> set[str]:
+        """The tables among ``tables`` that hold no row, found with one job."""
+        probe = None
+        for table in tables:
+            one = self.read(table).limit(1).select(F.lit(table).alias("t"))
+            probe = one if probe is None else probe.unionByName(one)
+        filled = {r["t"] for r in probe.collect()} if probe is not None else set()
+        return set(tables) - filled
+
     def dimensions(self) -> dict[str, DataFrame]:
         return {t: self.read(t) for t in WAREHOUSE_TABLES if t != FACT_TABLE}
 
@@ -65,13 +87,23 @@ class Warehouse:
         schema); existing tables and their rows are left as they are.  With
         ``register`` the database and tables are also declared in the session
         catalog, for SQL access."""
-        for table, (ddl, partition) in WAREHOUSE_TABLES.items():
-            if not self.exists(table):
+        def create_empty(table: str, partition: str | None) -> Callable[[], None]:
+            def write() -> None:
                 empty = self.spark.createDataFrame([], table_schema(table))
                 writer = empty.write.mode("overwrite")
                 if partition:
                     writer = writer.partitionBy(partition)
                 writer.parquet(self.path(table))
+
+            return write
+
+        run_concurrently(
+            [
+                create_empty(table, partition)
+                for table, (_, partition) in WAREHOUSE_TABLES.items()
+                if not self.exists(table)
+            ]
+        )
         if not register:
             return
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}'")

@@ -72,7 +72,11 @@ def parse_lines(raw_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         "__text", F.regexp_replace("line", "\r$", "")
     ).where(F.col("__text") != "")
     joined = data.join(positions, "archive", "left")
-    fields = F.split(F.col("__text"), _SPLIT, -1)
+    # The quote-aware split is a look-ahead regular expression; most lines
+    # hold no quote and take the plain comma split.
+    fields = F.when(
+        F.col("__text").contains('"'), F.split(F.col("__text"), _SPLIT, -1)
+    ).otherwise(F.split(F.col("__text"), ",", -1))
     with_fields = joined.withColumn("__fields", fields)
 
     raw = {c: F.try_element_at(F.col("__fields"), F.col(f"__pos_{c}")) for c in TICK_COLUMNS}
