@@ -1,7 +1,7 @@
 """Continuous jobs over tick files as they land.
 
 Every job reads a folder of landed files with the Structured Streaming file
-source, one file per micro-batch in landing order, and keeps its progress in
+source, a few files per micro-batch in landing order, and keeps its progress in
 a checkpoint folder, so a stopped job restarted on the same checkpoint skips
 the files it already processed and neither loses nor double counts rows.
 
@@ -37,11 +37,18 @@ from tickstar.schemas import CONTRACT_COLUMNS, RAW_LINE_SCHEMA, TICKS_TABLE_SCHE
 ARRIVAL = "__arrival"
 
 
-def read_landed(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Stream the Parquet files landing in ``folder``, one file per micro-batch."""
+FILES_PER_BATCH = 8
+
+
+def read_landed(
+    spark: SparkSession, folder: str, schema, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Stream the Parquet files landing in ``folder``, at most ``files_per_batch``
+    per micro-batch in landing order.  Every landed file must hold whole day
+    files (a day file never spans two landed files)."""
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(folder)
     )
 
