@@ -56,3 +56,18 @@ def test_parse(spark):
     assert {("f1.csv", n) for n in (4, 5, 6, 7, 8, 9)} <= bad_keys
     assert ("f3.csv", 0) in bad_keys and ("f4.csv", 0) in bad_keys
     assert ("f1.csv", 3) not in bad_keys
+
+
+def test_csv_files_on_storage(spark, tmp_path):
+    """Day files written here (made up for the test) parse like staged lines."""
+    from tickstar.sources.csv_files import read_tick_csv
+
+    (tmp_path / "tkx_20240102_a00.csv").write_text(
+        HEADER + "\r\nAB,F,H,2024,0,20240102,090005,10.5,T,3\r\n\r\nAB,F,H,2024,0,20240102,090006,n/a,T,1\r\n"
+    )
+    (tmp_path / "tkx_20240103_a00.csv").write_text(REORDERED + "\n980,020438,20240103,G,2024,1,PIJ,A,0,F")
+    ticks, bad = read_tick_csv(spark, str(tmp_path))
+    got = {(r["archive"], r["line_no"]): r for r in ticks.collect()}
+    assert set(got) == {("tkx_20240102_a00.csv", 1), ("tkx_20240103_a00.csv", 1)}
+    assert got[("tkx_20240103_a00.csv", 1)]["Comm"] == "PIJ"
+    assert {(r["archive"], r["line_no"]) for r in bad.collect()} == {("tkx_20240102_a00.csv", 3)}
