@@ -29,7 +29,16 @@ def commodity_distinct(ticks: DataFrame) -> DataFrame:
 
 
 def code_first_files(ticks: DataFrame) -> DataFrame:
-    """Per non-NULL code: the first file carrying it and its row count."""
+    """Per non-NULL code: the first file carrying it and its row count.
+
+    Rows are first counted per (code, file) with a hash aggregate; only that
+    small table is reduced to the first file per code.
+    """
+    per_file = (
+        ticks.where(F.col("Comm").isNotNull())
+        .groupBy(F.col("Comm").alias("code"), "archive")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
     first = F.min(
         F.struct(
             F.coalesce(archive_file_date_key("archive"), F.lit(_UNDATED)).alias("k"),
@@ -37,9 +46,8 @@ def code_first_files(ticks: DataFrame) -> DataFrame:
         )
     )
     return (
-        ticks.where(F.col("Comm").isNotNull())
-        .groupBy(F.col("Comm").alias("code"))
-        .agg(first.alias("first"), F.count(F.lit(1)).alias("rows"))
+        per_file.groupBy("code")
+        .agg(first.alias("first"), F.sum("n").cast("long").alias("rows"))
         .select(
             "code",
             F.col("first.a").alias("first_archive"),
