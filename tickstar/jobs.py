@@ -400,7 +400,6 @@ def _fresh_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     existing commodity dimension of ``data_dir``."""
     root = scratch_path(spark, "warehouse")
     wh = Warehouse(spark, root, database="wh_" + root.rsplit("-", 1)[-1])
-    wh.create(register=False)
     wh.append_commodities(_commodity_dim(spark, data_dir))
     return wh
 
@@ -413,6 +412,7 @@ def warehouse_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared columns of the eight warehouse tables after creating them (twice)."""
     wh = _fresh_warehouse(spark, data_dir)
     wh.create()
+    wh.create()
     return wh.declared_columns()
 
 

@@ -93,8 +93,7 @@ def commodity_upsert_report(wh: Warehouse, ticks: DataFrame) -> DataFrame:
 
 
 def ensure_generated_dimensions(wh: Warehouse) -> None:
-    """Create absent tables and write each generated dimension whose table is empty."""
-    wh.create(register=False)
+    """Write each generated dimension whose table is absent or empty."""
     empty = wh.empty_tables(list(GENERATED_DIMENSIONS))
 
     def writer(table: str):
