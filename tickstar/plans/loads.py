@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstar.functions.calendar import archive_file_date_key, batch_of_day_file
-from tickstar.operators.dimensions import GENERATED_DIMENSIONS
+from tickstar.operators.dimensions import GENERATED_DIMENSIONS, GENERATED_SIZES
 from tickstar.operators.facts import build_fact
 from tickstar.operators.keys import commodity_new_codes, dimension_stats, number_new_codes
-from tickstar.operators.lookups import LOOKUPS, MAX_BROADCAST_ROWS, assert_unique_key
+from tickstar.operators.lookups import LOOKUPS, MAX_BROADCAST_ROWS, assert_unique_key, has_at_most
 from tickstar.plans.warehouse import Warehouse, run_concurrently
 from tickstar.schemas import DIMENSION_KEYS, FACT_TABLE
 
@@ -84,7 +84,9 @@ def commodity_upsert(wh: Warehouse, ticks: DataFrame) -> DataFrame:
 def commodity_upsert_report(wh: Warehouse, ticks: DataFrame) -> DataFrame:
     """Run the upsert and return the whole dimension with ``is_new`` flags."""
     new_rows = commodity_upsert(wh, ticks)
-    flags = F.broadcast(new_rows.select("CommodityCode", F.lit(True).alias("is_new")))
+    flags = new_rows.select("CommodityCode", F.lit(True).alias("is_new"))
+    if has_at_most(new_rows, MAX_BROADCAST_ROWS):
+        flags = F.broadcast(flags)
     return (
         wh.read("Dim_Commodity")
         .join(flags, "CommodityCode", "left")
@@ -174,8 +176,11 @@ def referential_integrity(wh: Warehouse) -> DataFrame:
     flagged = wh.fact()
     counts = []
     for _, table, natural_key, key_col, alias in LOOKUPS:
-        keys = wh.read(table).select(F.col(key_col).alias(f"__k_{alias}"), F.lit(True).alias(f"__in_{alias}"))
-        flagged = flagged.join(F.broadcast(keys.distinct()), F.col(alias) == F.col(f"__k_{alias}"), "left")
+        dim = wh.read(table)
+        keys = dim.select(F.col(key_col).alias(f"__k_{alias}"), F.lit(True).alias(f"__in_{alias}")).distinct()
+        if table in GENERATED_SIZES or has_at_most(dim, MAX_BROADCAST_ROWS):
+            keys = F.broadcast(keys)
+        flagged = flagged.join(keys, F.col(alias) == F.col(f"__k_{alias}"), "left")
         counts += [
             F.count(F.when(F.col(alias).isNull(), F.lit(1))).alias(f"null_{alias}"),
             F.count(F.when(F.col(alias).isNotNull() & F.col(f"__in_{alias}").isNull(), F.lit(1))).alias(
