@@ -110,3 +110,27 @@ def test_implied_vol_reprices_trades(spark, small_dir):
     price, _ = options.black76(f, k, t, iv, call)
     target = np.array([r["price"] for r in rows])
     assert np.all(np.abs(price - target) <= 1e-6 * np.maximum(target, 1.0))
+
+
+def test_regimes_cover_every_commodity_day(spark, small_dir):
+    from tickstar.operators import market, models
+
+    ticks = read_table(spark, small_dir, "ticks")
+    got = models.price_regime_clusters(ticks, k=3)
+    days = market.commodity_day_volume(ticks).count()
+    rows = got.collect()
+    assert len(rows) == days
+    assert {r["regime"] for r in rows} <= {0, 1, 2}
+    again = {(r["Comm"], r["trade_date"], r["regime"]) for r in models.price_regime_clusters(ticks, k=3).collect()}
+    assert again == {(r["Comm"], r["trade_date"], r["regime"]) for r in rows}
+
+
+def test_volume_forecast_one_row_per_commodity(spark, small_dir):
+    from tickstar.operators import models
+
+    ticks = read_table(spark, small_dir, "ticks")
+    got = models.volume_forecast(ticks).collect()
+    comms = {r["Comm"] for r in usable_trades(ticks).select("Comm").distinct().collect()}
+    assert {r["Comm"] for r in got} <= comms
+    assert len(got) == len({r["Comm"] for r in got})
+    assert all(r["forecast_volume"] >= 0 and math.isfinite(r["forecast_volume"]) for r in got)

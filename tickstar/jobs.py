@@ -473,3 +473,20 @@ def raw_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     archives_df = read_table(spark, data_dir, "archives")
     raw_zone.stage_archives(archives_df, f"{root}/zone", f"{root}/quarantine")
     return raw_zone.read_zone(spark, f"{root}/zone")
+
+
+# ------------------------------------------------------------------ models
+
+
+def price_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commodity trading days grouped into volatility/volume/spread regimes."""
+    from tickstar.operators import models
+
+    return models.price_regime_clusters(_ticks(spark, data_dir))
+
+
+def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-day traded volume per commodity from a model of recent volumes."""
+    from tickstar.operators import models
+
+    return models.volume_forecast(_ticks(spark, data_dir))
