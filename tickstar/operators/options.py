@@ -1,6 +1,6 @@
 """Implied volatility of option trades under Black-76 with a zero rate.
 
-The reference futures price of an option trade is the latest usable futures
+The futures price behind an option trade is the latest usable futures
 trade of the same commodity, delivery month and year on the same trading day
 at or before the option trade (an as-of lookup, built like the quote lookup
 in ``tickstar.operators.quotes``).  Expiry is the 15th of the delivery month.
