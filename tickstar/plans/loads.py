@@ -95,13 +95,20 @@ def commodity_upsert_report(wh: Warehouse, ticks: DataFrame) -> DataFrame:
 
 
 def ensure_generated_dimensions(wh: Warehouse) -> None:
-    """Write each generated dimension whose table is absent or empty."""
+    """Write each generated dimension whose table is absent or empty.
+
+    A warehouse object remembers that its generated dimensions are filled, so
+    a stream loading file after file checks them once.
+    """
+    if wh.generated_filled:
+        return
     empty = wh.empty_tables(list(GENERATED_DIMENSIONS))
 
     def writer(table: str):
         return lambda: wh.write_dimension(table, GENERATED_DIMENSIONS[table](wh.spark))
 
     run_concurrently([writer(t) for t in GENERATED_DIMENSIONS if t in empty])
+    wh.generated_filled = True
 
 
 def bootstrap_dimensions(wh: Warehouse, ticks: DataFrame) -> DataFrame:

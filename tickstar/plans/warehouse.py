@@ -37,6 +37,9 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        # Set once the generated dimensions are known to be filled; the
+        # warehouse assumes a single writer, which only ever adds to them.
+        self.generated_filled = False
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
