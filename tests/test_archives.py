@@ -110,3 +110,21 @@ def test_raw_zone_keeps_last_readable_archive_per_batch(spark, landed):
     assert zone.groupBy("BatchId", "line_no").count().where("count > 1").count() == 0
     quarantined = {r["path"] for r in spark.read.parquet(f"{root}/q").collect()}
     assert "/landing/tkx_20240110_a00.zip" in quarantined
+
+
+def test_ingest_batch_handles_unreadable_then_good_archives(spark, landed):
+    from tickstar.plans.warehouse import Warehouse
+    from tickstar.streaming.ingest import ingest_batch
+
+    root = scratch_path(spark, "ingest-unit")
+    wh = Warehouse(spark, f"{root}/wh")
+    zone, parsed, q = f"{root}/raw", f"{root}/parsed", f"{root}/q"
+    ingest_batch(wh, landed.where(F.col("path").endswith("20240110_a00.zip")), zone, parsed, q)
+    assert wh.fact().count() == 0
+    assert spark.read.parquet(f"{q}/archives").count() == 1
+    ingest_batch(wh, landed.where(F.col("path").endswith("20240102_a00.zip")), zone, parsed, q)
+    assert wh.fact().count() == 2
+    ingest_batch(wh, landed.where(F.col("path").endswith("20240102_a00_r1.zip")), zone, parsed, q)
+    fact = wh.fact().collect()
+    assert len(fact) == 1 and fact[0]["BatchId"] == "tkx_20240102_a00"
+    assert wh.read("Dim_Commodity").count() == 1

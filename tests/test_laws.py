@@ -134,3 +134,17 @@ def test_volume_forecast_one_row_per_commodity(spark, small_dir):
     assert {r["Comm"] for r in got} <= comms
     assert len(got) == len({r["Comm"] for r in got})
     assert all(r["forecast_volume"] >= 0 and math.isfinite(r["forecast_volume"]) for r in got)
+
+
+def test_volume_forecast_beats_the_mean_on_held_out_days(spark, small_dir):
+    """On the last ten trading days, the model's log error is below that of
+    predicting every day with the training mean."""
+    from tickstar.operators import models
+
+    ticks = read_table(spark, small_dir, "ticks")
+    rows = models.volume_forecast(ticks, holdout_days=10).collect()
+    assert rows
+    train_mean = np.mean([r["previous_log_volume"] for r in rows])
+    model_err = np.mean([(r["predicted_log_volume"] - r["log_volume"]) ** 2 for r in rows])
+    mean_err = np.mean([(train_mean - r["log_volume"]) ** 2 for r in rows])
+    assert model_err < mean_err

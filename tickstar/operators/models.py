@@ -64,13 +64,15 @@ def price_regime_clusters(ticks: DataFrame, k: int = 4, seed: int = 7, max_iter:
     )
 
 
-def volume_forecast(ticks: DataFrame, lags: int = 5) -> DataFrame:
+def volume_forecast(ticks: DataFrame, lags: int = 5, holdout_days: int = 0) -> DataFrame:
     """Next-day traded volume per commodity from its last ``lags`` trading days.
 
     Trading days are the distinct days with any usable trade; a commodity
     without trades on one of them counts 0 that day.  The model is a linear
     regression of log(1 + volume) on the previous ``lags`` days' values,
-    fitted on every commodity-day with a full history.
+    fitted on every commodity-day with a full history.  With
+    ``holdout_days`` the last trading days are left out of training and
+    forecast one day ahead instead, with ``actual_volume`` for comparison.
     """
     daily = commodity_day_volume(ticks)
     # Trading days numbered in date order: one row per day, a small set.
@@ -95,11 +97,24 @@ def volume_forecast(ticks: DataFrame, lags: int = 5) -> DataFrame:
         "*", *[F.lag("y", i).over(by_comm).alias(f"lag{i}") for i in range(1, lags + 1)]
     )
     lag_cols = [f"lag{i}" for i in range(1, lags + 1)]
-    train = lagged.dropna(subset=lag_cols)
+    cutoff = last_day - holdout_days
+    train = lagged.dropna(subset=lag_cols).where(F.col("day_no") <= cutoff)
     assembler = VectorAssembler(inputCols=lag_cols, outputCol="features")
     model = LinearRegression(featuresCol="features", labelCol="y", regParam=0.01).fit(
         assembler.transform(train)
     )
+    if holdout_days:
+        held = lagged.where(F.col("day_no") > cutoff).dropna(subset=lag_cols)
+        scored = model.transform(assembler.transform(held))
+        return scored.select(
+            "Comm",
+            F.col("tdate").alias("trade_date"),
+            F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("forecast_volume"),
+            F.expm1("y").alias("actual_volume"),
+            F.col("lag1").alias("previous_log_volume"),
+            F.col("y").alias("log_volume"),
+            F.col("prediction").alias("predicted_log_volume"),
+        )
     # Features for the day after each commodity's last day: its latest values.
     last = lagged.withColumn("rank", F.row_number().over(Window.partitionBy("Comm").orderBy(F.desc("day_no"))))
     latest = last.where(F.col("rank") == 1).select(

@@ -63,8 +63,6 @@ def ingest_batch(
     readable = inspected.where(F.col("reason").isNull()).select(
         "path", batch_of_archive_path("path").alias("BatchId")
     )
-    if readable.isEmpty():
-        return
     lines = extract_lines(archives.join(readable, "path", "left_semi"), validate=False)
     (
         lines.join(readable, "path")
@@ -94,8 +92,8 @@ def ingest_batch(
         .join(readable.select("BatchId"), "BatchId", "left_semi")
         .drop("BatchId")
     )
-    if parsed.isEmpty():
-        return
+    # An unreadable or header-only archive leaves no rows: every step below
+    # then writes nothing.
     loads.ensure_generated_dimensions(wh)
     loads.commodity_upsert(wh, parsed)
     loads.check_dimensions(wh)
