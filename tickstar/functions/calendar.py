@@ -7,8 +7,6 @@ stays inside whole-stage code generation.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -141,7 +139,3 @@ def batch_of_archive_path(path: Column | str) -> Column:
 def batch_of_day_file(name: Column | str) -> Column:
     """Day file name -> its batch: the name without its extension."""
     return F.regexp_replace(_col(name), r"\.[^./]*$", "")
-
-
-def parse_iso_date(text: str) -> _dt.date:
-    return _dt.date.fromisoformat(text)

@@ -112,13 +112,6 @@ def dim_commodity(ticks: DataFrame) -> DataFrame:
     )
 
 
-def commodity_upsert_rows(ticks: DataFrame, dim: DataFrame) -> DataFrame:
-    """The whole dimension after an upsert, with ``is_new`` marking appended codes."""
-    new_rows = commodity_next_keys(ticks, dim)
-    return dim.select(
-        F.col("Commodity_Key").cast("int"), "CommodityCode", F.lit(False).alias("is_new")
-    ).unionByName(new_rows.withColumn("is_new", F.lit(True)))
-
 
 def dimension_counts(dim: DataFrame, ticks: DataFrame) -> DataFrame:
     """State of the commodity dimension: size, repeats, largest key, new codes, next key.

@@ -70,10 +70,6 @@ def usable_trades(ticks: DataFrame) -> DataFrame:
     return usable_messages(ticks, ("T",))
 
 
-def latest_key(*extra: str) -> Column:
-    """Ordering of messages for 'latest': time, then archive, then line number."""
-    return F.struct(F.col("time"), F.col("archive"), F.col("line_no"), *[F.col(c) for c in extra])
-
 
 def with_trade_date(report):
     """Decorator: expose a report's ``tdate`` column as ``trade_date``."""

@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstar.sources.archives import extract_lines, inspect_archives, staged_winners
+from tickstar.functions.calendar import batch_of_archive_path
+
+from tickstar.sources.archives import extract_lines, inspect_archives
 
 RAW_ZONE_SCHEMA = "BatchId string, path string, line_no bigint, line string"
 QUARANTINE_SCHEMA = "path string, reason string"
@@ -38,8 +40,7 @@ def stage_archives(archives: DataFrame, zone_path: str, quarantine_path: str) ->
 
 
 def staged_winners_from(archives: DataFrame, inspected: DataFrame) -> DataFrame:
-    from tickstar.functions.calendar import batch_of_archive_path
-
+    """Per batch, the last readable archive in landing order (modificationTime, path)."""
     readable = inspected.where(F.col("reason").isNull()).select("path")
     meta = archives.select("path", "modificationTime").join(readable, "path")
     return meta.groupBy(batch_of_archive_path("path").alias("BatchId")).agg(
@@ -53,4 +54,4 @@ def read_zone(spark: SparkSession, zone_path: str) -> DataFrame:
     )
 
 
-__all__ = ["stage_archives", "read_zone", "staged_winners", "RAW_ZONE_SCHEMA"]
+__all__ = ["stage_archives", "read_zone", "RAW_ZONE_SCHEMA"]

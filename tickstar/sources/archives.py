@@ -188,10 +188,6 @@ def extract_lines(archives: DataFrame, validate: bool = True) -> DataFrame:
     return _one_archive_per_task(archives).mapInPandas(_extract(validate), LINES_SCHEMA)
 
 
-def quarantine_archives(inspected: DataFrame) -> DataFrame:
-    """Unreadable archives with their reason."""
-    return inspected.where(F.col("reason").isNotNull()).select("path", "reason")
-
 
 def archive_inventory(archives: DataFrame) -> DataFrame:
     """Every landed archive: batch, readability, member, line count, revision status."""
@@ -232,14 +228,3 @@ def archive_inventory(archives: DataFrame) -> DataFrame:
         ).alias("superseded"),
         "landed_days_after",
     )
-
-
-def staged_winners(archives: DataFrame) -> DataFrame:
-    """Per batch, the last readable archive in landing order (modificationTime, path)."""
-    inspected = inspect_archives(archives)
-    meta = archives.select("path", "modificationTime").join(
-        inspected.where(F.col("reason").isNull()).select("path"), "path"
-    )
-    return meta.groupBy(batch_of_archive_path("path").alias("BatchId")).agg(
-        F.max(F.struct("modificationTime", "path")).getField("path").alias("path")
-    )
