@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickstar.functions.calendar import batch_of_day_file
 from tickstar.functions.ids import file_id_base, transaction_id_from_base
-from tickstar.operators.lookups import resolve_keys
+from tickstar.operators.lookups import MAX_BROADCAST_ROWS, has_at_most, resolve_keys
 from tickstar.schemas import FACT_COLUMNS, TICK_COLUMNS
 
 
@@ -22,8 +22,8 @@ def number_ticks(ticks: DataFrame) -> DataFrame:
     """Distinct ticks with ``IdTransaction`` (see ``tickstar.functions.ids``).
 
     The file part of the id (parsed from the file name) is computed once per
-    distinct file and joined back; the join's small side is one row per day
-    file, which adaptive execution broadcasts.
+    distinct file and joined back.  That side is one row per day file; it is
+    broadcast after a size check, and otherwise left to a shuffle join.
     """
     order = Window.partitionBy("archive", "line_no").orderBy(
         *[F.col(c).asc_nulls_first() for c in TICK_COLUMNS]
@@ -32,6 +32,8 @@ def number_ticks(ticks: DataFrame) -> DataFrame:
     files = ticks.select("archive").distinct().select(
         "archive", file_id_base(F.col("archive")).alias("_base")
     )
+    if has_at_most(files, MAX_BROADCAST_ROWS):
+        files = F.broadcast(files)
     return (
         ranked.join(files, "archive", "left")
         .withColumn(
