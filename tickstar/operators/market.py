@@ -274,22 +274,54 @@ def block_trades(ticks: DataFrame, min_volume: int = 500) -> DataFrame:
 
 @with_trade_date
 def price_outliers(ticks: DataFrame, threshold: float = 0.10, min_trades: int = 5) -> DataFrame:
-    """Trades priced more than ``threshold`` away from the contract's median that day."""
+    """Trades priced more than ``threshold`` away from the contract's median that day.
+
+    The exact median comes from trade counts per distinct price: a running
+    count over the prices of a contract-day (a window bounded by its distinct
+    prices, not its trades) locates the middle one or two prices.  Outlying
+    prices are then joined back to the trades on (contract, day, price), so a
+    very active contract-day is spread over many partitions.
+    """
     trades = usable_trades(ticks)
+    day = [*C, "tdate"]
+    per_price = trades.groupBy(*day, "Price").agg(F.count(F.lit(1)).alias("n"))
+    running = Window.partitionBy(*day).orderBy("Price").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    located = per_price.select(
+        *day,
+        "Price",
+        "n",
+        F.sum("n").over(running).alias("upto"),
+        F.sum("n").over(Window.partitionBy(*day)).alias("total"),
+    )
+    lo = F.floor((F.col("total") + 1) / 2)
+    hi = F.floor(F.col("total") / 2) + 1
+
+    def covers(pos: F.Column) -> F.Column:
+        # The rows of one price occupy positions upto - n + 1 .. upto.
+        return (F.col("upto") - F.col("n") < pos) & (pos <= F.col("upto"))
+
     medians = (
-        trades.groupBy(*C, "tdate")
-        .agg(F.count(F.lit(1)).alias("n"), F.median("Price").alias("median"))
-        .where(F.col("n") >= min_trades)
-        .drop("n")
+        located.groupBy(*day)
+        .agg(
+            F.max("total").alias("total"),
+            F.max(F.when(covers(lo), F.col("Price"))).alias("lo_price"),
+            F.max(F.when(covers(hi), F.col("Price"))).alias("hi_price"),
+        )
+        .where(F.col("total") >= min_trades)
+        .select(*day, (F.col("lo_price") + (F.col("hi_price") - F.col("lo_price")) * 0.5).alias("median"))
     )
     deviation = (F.col("Price") - F.col("median")) / F.col("median")
-    return (
-        trades.join(medians, [*C, "tdate"])
+    outlying = (
+        per_price.select(*day, "Price")
+        .join(medians, day)
         .where(F.abs(deviation) > threshold)
-        .select(
-            "archive", "line_no", *C, "time", F.col("Price").alias("price"), "median",
-            deviation.alias("deviation"),
-        )
+        .select(*day, "Price", "median")
+    )
+    return trades.join(outlying, [*day, "Price"]).select(
+        "archive", "line_no", *C, "time", F.col("Price").alias("price"), "median",
+        deviation.alias("deviation"),
     )
 
 
