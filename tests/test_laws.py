@@ -148,3 +148,14 @@ def test_volume_forecast_beats_the_mean_on_held_out_days(spark, small_dir):
     model_err = np.mean([(r["predicted_log_volume"] - r["log_volume"]) ** 2 for r in rows])
     mean_err = np.mean([(train_mean - r["log_volume"]) ** 2 for r in rows])
     assert model_err < mean_err
+
+
+def test_single_day_freshness_agrees_with_the_daily_report(spark, odd_dir):
+    from tickstar.sources import manifest
+
+    snapshots = read_table(spark, odd_dir, "manifest_snapshots")
+    daily = {r["as_of"]: r for r in manifest.manifest_fresh_daily(snapshots).collect()}
+    for as_of in sorted(daily)[::10]:
+        one = manifest.manifest_fresh(snapshots, as_of.isoformat()).collect()
+        assert len(one) == 1
+        assert tuple(one[0]) == tuple(daily[as_of])

@@ -100,3 +100,18 @@ def test_fact_plan_is_broadcast_lookups_without_python(spark, odd_dir):
     plan = buf.getvalue()
     assert plan.count("BroadcastHashJoin") >= 6
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_registered_tables_answer_sql(spark, odd_dir, three_files):
+    _, ticks = three_files
+    wh = Warehouse(spark, scratch_path(spark, "sql-access"), database="sql_access_test")
+    wh.append_commodities(read_table(spark, odd_dir, "commodity_dim"))
+    loads.backfill_load(wh, ticks)
+    wh.register()
+    n = spark.sql("SELECT COUNT(*) AS n FROM sql_access_test.Fact_DerivatiesTrading").collect()[0]["n"]
+    assert n == wh.fact().count()
+    joined = spark.sql(
+        "SELECT d.FullDate, COUNT(*) AS n FROM sql_access_test.Fact_DerivatiesTrading f "
+        "JOIN sql_access_test.Dim_Date d ON f.DateId = d.Date_Key GROUP BY d.FullDate"
+    ).collect()
+    assert sum(r["n"] for r in joined) == wh.fact().where(F.col("DateId").isNotNull()).count()
