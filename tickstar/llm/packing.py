@@ -11,7 +11,8 @@ pieces out to the planned places by their rank among all pieces.
 
 from __future__ import annotations
 
-import os
+import re
+import struct
 import zlib
 from collections import Counter
 from functools import lru_cache
@@ -20,34 +21,69 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tickstar.llm.texts import ready, stored, struct_udf
 
 END_OF_DOCUMENT = 1
-_CACHED_WORDS = 300_000
+_CACHED_PARTS = 500_000
+# A word of Latin letters, then punctuation other than what contractions and special tokens use.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=?@\[-`{}~]*)")
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_file(path), {}
+class PartEncoder:
+    """Token ids of texts by a tokenizer that drops white space, each distinct part encoded once.
 
+    A text's ids are then those of its blank-separated parts in turn.  Parts
+    that are a plain word with punctuation after it go straight to the
+    tokenizer's model, if that gives the same ids on a trial.
+    """
 
-def token_bytes(text: str | None, tokenizer: str) -> bytes:
-    """Token ids of a text as little-endian 32-bit integers, without special tokens.
+    def __init__(self, path: str):
+        self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        letters = [chr(c) for c in range(0xDF, 0x100) if chr(c).isalpha()]
+        self._byte_level = {ord(c): as_bytes.pre_tokenize_str(c)[0][0] for c in letters}
+        self._packed = struct.Struct("<I").pack
+        self._parts: dict[str, bytes] = {}
+        self._pieces: dict[str, bytes] = {}
+        trial = ["Straßen,", "été", "the.", "A***", "zz&&&"]
+        self._direct = all(self._plain(_PLAIN.fullmatch(part)) == self._full(part) for part in trial)
+
+    def _full(self, part: str) -> bytes:
+        return np.array(self._tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _piece(self, piece: str) -> bytes:
+        found = self._pieces.get(piece)
+        if found is None:
+            text = piece if piece.isascii() else piece.translate(self._byte_level)
+            found = b"".join([self._packed(token.id) for token in self._model.tokenize(text)])
+            self._pieces[piece] = found
+        return found
+
+    def _plain(self, m: re.Match) -> bytes:
+        return self._piece(m[1].lower()) + (self._piece(m[2]) if m[2] else b"")
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids as little-endian 32-bit integers, without special tokens."""
+        known = self._parts
+        parts = (text or "").replace("\n", " ").split(" ")
+        if len(known) > _CACHED_PARTS:
+            known.clear()
+            self._pieces.clear()
+        ids = list(map(known.get, parts))
+        if None in ids:
+            for i, part in enumerate(parts):
+                if ids[i] is None:
+                    plain = _PLAIN.fullmatch(part) if self._direct else None
+                    ids[i] = known[part] = self._plain(plain) if plain else self._full(part)
+        return b"".join(ids)
 
-    The tokenizer must drop white space, so that a text's ids are those of its
-    blank-separated parts in turn; each distinct part is encoded once.
-    """
-    encoder, known = _tokenizer(tokenizer)
-    parts = (text or "").split(" ") if "\n" not in (text or "") else text.replace("\n", " ").split(" ")
-    new = list({p for p in parts if p not in known})
-    if len(known) + len(new) > _CACHED_WORDS:
-        known.clear()
-        new = list(set(parts))
-    for part, encoded in zip(new, encoder.encode_batch(new, add_special_tokens=False)):
-        known[part] = np.array(encoded.ids, "<u4").tobytes()
-    return b"".join(map(known.__getitem__, parts))
+
+@lru_cache(maxsize=1)
+def part_encoder(path: str) -> PartEncoder:
+    return PartEncoder(path)
 
 
 def fullest_combination(counts: dict[int, int], capacity: int) -> Counter:
@@ -106,7 +142,7 @@ def document_pieces(docs: DataFrame, tokenizer: str, doc_id: str, text: str, cap
     ``capacity`` are cut into pieces of that length and a last, shorter one.
     """
     def pieces(value):
-        data = token_bytes(value, tokenizer) + END_OF_DOCUMENT.to_bytes(4, "little")
+        data = part_encoder(tokenizer).encode(value) + END_OF_DOCUMENT.to_bytes(4, "little")
         cut = [data[i:i + 4 * capacity] for i in range(0, len(data), 4 * capacity)]
         return ([{"length": len(p) // 4, "ids_crc32": zlib.crc32(p)}
                  | ({"ids": np.frombuffer(p, "<u4")} if with_ids else {}) for p in cut],)
