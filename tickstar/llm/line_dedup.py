@@ -119,12 +119,13 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     udf = struct_udf(suspects, "keys array<binary>")
     lines = stored(
         docs.select(F.col(doc_id).alias("doc"), F.explode(udf(F.col(text))["keys"]).alias("key")), "suspect-lines")
-    counted = (
+    counted = stored(
         lines.groupBy("key", "doc").agg(F.lit(1).alias("one"))
         .groupBy("key").agg(F.count("*").alias("documents"), F.min("doc").alias("first_doc"))
-        .where(F.col("documents") >= min_documents)
+        .where(F.col("documents") >= min_documents).drop("documents"),
+        "repeated-lines",
     )
-    return lines.join(counted.drop("documents"), "key").select("doc", "key", "first_doc")
+    return lines.join(counted, "key").select("doc", "key", "first_doc")
 
 
 def drop_repeated_lines(
