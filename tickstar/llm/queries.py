@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstar.llm import line_dedup, packing, personal_data, quality
+from tickstar.llm import credentials, line_dedup, packing, personal_data, quality
 from tickstar.sources.tables import read_table
 
 
@@ -57,3 +57,13 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     cleaned = line_dedup.drop_repeated_lines(docs, min_documents=10)
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document; counts and digest cover the strong kinds."""
+    found = credentials.find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    strong = F.filter("secrets", lambda s: s["kind"].isin(*credentials.STRONG))
+    return found.select(
+        "doc_id", *[count_kind(strong, kind).alias(f"n_{kind}") for kind in credentials.STRONG],
+        F.sha2(spans_text(strong), 256).alias("base_sha256"), spans_text(F.col("secrets")).alias("spans"),
+    )
