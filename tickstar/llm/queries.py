@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstar.llm import credentials, line_dedup, packing, personal_data, quality
+from tickstar.llm import credentials, line_dedup, packing, page_text, personal_data, quality
 from tickstar.sources.tables import read_table
 
 
@@ -67,3 +67,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *[count_kind(strong, kind).alias(f"n_{kind}") for kind in credentials.STRONG],
         F.sha2(spans_text(strong), 256).alias("base_sha256"), spans_text(F.col("secrets")).alias("spans"),
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = page_text.extract_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
