@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstar.llm import credentials, line_dedup, packing, page_text, personal_data, quality
+from tickstar.llm import credentials, line_dedup, near_copies, packing, page_text, personal_data, quality
 from tickstar.sources.tables import read_table
 
 
@@ -73,3 +73,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     pages = page_text.extract_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of every document, by shingles of four words and a similarity of 0.85."""
+    return near_copies.near_copies(read_table(spark, data_dir, "documents"), size=4, percent=85)
