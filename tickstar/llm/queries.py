@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstar.llm import credentials, line_dedup, near_copies, packing, page_text, personal_data, quality
+from tickstar.llm import credentials, line_dedup, near_copies, packing, page_text, personal_data, quality, subwords
 from tickstar.sources.tables import read_table
 
 
@@ -78,3 +78,14 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of every document, by shingles of four words and a similarity of 0.85."""
     return near_copies.near_copies(read_table(spark, data_dir, "documents"), size=4, percent=85)
+
+
+def subword_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece ids of every document with merge dropout, and whether they decode to its text."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    decoded = subwords.decode_documents(subwords.encode_documents(docs, model, dropout=0.1, seed=7), model)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_ids"), F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.col("decoded") == F.col("text")).alias("lossless"), "ids",
+    )
