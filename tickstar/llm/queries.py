@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstar.llm import credentials, line_dedup, near_copies, packing, page_text, personal_data, quality, subwords
+from tickstar.llm import backoff_model, credentials, line_dedup, near_copies, packing, page_text, personal_data, quality, subwords
 from tickstar.sources.tables import read_table
 
 
@@ -89,3 +89,9 @@ def subword_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_ids"), F.sha2("decoded", 256).alias("decoded_sha256"),
         (F.col("decoded") == F.col("text")).alias("lossless"), "ids",
     )
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score of every document by a model of six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return backoff_model.score_documents(read_table(spark, data_dir, "documents"), held_out)
