@@ -148,7 +148,8 @@ def _links_across_parts(size: int, percent: int):
 
 
 def _by_part(df: DataFrame) -> DataFrame:
-    return df.repartition("cluster", "part").sortWithinPartitions("cluster", "part")
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, "cluster", "part").sortWithinPartitions("cluster", "part")
 
 
 def near_copies(
@@ -190,7 +191,8 @@ def near_copies(
         .withColumn("own", F.pmod(F.xxhash64("node"), "parts").cast("int"))
         .select(F.col("component").alias("cluster"), F.col("node").alias("doc"), "own", "parts"), "members")
 
-    texts = docs.join(members, F.col("doc_id") == F.col("doc")).dropDuplicates(["doc_id"]).select("cluster", "doc", "own", "parts", "text")
+    # The list of members grows with the collection, so it is merged with the texts, not sent to each task.
+    texts = docs.join(members.hint("merge"), F.col("doc_id") == F.col("doc")).dropDuplicates(["doc_id"]).select("cluster", "doc", "own", "parts", "text")
     # A split cluster's pivot, its smallest document, is a member of every part.
     everywhere = (F.col("doc") == F.col("cluster")) & (F.col("parts") > 1)
     placed = texts.withColumn("part", F.explode(
