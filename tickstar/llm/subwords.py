@@ -13,8 +13,10 @@ import re
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain
+from operator import add
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 import xxhash
 from pyspark.sql import DataFrame
@@ -42,7 +44,8 @@ class PieceModel:
         self._ids = {pieces[i]: i for i in plain}
         # The higher a piece's score, the earlier its merge.
         order = sorted(plain, key=lambda i: (-model.get_score(i), i))
-        self._turn = {pieces[i]: turn for turn, i in enumerate(order) if len(pieces[i]) > 1}
+        self._merges = [pieces[i] for i in order if len(pieces[i]) > 1]
+        self._turn = {piece: turn for turn, piece in enumerate(self._merges)}
         self._text = [b""] * count
         for value, i in self._bytes.items():
             self._text[i] = bytes([value])
@@ -54,58 +57,75 @@ class PieceModel:
         cut = "".join(re.escape(c) for c in _PUNCTUATION if c not in joined)
         word_end = f"(?<=[^\\W_])(?=[{cut}])|" if cut else ""
         self._chunk = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+?(?:{word_end}(?=[{SPACE}\n])|\\Z)|{SPACE}+")
-        self._limit = int(dropout * (1 << 20))
+        self._limit = int(dropout * (1 << 32))
         self._seed = seed
+        # Ids of whole words as they stand, and of the parts that punctuation cuts them into.
         self._known: list[dict[str, bytes]] = [{} for _ in range(VARIANTS)]
+        self._segments: list[dict[str, bytes]] = [{} for _ in range(VARIANTS)]
 
     def segment(self, chunk: str, variant: int) -> list[int]:
         """Piece ids of a run of characters without an inner word boundary."""
-        parts: list[str | None] = list(chunk)
+        parts = list(chunk)
         end = len(parts)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-        turn = self._turn
-        agenda = [(turn[pair], i, pair) for i, pair in enumerate(map(str.__add__, parts, parts[1:])) if pair in turn]
+        turn, merges, limit = self._turn.get, self._merges, self._limit
+        key = (self._seed * VARIANTS + variant + 1) * 0x27D4EB2F & 0x3FFFFFFF
+        # A candidate is its merge's turn and its place in one number, so the agenda orders by both.
+        agenda = [at * end + i for i, at in enumerate(map(turn, map(add, parts, parts[1:]))) if at is not None]
         heapify(agenda)
-        key, limit = self._seed * VARIANTS + variant, self._limit
         while agenda:
-            at, i, merged = heappop(agenda)
-            j = after[i]
-            if parts[i] is None or j >= end or parts[i] + parts[j] != merged:
+            candidate = heappop(agenda)
+            at, i = divmod(candidate, end)
+            merged, j = merges[at], after[i]
+            if j >= end or parts[i] + parts[j] != merged or not parts[i]:
                 continue  # one of the two has been merged meanwhile
-            if hash((key, at, i)) >> 20 & 0xFFFFF < limit:  # integers hash alike in every process
+            if (candidate ^ key) * 0x9E3779B1 & 0xFFFFFFFF < limit:
                 continue
-            parts[i], parts[j] = merged, None
+            parts[i], parts[j] = merged, ""
             after[i] = k = after[j]
             if k < end:
                 before[k] = i
-                pair = merged + parts[k]
-                if pair in turn:
-                    heappush(agenda, (turn[pair], i, pair))
-            if (h := before[i]) >= 0:
-                pair = parts[h] + merged
-                if pair in turn:
-                    heappush(agenda, (turn[pair], h, pair))
+                if (at := turn(merged + parts[k])) is not None:
+                    heappush(agenda, at * end + i)
+            if (h := before[i]) >= 0 and (at := turn(parts[h] + merged)) is not None:
+                heappush(agenda, at * end + h)
         found = []
         for part in parts:
-            if part is not None:
+            if part:
                 piece = self._ids.get(part)
-                found.extend([piece] if piece is not None else [self._bytes[b] for b in part.encode()])
+                if piece is None:
+                    found.extend([self._bytes[b] for b in part.encode()])
+                else:
+                    found.append(piece)
         return found
 
+    def _encode_chunk(self, chunk: str, variant: int) -> bytes:
+        known, found = self._segments[variant], []
+        for part in self._chunk.findall(chunk):
+            ids = known.get(part)
+            if ids is None:
+                ids = known[part] = np.array(self.segment(part, variant), "<i4").tobytes()
+            found.append(ids)
+        return b"".join(found)
+
     def _encode_run(self, text: str, first_variant: int) -> list[bytes]:
-        chunks = self._chunk.findall(text)
+        if "  " in text:
+            chunks = self._chunk.findall(text.replace(" ", SPACE))
+        else:
+            chunks = text.replace(" ", " " + SPACE).split(" ")
         ids: list[bytes | None] = [None] * len(chunks)
         for shift in range(VARIANTS):
             variant = (first_variant + shift) % VARIANTS
             known = self._known[variant]
             if len(known) > _CACHED_CHUNKS:
                 known.clear()
+                self._segments[variant].clear()
             own = chunks[shift::VARIANTS]
             found = list(map(known.get, own))
             if None in found:
                 for i, chunk in enumerate(own):
                     if found[i] is None:
-                        found[i] = known[chunk] = np.array(self.segment(chunk, variant), "<i4").tobytes()
+                        found[i] = known[chunk] = self._encode_chunk(chunk, variant)
             ids[shift::VARIANTS] = found
         return ids
 
@@ -117,7 +137,7 @@ class PieceModel:
         # The mark that stands for a space is spelled in bytes where the text itself has it.
         mark = np.array([self._bytes[b] for b in SPACE.encode()], "<i4").tobytes()
         runs = (" " + text).split(SPACE)
-        encoded = [self._encode_run(run.replace(" ", SPACE), variant) for run in runs]
+        encoded = [self._encode_run(run, variant) for run in runs]
         return np.frombuffer(b"".join(chain(encoded[0], *([mark, *run] for run in encoded[1:]))), "<i4")
 
     def decode(self, ids: list[int] | None) -> str:
@@ -138,5 +158,9 @@ def encode_documents(docs: DataFrame, model: str, dropout: float = 0.1, seed: in
 
 def decode_documents(docs: DataFrame, model: str, ids: str = "ids") -> DataFrame:
     """``docs`` with ``decoded``, the text of each row's piece ids; empty for none."""
-    udf = struct_udf(lambda value: (piece_model(model, 0.0, 0).decode(value),), "decoded string")
-    return ready(docs).withColumn("decoded", udf(F.col(ids))["decoded"])
+    def decoded(column):
+        decode = piece_model(model, 0.0, 0).decode
+        # One text's ids at a time become Python numbers.
+        return pa.array([decode(value.values.to_pylist()) if value.is_valid else "" for value in column], pa.string())
+
+    return ready(docs).withColumn("decoded", F.arrow_udf(decoded, "string")(F.col(ids)))
