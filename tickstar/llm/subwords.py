@@ -28,7 +28,7 @@ SPACE = "▁"
 #: Segmentations that one seed gives a word, dealt out by its place in the text.
 VARIANTS = 2
 _PUNCTUATION = ".,;:!?*$%&#|()\""
-_CACHED_CHUNKS = 250_000
+_CACHED_WORDS, _CACHED_PARTS = 200_000, 400_000
 
 
 class PieceModel:
@@ -117,8 +117,9 @@ class PieceModel:
         for shift in range(VARIANTS):
             variant = (first_variant + shift) % VARIANTS
             known = self._known[variant]
-            if len(known) > _CACHED_CHUNKS:
+            if len(known) > _CACHED_WORDS:
                 known.clear()
+            if len(self._segments[variant]) > _CACHED_PARTS:
                 self._segments[variant].clear()
             own = chunks[shift::VARIANTS]
             found = list(map(known.get, own))
