@@ -4,16 +4,18 @@ An id packs the day file's identity, the line number and a variant number
 into one non-negative BIGINT using integer arithmetic only:
 
     bits 47..62  day of the file name, as days since 1970-01-01 (< 2^16)
-    bits 35..46  feed group of the file name, letter * 100 + number (< 2^12)
+    bits 35..46  feed group of the file name, letter * 100 + number, or 2600
+                 for a name without one (< 2^12)
     bits  5..34  line number in the file (< 2^30)
     bits  0..4   variant: 0 for the first distinct row on that line, 1 for a
                  second, different row on the same line, ... (< 2^5)
 
 The id depends only on the row's own file name, line and content, so it is the
 same on every run, under any partitioning, and adding other files never
-changes it.  Names that do not follow ``<prefix>_<yyyyMMdd>_<group>[.<ext>]``
-(group = one letter and two digits), or values outside the bit ranges, fail
-the job rather than risk a collision.
+changes it.  Names that do not follow ``<prefix>_<yyyyMMdd>[_<group>][.<ext>]``
+(group = one letter and two digits), values outside the bit ranges, and two
+file names that would share their ids fail the job rather than risk a
+collision.
 """
 
 from __future__ import annotations
@@ -30,15 +32,18 @@ VARIANT_BITS = 5
 
 _GROUP_PATTERN = r"_[0-9]{8}_([A-Za-z])([0-9]{2})(?:_r[0-9]+)?(?:\.[^./]*)?$"
 
+_UNGROUPED_PATTERN = r"_[0-9]{8}(?:_r[0-9]+)?(?:\.[^./]*)?$"
+UNGROUPED = 2600
+
 
 def feed_group_code(name: Column) -> Column:
-    """Feed group of a day file name (``a07``) -> 0..2599, NULL if absent."""
+    """Feed group of a day file name (``a07``) -> 0..2599, 2600 without one, NULL for other names."""
     letter = F.lower(F.regexp_extract(name, _GROUP_PATTERN, 1))
     number = F.regexp_extract(name, _GROUP_PATTERN, 2)
     return F.when(
         letter != "",
         (F.ascii(letter) - F.lit(ord("a"))) * 100 + number.cast("int"),
-    )
+    ).when(name.rlike(_UNGROUPED_PATTERN), F.lit(UNGROUPED))
 
 
 def file_id_base(archive: Column) -> Column:

@@ -32,6 +32,9 @@ def number_ticks(ticks: DataFrame) -> DataFrame:
     files = ticks.select("archive").distinct().select(
         "archive", file_id_base(F.col("archive")).alias("_base")
     )
+    # A base that two file names share numbers neither: their ticks would get the same ids.
+    names = F.count("*").over(Window.partitionBy("_base"))
+    files = files.withColumn("_names", names).select("archive", F.when(F.col("_names") == 1, F.col("_base")).alias("_base"))
     if has_at_most(files, MAX_BROADCAST_ROWS):
         files = F.broadcast(files)
     return (

@@ -70,7 +70,8 @@ def volume_forecast(ticks: DataFrame, lags: int = 5, holdout_days: int = 0) -> D
     Trading days are the distinct days with any usable trade; a commodity
     without trades on one of them counts 0 that day.  The model is a linear
     regression of log(1 + volume) on the previous ``lags`` days' values,
-    fitted on every commodity-day with a full history.  With
+    fitted on every commodity-day with a full history.  Days before a
+    commodity's first trade count 0 in its forecast, so each one gets a row.  With
     ``holdout_days`` the last trading days are left out of training and
     forecast one day ahead instead, with ``actual_volume`` for comparison.
     """
@@ -122,7 +123,7 @@ def volume_forecast(ticks: DataFrame, lags: int = 5, holdout_days: int = 0) -> D
         F.col("tdate").alias("last_trade_date"),
         F.col("y").alias("lag1"),
         *[F.col(f"lag{i - 1}").alias(f"lag{i}") for i in range(2, lags + 1)],
-    ).dropna()
+    ).fillna(0.0, subset=lag_cols)
     scored = model.transform(assembler.transform(latest))
     return scored.select(
         "Comm",

@@ -27,7 +27,7 @@ from tickstar.plans.warehouse import Warehouse
 from tickstar.sources.archives import extract_lines, inspect_archives
 from tickstar.sources.lines import parse_lines
 from tickstar.schemas import ARCHIVE_SCHEMA, TICKS_TABLE_SCHEMA
-from tickstar.streaming.ticks_stream import run_to_end
+from tickstar.streaming.ticks_stream import ANY_AGE, run_to_end
 
 PARSED_SCHEMA = T.StructType(TICKS_TABLE_SCHEMA.fields + [T.StructField("BatchId", T.StringType())])
 
@@ -39,6 +39,7 @@ def read_landed_archives(spark: SparkSession, landing: str, glob: str = "*.zip")
         .schema(ARCHIVE_SCHEMA)
         .option("pathGlobFilter", glob)
         .option("maxFilesPerTrigger", 1)
+        .option("maxFileAge", ANY_AGE)
         .load(landing)
     )
 

@@ -7,12 +7,9 @@ the files it already processed and neither loses nor double counts rows.
 
 Patterns used throughout:
 
-* **Re-delivered files.**  Identical rows are dropped with
-  ``dropDuplicatesWithinWatermark`` keyed on the whole row.  The watermark is
-  on the arrival time of the micro-batch, not on the tick's own time, so a
-  duplicate is caught for ``dedup_window`` after its first arrival (bounded
-  state), while a late report or a file landing days late is never mistaken
-  for late data and dropped.
+* **Re-delivered files.**  Identical rows are passed on once, whenever the
+  copy arrives; the state keeps two hashes of each distinct row.  Files count
+  as new whatever their time stamp.
 * **Per-file partial results.**  ``foreachBatch`` aggregates the new rows of
   the micro-batch and writes them under the batch id with dynamic partition
   overwrite, so a replayed batch rewrites its own partial result instead of
@@ -34,10 +31,9 @@ from tickstar.operators.ticks import usable_condition
 from tickstar.functions.calendar import tick_time
 from tickstar.schemas import CONTRACT_COLUMNS, RAW_LINE_SCHEMA, TICKS_TABLE_SCHEMA
 
-ARRIVAL = "__arrival"
-
-
 FILES_PER_BATCH = 8
+# Files count as new whatever their time stamp; by default those a week older than the newest are skipped.
+ANY_AGE = "36500d"
 
 
 def read_landed(
@@ -49,19 +45,25 @@ def read_landed(
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", ANY_AGE)
         .parquet(folder)
     )
 
 
-def drop_redelivered(stream: DataFrame, dedup_window: str = "7 days") -> DataFrame:
-    """Drop rows identical (all columns, NULL equal to NULL) to a row already
-    passed on within ``dedup_window`` of arrival time."""
-    cols = list(stream.columns)
+def drop_redelivered(stream: DataFrame) -> DataFrame:
+    """Drop rows identical (all columns, NULL equal to NULL) to any row already passed on.
+
+    The state holds two 64-bit hashes for each distinct row, for good: a file
+    may be delivered again at any time.
+    """
+    values = [F.col(c) for c in stream.columns]
+    # The hashes pass over NULLs, so which columns are NULL is hashed as well.
+    content = values + [v.isNull() for v in values]
     return (
-        stream.withColumn(ARRIVAL, F.current_timestamp())
-        .withWatermark(ARRIVAL, dedup_window)
-        .dropDuplicatesWithinWatermark(cols)
-        .drop(ARRIVAL)
+        stream.withColumn("__row_a", F.xxhash64(F.lit(1), *content))
+        .withColumn("__row_b", F.xxhash64(F.lit(2), *content))
+        .dropDuplicates(["__row_a", "__row_b"])
+        .drop("__row_a", "__row_b")
     )
 
 
