@@ -116,10 +116,12 @@ def extract_text(
     )
     # With counts n of N blocks, the entropy is log N - sum(n log n) / N.
     importance = 1 - F.sum(F.col("n") * F.log("n")) / (F.sum("n") * F.log(F.sum("n")))
-    unimportant = (
+    # Stored, so that its size is known before the join: pages need no shuffle by host while it is small.
+    unimportant = stored(
         contents.groupBy("host", "path").agg(F.sum("n").alias("blocks"), importance.alias("importance"))
         .where((F.col("blocks") >= min_pages) & (F.col("importance") < min_importance))
-        .groupBy("host").agg(F.collect_set("path").alias("repeated"))
+        .groupBy("host").agg(F.collect_set("path").alias("repeated")),
+        "repeated-styles",
     )
     left = F.filter("blocks", lambda b: b["main"] | F.col("repeated").isNull() | ~F.array_contains("repeated", b["path"]))
     return parsed.join(unimportant, "host", "left").select(
