@@ -29,37 +29,49 @@ def _commodity_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "commodity_dim")
 
 
+def _set_aside(rejected: DataFrame, job: str) -> None:
+    """Store what a job rejects, with the reasons, as ``<job>-rejected-<run>`` below the checkpoint folder."""
+    rejected.write.parquet(scratch_path(rejected.sparkSession, f"{job}-rejected"))
+
+
 # ---------------------------------------------------------------- dimensions
 
 
+def _after_first_load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A dimension as the first load of the ticks leaves it in an empty warehouse."""
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+    loads.bootstrap_dimensions(wh, _ticks(spark, data_dir))
+    return wh.read(table)
+
+
 def dim_action(spark: SparkSession, data_dir: str) -> DataFrame:
     """The action dimension (message codes)."""
-    return dimensions.dim_action(spark)
+    return _after_first_load(spark, data_dir, "Dim_Action")
 
 
 def dim_contract_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contract type dimension."""
-    return dimensions.dim_contract_type(spark)
+    return _after_first_load(spark, data_dir, "Dim_ContractType")
 
 
 def dim_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery-month dimension."""
-    return dimensions.dim_month(spark)
+    return _after_first_load(spark, data_dir, "Dim_Month")
 
 
 def dim_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contract-year dimension, 2000-2050."""
-    return dimensions.dim_year(spark)
+    return _after_first_load(spark, data_dir, "Dim_Year")
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar dimension, 2020-01-01 to 2030-12-31."""
-    return dimensions.dim_date(spark)
+    return _after_first_load(spark, data_dir, "Dim_Date")
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time-of-day dimension, one row per second."""
-    return dimensions.dim_time(spark)
+    return _after_first_load(spark, data_dir, "Dim_Time")
 
 
 def dim_commodity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,8 +336,9 @@ def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manifest_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listing items, one row per item of every parsable fetch."""
-    items, _ = manifest.manifest_scan(_snapshots(spark, data_dir))
+    """Listing items, one row per item of every parsable fetch; the other fetches are set aside."""
+    items, rejected = manifest.manifest_scan(_snapshots(spark, data_dir))
+    _set_aside(rejected, "manifest-scan")
     return items
 
 
@@ -347,8 +360,9 @@ def manifest_fresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manifest_pick_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive to download per fetch."""
-    picks, _ = manifest.manifest_pick_archive(_snapshots(spark, data_dir))
+    """Archive to download per fetch; failed and unparsable fetches are set aside."""
+    picks, skipped = manifest.manifest_pick_archive(_snapshots(spark, data_dir))
+    _set_aside(skipped, "manifest-pick-archive")
     return picks
 
 
@@ -372,8 +386,10 @@ def archive_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Numbered lines of every readable archive."""
-    return archives.extract_lines(read_table(spark, data_dir, "archives"))
+    """Numbered lines of every readable archive; unreadable ones are set aside."""
+    landed = read_table(spark, data_dir, "archives")
+    _set_aside(archives.inspect_archives(landed).where("reason IS NOT NULL").select("path", "reason"), "archive-extract")
+    return archives.extract_lines(landed)
 
 
 def archive_inventory_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -387,9 +403,12 @@ def csv_header_bind(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tick_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed ticks parsed from the staged lines."""
-    ticks, _ = lines.parse_lines(read_table(spark, data_dir, "raw_lines"))
-    return ticks
+    """Typed ticks parsed from the staged lines and stored; bad lines and files are set aside."""
+    ticks, rejected = lines.parse_lines(read_table(spark, data_dir, "raw_lines"))
+    _set_aside(rejected, "tick-parse")
+    path = scratch_path(spark, "parsed-ticks")
+    ticks.write.parquet(path)
+    return spark.read.schema(ticks.schema).parquet(path)
 
 
 # ------------------------------------------------------------------- loads

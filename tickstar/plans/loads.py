@@ -128,6 +128,11 @@ def bootstrap_dimensions(wh: Warehouse, ticks: DataFrame) -> DataFrame:
     return counts
 
 
+def last_lines(ticks: DataFrame) -> DataFrame:
+    """Largest line number of every batch."""
+    return ticks.groupBy(batch_of_day_file("archive").alias("BatchId")).agg(F.max("line_no").alias("last_line"))
+
+
 def fact_load(wh: Warehouse, ticks: DataFrame, checked: bool = False) -> DataFrame:
     """Resolve the six keys of every distinct tick against the warehouse
     dimensions and replace the batches present in ``ticks``.
@@ -140,12 +145,16 @@ def fact_load(wh: Warehouse, ticks: DataFrame, checked: bool = False) -> DataFra
         check_dimensions(wh)
     dims = wh.dimensions()
     fact = build_fact(ticks, dims, check=False)
-    wh.write_fact(fact)
+    wh.write_fact(fact, last_lines(ticks))
     return wh.fact(ticks.select(batch_of_day_file("archive").alias("BatchId")))
 
 
 def daily_load(wh: Warehouse, ticks: DataFrame, archive: str) -> DataFrame:
-    """Load one day file end to end; a file without rows changes nothing."""
+    """Load one day file end to end; a file without rows changes nothing.
+
+    Fails before any write when ``ticks`` holds another file of the same batch.
+    """
+    check_one_file_per_batch(ticks.where(batch_of_day_file("archive") == batch_of_day_file(F.lit(archive))))
     day = ticks.where(F.col("archive") == archive)
     if day.isEmpty():
         return wh.read(FACT_TABLE).where(F.lit(False))

@@ -5,7 +5,7 @@ zone keeps, for every batch, the lines of its last readable archive, so a
 revision (``<name>_r1.zip``) replaces its batch and re-staging the same input
 changes nothing.  The zone is partitioned by ``BatchId`` and written with
 dynamic partition overwrite: only the batches being staged are replaced.
-Unreadable archives are recorded in a quarantine table; landed archives are
+Unreadable archives are recorded once in a quarantine table; landed archives are
 only ever read.
 """
 
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tickstar.functions.calendar import batch_of_archive_path
 
@@ -34,9 +35,13 @@ def stage_archives(archives: DataFrame, zone_path: str, quarantine_path: str) ->
         .partitionBy("BatchId")
         .parquet(zone_path)
     )
-    inspected.where(F.col("reason").isNotNull()).select("path", "reason").write.mode("append").parquet(
-        quarantine_path
-    )
+    unreadable = inspected.where(F.col("reason").isNotNull()).select("path", "reason").distinct()
+    try:
+        known = archives.sparkSession.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
+        unreadable = unreadable.join(known, ["path", "reason"], "left_anti")
+    except AnalysisException:
+        pass  # nothing has been quarantined yet
+    unreadable.write.mode("append").parquet(quarantine_path)
 
 
 def staged_winners_from(archives: DataFrame, inspected: DataFrame) -> DataFrame:

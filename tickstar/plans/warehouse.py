@@ -15,8 +15,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from tickstar.operators.lookups import MAX_BROADCAST_ROWS, has_at_most
 from tickstar.schemas import FACT_TABLE, WAREHOUSE_TABLES, table_schema
 
 
@@ -33,10 +35,13 @@ def run_concurrently(tasks: list[Callable[[], None]], workers: int = 8) -> None:
 class Warehouse:
     """Paths, reads and writes of the warehouse tables below ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, database: str = "tick_warehouse"):
+    def __init__(
+        self, spark: SparkSession, root: str, database: str = "tick_warehouse", lines_per_file: int = 1_000_000
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self.lines_per_file = lines_per_file
         # Set once the generated dimensions are known to be filled; the
         # warehouse assumes a single writer, which only ever adds to them.
         self.generated_filled = False
@@ -131,20 +136,32 @@ class Warehouse:
             "append"
         ).parquet(self.path("Dim_Commodity"))
 
-    def write_fact(self, fact: DataFrame) -> None:
+    def write_fact(self, fact: DataFrame, lines: DataFrame) -> None:
         """Replace the partitions of the batches present in ``fact``.
 
-        Rows are rebalanced by batch (adaptive execution packs small batches
-        together and splits an oversized one, without a sampling pass) and
-        sorted by ``IdTransaction`` within each file, so a batch is normally
-        one file in ascending id order and Parquet min/max statistics let
-        range reads skip the rest.  Batches absent from ``fact`` are
-        untouched; an empty ``fact`` changes nothing.
+        ``lines`` has the ``last_line`` of every ``BatchId``.  Ids rise with the
+        line number, so a batch is cut into stretches of ``lines_per_file``
+        lines (longer ones if there are fewer shuffle partitions than that
+        takes) and stretch after stretch goes to the next partition.  Its files,
+        taken by name, then hold ascending ids at any size, and Parquet min/max
+        statistics let range reads skip the rest.  Batches absent from ``fact``
+        are untouched; an empty ``fact`` changes nothing.
         """
         schema = table_schema(FACT_TABLE)
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        files = F.least(F.lit(n), F.ceil((F.col("last_line") + 1) / self.lines_per_file)).cast("int")
+        places = lines.select(
+            F.col("BatchId").alias("_batch"),
+            F.ceil((F.col("last_line") + 1) / files).alias("_width"),
+            F.pmod(F.xxhash64("BatchId"), n - files + 1).cast("int").alias("_first"),
+        )
+        if has_at_most(places, MAX_BROADCAST_ROWS):
+            places = F.broadcast(places)
         ordered = (
             fact.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-            .hint("rebalance", "BatchId")
+            .join(places, F.col("BatchId") == F.col("_batch"))
+            .repartitionById(n, (F.col("_first") + F.floor(F.col("SourceLine") / F.col("_width"))).cast("int"))
+            .select(*schema.fieldNames())
             .sortWithinPartitions("BatchId", "IdTransaction")
         )
         (
@@ -159,11 +176,18 @@ class Warehouse:
         self.create()
         self.spark.sql(f"ALTER TABLE `{self.database}`.`{FACT_TABLE}` RECOVER PARTITIONS")
 
+    def stored_schema(self, table: str) -> StructType:
+        """Schema of the table's files; the declared one while it has no file, as a new partitioned table."""
+        try:
+            return self.spark.read.parquet(self.path(table)).schema
+        except AnalysisException:
+            return table_schema(table)
+
     def declared_columns(self) -> DataFrame:
-        """One row per declared column of every table, as stored."""
+        """One row per column of every table, as stored."""
         rows = []
         for table in WAREHOUSE_TABLES:
-            schema = self.spark.read.schema(table_schema(table)).parquet(self.path(table)).schema
+            schema = self.stored_schema(table)
             ordered = [f for f in schema.fields if f.name != "BatchId"] + [
                 f for f in schema.fields if f.name == "BatchId"
             ]

@@ -23,7 +23,7 @@ ITEM_SCHEMA = T.StructType(
         T.StructField("Data File", T.StringType()),
     ]
 )
-PAYLOAD_SCHEMA = T.StructType([T.StructField("items", T.ArrayType(ITEM_SCHEMA))])
+_STRICT = {"allowSingleQuotes": "false"}
 
 
 def utc_date(ts: F.Column | str) -> F.Column:
@@ -34,11 +34,17 @@ def utc_date(ts: F.Column | str) -> F.Column:
 
 def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     """Distinct snapshots with ``items`` parsed (NULL when the payload is missing,
-    not valid JSON or holds no items array)."""
-    return snapshots.dropDuplicates().withColumn(
-        "items",
-        F.from_json(F.col("payload"), PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"}).getField("items"),
-    )
+    not valid JSON or holds no items array).
+
+    Items are parsed one by one, so an odd one gets NULL fields and the others
+    stay.  The payload is read as the first of two array elements: text after
+    its closing brace then makes the array invalid or moves its end.
+    """
+    framed = F.from_json(F.concat(F.lit("["), "payload", F.lit(',"end"]')), "array<string>", _STRICT)
+    whole = F.col("payload").rlike(r"^\s*\{") & (F.size(framed) == 2) & (F.get(framed, F.lit(1)) == "end")
+    texts = F.from_json(F.get(framed, F.lit(0)), "items array<string>", _STRICT).getField("items")
+    item = lambda text: F.from_json(F.when(text.startswith("{"), text), ITEM_SCHEMA, _STRICT)
+    return snapshots.dropDuplicates().withColumn("items", F.when(whole, F.transform(texts, item)))
 
 
 def manifest_scan(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
