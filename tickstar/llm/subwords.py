@@ -17,6 +17,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import xxhash
 from pyspark.sql import DataFrame
@@ -145,6 +146,12 @@ class PieceModel:
         """The text that the ids came from."""
         return b"".join(map(self._text.__getitem__, ids or ()))[1:].decode()
 
+    def decode_column(self, ids: pa.ListArray) -> pa.StringArray:
+        """The texts that a column of ids came from; a null list gives an empty text."""
+        pieces = pa.array(self._text, pa.binary()).take(ids.values)
+        joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, pieces), b"")
+        return pc.utf8_slice_codeunits(joined.cast(pa.string()), 1)
+
 
 @lru_cache(maxsize=2)
 def piece_model(path: str, dropout: float, seed: int) -> PieceModel:
@@ -160,8 +167,6 @@ def encode_documents(docs: DataFrame, model: str, dropout: float = 0.1, seed: in
 def decode_documents(docs: DataFrame, model: str, ids: str = "ids") -> DataFrame:
     """``docs`` with ``decoded``, the text of each row's piece ids; empty for none."""
     def decoded(column):
-        decode = piece_model(model, 0.0, 0).decode
-        # One text's ids at a time become Python numbers.
-        return pa.array([decode(value.values.to_pylist()) if value.is_valid else "" for value in column], pa.string())
+        return piece_model(model, 0.0, 0).decode_column(column)
 
     return ready(docs).withColumn("decoded", F.arrow_udf(decoded, "string")(F.col(ids)))
