@@ -8,7 +8,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ["ticks", "raw_lines", "archives", "manifest_snapshots", "commodity_dim"]
+TABLES = ["ticks", "raw_lines", "archives", "day_files", "manifest_snapshots", "commodity_dim"]
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

@@ -71,3 +71,22 @@ def test_csv_files_on_storage(spark, tmp_path):
     assert set(got) == {("tkx_20240102_a00.csv", 1), ("tkx_20240103_a00.csv", 1)}
     assert got[("tkx_20240103_a00.csv", 1)]["Comm"] == "PIJ"
     assert {(r["archive"], r["line_no"]) for r in bad.collect()} == {("tkx_20240102_a00.csv", 3)}
+
+
+def test_odd_bytes_and_line_ends_in_csv_files(spark):
+    """Files made up for the test, with damaged lines and headers."""
+    from tickstar.sources.csv_files import check_csv_lines, good_ticks, quarantined
+
+    good = b"AB,F,H,2024,0,20240102,090005,10.5,T,3"
+    files = {
+        "/a/x.csv": b"\xef\xbb\xbf" + HEADER.encode() + b"\r\n" + good + b"\n" + good + b"\r\n\n" + b"\xff" + good + b"\n" + good + b"\r",
+        "/b/x.csv": HEADER.encode() + b"\n" + good,
+        "/qty.csv": HEADER.replace("Volume", "Qty").encode() + b"\n" + good,
+        "/header.csv": HEADER.encode(),
+        "/empty.csv": b"",
+    }
+    checked = check_csv_lines(spark.createDataFrame(list(files.items()), "path string, content binary"))
+    assert sorted((r["path"], r["line_no"], r["Volume"]) for r in good_ticks(checked).collect()) == [
+        ("/a/x.csv", 1, 3), ("/a/x.csv", 2, 3), ("/a/x.csv", 5, 3), ("/b/x.csv", 1, 3)]
+    assert sorted((r["path"], r["line_no"], r["reason"]) for r in quarantined(checked).collect()) == [
+        ("/a/x.csv", 4, "not UTF-8"), ("/qty.csv", 0, "file header")]

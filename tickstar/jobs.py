@@ -2,7 +2,7 @@
 
 Every function here has the signature ``job(spark, data_dir) -> DataFrame``.
 ``data_dir`` holds one Parquet table per input (``ticks``, ``raw_lines``,
-``archives``, ``manifest_snapshots``, ``commodity_dim``).  Jobs that write
+``archives``, ``day_files``, ``manifest_snapshots``, ``commodity_dim``).  Jobs that write
 (loads, staging, streams) write below the session's checkpoint folder
 (``spark.checkpoint.dir``) in a fresh sub-folder per run and return what
 they read back.
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickstar.operators import activity, dimensions, facts, keys, lookups, market, sketches
-from tickstar.sources import archives, lines, manifest
+from tickstar.sources import archives, csv_files, lines, manifest
 from tickstar.plans import loads
 from tickstar.plans.warehouse import Warehouse
 from tickstar.schemas import FACT_COLUMNS
@@ -303,6 +303,18 @@ def implied_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return options.implied_volatility(_ticks(spark, data_dir))
 
 
+def order_flow_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume driven by buyers and by sellers per commodity and day."""
+    from tickstar.operators import quotes
+
+    return quotes.order_flow_imbalance(_ticks(spark, data_dir))
+
+
+def continuous_futures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continuous daily futures price per commodity, adjusted where it rolls."""
+    return market.continuous_futures(_ticks(spark, data_dir))
+
+
 # -------------------------------------------------------------- sketches
 
 
@@ -366,6 +378,11 @@ def manifest_pick_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return picks
 
 
+def missed_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each listed day file was picked by a daily run and has landed."""
+    return manifest.missed_files(_snapshots(spark, data_dir), read_table(spark, data_dir, "day_files"))
+
+
 def manifest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries added, removed and altered between fetches."""
     return manifest.manifest_changes(_snapshots(spark, data_dir))
@@ -411,6 +428,22 @@ def tick_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(ticks.schema).parquet(path)
 
 
+def _checked_csv_lines(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """Checked lines of CSV day files, stored; what is wrong with them is also set aside."""
+    checked = csv_files.check_csv_lines(files)
+    path = scratch_path(spark, "csv-lines")
+    checked.write.parquet(path)
+    checked = spark.read.schema(checked.schema).parquet(path)
+    _set_aside(csv_files.quarantined(checked), "csv-lines")
+    return checked
+
+
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed ticks of the landed CSV day files; bad lines and files are set aside."""
+    checked = _checked_csv_lines(spark, read_table(spark, data_dir, "day_files"))
+    return csv_files.good_ticks(checked).drop("line_no")
+
+
 # ------------------------------------------------------------------- loads
 
 
@@ -470,6 +503,12 @@ def backfill_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fact_columns(loads.backfill_load(wh, _ticks(spark, data_dir)))
 
 
+def volume_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading in a backfilled warehouse by month, commodity and contract type, with subtotals."""
+    wh = _fresh_warehouse(spark, data_dir)
+    return activity.volume_cube(loads.backfill_load(wh, _ticks(spark, data_dir)), wh.dimensions())
+
+
 def sorted_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch of a backfilled fact: rows and whether they are stored in id order."""
     wh = _fresh_warehouse(spark, data_dir)

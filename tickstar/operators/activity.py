@@ -51,3 +51,22 @@ def commodity_activity(ticks: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("trades"),
         F.sum(F.col("Volume").cast("long")).alias("volume"),
     )
+
+
+def volume_cube(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Trades, volume and trading days of the fact by month, commodity and contract type, with all subtotals.
+
+    The fact is summed by its keys first, so only those sums are joined with
+    the dimensions and repeated for the eight levels.
+    """
+    keys = ["DateId", "CommodityId", "ContractTypeId"]
+    sums = fact.where(F.col("ActionId") == "T").groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("Volume").cast("long")).alias("v"))
+    months = dims["Dim_Date"].select(F.col("Date_Key").alias("DateId"), F.trunc("FullDate", "month").alias("trade_month"))
+    codes = dims["Dim_Commodity"].select(F.col("Commodity_Key").alias("CommodityId"), "CommodityCode")
+    types = dims["Dim_ContractType"].select(F.col("ContractType_Key").alias("ContractTypeId"), "ContractType")
+    named = sums.join(months, "DateId", "left").join(codes, "CommodityId", "left").join(types, "ContractTypeId", "left")
+    attributes = {"trade_month": "all_months", "CommodityCode": "all_commodities", "ContractType": "all_types"}
+    return named.cube(*attributes).agg(
+        *[(F.grouping(c) == 1).alias(flag) for c, flag in attributes.items()],
+        F.sum("n").alias("trades"), F.sum("v").alias("volume"), F.countDistinct("DateId").alias("trading_days"))

@@ -391,3 +391,33 @@ def return_correlation(ticks: DataFrame, min_dates: int = 20) -> DataFrame:
         F.col("n").cast("int"),
         F.when(~F.col("flat_a") & ~F.col("flat_b"), F.col("c")).alias("corr"),
     )
+
+
+def continuous_futures(ticks: DataFrame) -> DataFrame:
+    """One daily price series per commodity, from the front delivery of each month.
+
+    Where the series rolls to another delivery, all earlier prices are scaled
+    by the ratio of the two closes on the last day before on which both traded.
+    """
+    closes = term_structure(ticks).select("Comm", "trade_date", "delivery_month", "close")
+    month = F.trunc("trade_date", "month")
+    fronts = closes.where(F.col("delivery_month") > month).groupBy("Comm", month.alias("month")).agg(
+        F.min("delivery_month").alias("delivery_month"))
+    by_day = Window.partitionBy("Comm").orderBy("trade_date")
+    series = (
+        closes.withColumn("month", month).join(fronts, ["Comm", "month", "delivery_month"])
+        .withColumn("before", F.lag("delivery_month").over(by_day))
+        .withColumn("rolled", F.coalesce(F.col("before") != F.col("delivery_month"), F.lit(False)))
+    )
+    rolls = series.where("rolled").select("Comm", F.col("trade_date").alias("rolled_on"), "before", "delivery_month")
+    old = closes.select("Comm", "trade_date", F.col("delivery_month").alias("before"), F.col("close").alias("old_close"))
+    ratios = (
+        rolls.join(old, ["Comm", "before"]).where(F.col("trade_date") < F.col("rolled_on"))
+        .join(closes, ["Comm", "trade_date", "delivery_month"])
+        .groupBy("Comm", F.col("rolled_on").alias("trade_date"))
+        .agg(F.max_by(F.col("close") / F.col("old_close"), "trade_date").alias("ratio"))
+    )
+    later = Window.partitionBy("Comm").orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, -1)
+    factor = F.coalesce(F.product(F.coalesce("ratio", F.lit(1.0))).over(later), F.lit(1.0))
+    return series.join(ratios, ["Comm", "trade_date"], "left").select(
+        "Comm", "trade_date", "delivery_month", "close", "rolled", (F.col("close") * factor).alias("adjusted_close"))

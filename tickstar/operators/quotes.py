@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tickstar.functions.calendar import tick_time
 from tickstar.operators.market import minute_of
-from tickstar.operators.ticks import usable_messages
+from tickstar.operators.ticks import usable_messages, with_trade_date
 from tickstar.schemas import CONTRACT_COLUMNS
 
 C = CONTRACT_COLUMNS
@@ -65,8 +65,8 @@ def carry_forward(
     return carried.where(F.col("_kind") == 1).drop("_kind")
 
 
-def quote_at_trade(ticks: DataFrame) -> DataFrame:
-    """Every trade with the latest bid and ask of its contract at or before its time."""
+def _quoted_trades(ticks: DataFrame) -> DataFrame:
+    """Usable trades with the bid and ask that stood at their time, and the seconds these were given."""
     msgs = usable_messages(ticks)
     keys = [*C, "Trade_Date"]
     is_bid = F.col("Msg_Code") == "B"
@@ -90,7 +90,11 @@ def quote_at_trade(ticks: DataFrame) -> DataFrame:
     trades = msgs.where(F.col("Msg_Code") == "T")
     probes = trades.select(*keys, "secs").distinct()
     carried = carry_forward(per_sec, probes, keys, ["bid", "ask", "bid_secs", "ask_secs"])
+    return trades.join(carried, [*keys, "secs"], "left")
+
 
+def quote_at_trade(ticks: DataFrame) -> DataFrame:
+    """Every trade with the latest bid and ask of its contract at or before its time."""
     def at(secs: str) -> F.Column:
         return tick_time(
             F.col("Trade_Date"),
@@ -99,7 +103,7 @@ def quote_at_trade(ticks: DataFrame) -> DataFrame:
             + F.pmod(F.col(secs), F.lit(60)),
         )
 
-    return trades.join(carried, [*keys, "secs"], "left").select(
+    return _quoted_trades(ticks).select(
         "archive",
         "line_no",
         *C,
@@ -112,6 +116,51 @@ def quote_at_trade(ticks: DataFrame) -> DataFrame:
     )
 
 
+def _with_earlier_price(trades: DataFrame) -> DataFrame:
+    """``trades`` with ``earlier``, the latest earlier price of the contract's day that differs from theirs.
+
+    Trades are compared within their second first.  What that leaves open is
+    answered by the seconds before, of which a day has 86,400 at most, so a
+    very active contract is not ordered by one task.
+    """
+    second = [*C, "Trade_Date", "secs"]
+    inside = Window.partitionBy(*second).orderBy("archive", "line_no", "Price", "Volume")
+    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = F.lag("Price").over(inside)
+    marked = trades.withColumn("_turn", F.when(F.col("Price") != before, before))
+    marked = marked.withColumn("_inside", F.last("_turn", ignorenulls=True).over(so_far)).drop("_turn")
+    seconds = marked.groupBy(*second).agg(
+        F.max_by(F.struct("Price", "_inside"), F.struct("archive", "line_no", "Price", "Volume")).alias("_end"))
+    day = Window.partitionBy(*C, "Trade_Date").orderBy("secs")
+    last = F.lag("_end.Price").over(day)
+    seconds = seconds.select(
+        *second, last.alias("_last"),
+        F.coalesce("_end._inside", F.when(last != F.col("_end.Price"), last)).alias("_turn"))
+    seconds = seconds.select(
+        *second, "_last",
+        F.last("_turn", ignorenulls=True).over(day.rowsBetween(Window.unboundedPreceding, -1)).alias("_other"))
+    outside = F.when(F.col("_last") != F.col("Price"), F.col("_last")).otherwise(F.col("_other"))
+    return marked.join(seconds, second).withColumn("earlier", F.coalesce("_inside", outside)).drop("_inside", "_last", "_other")
+
+
+@with_trade_date
+def order_flow_imbalance(ticks: DataFrame) -> DataFrame:
+    """Volume that buyers and sellers drove, per commodity, contract type and day.
+
+    A trade above the middle of bid and ask is a buy, below it a sell.  At the
+    middle, or without both quotes, the contract's last different price decides.
+    """
+    trades = _with_earlier_price(_quoted_trades(ticks))
+    middle = F.col("bid") + F.col("ask")
+    side = F.coalesce(
+        F.nullif(F.signum(2 * F.col("Price") - middle), F.lit(0.0)), F.signum(F.col("Price") - F.col("earlier")), F.lit(0.0))
+    volume = lambda sign: F.coalesce(F.sum(F.when(F.col("_side") == sign, F.col("Volume").cast("long"))), F.lit(0))
+    sums = trades.withColumn("_side", side).groupBy("Comm", "Contract_Type", "tdate").agg(
+        volume(1).alias("buy_volume"), volume(-1).alias("sell_volume"), volume(0).alias("undecided_volume"))
+    driven = F.col("buy_volume") + F.col("sell_volume")
+    return sums.withColumn("imbalance", F.when(driven > 0, (F.col("buy_volume") - F.col("sell_volume")) / driven))
+
+
 def bid_ask_spread_minute(ticks: DataFrame) -> DataFrame:
     """Prevailing bid, ask, spread and mid at the end of every minute with quotes."""
     msgs = usable_messages(ticks, ("A", "B"))

@@ -133,37 +133,6 @@ def _extract(validate: bool):
     return extract_batches
 
 
-def _plain_lines(content: bytes) -> Iterator[bytes]:
-    """Lines of an uncompressed file by the same splitting rules."""
-    parts = content.split(b"\n")
-    rest = parts.pop()
-    for p in parts:
-        yield p[:-1] if p.endswith(b"\r") else p
-    if rest:
-        yield rest
-
-
-def split_plain_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """mapInPandas body: numbered lines of plain (uncompressed) text files."""
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
-            name = path.rsplit("/", 1)[-1]
-            buf: list[tuple] = []
-            for n, raw in enumerate(_plain_lines(bytes(content))):
-                buf.append((path, name, n, raw.decode("utf-8", errors="replace")))
-                if len(buf) >= BATCH_LINES:
-                    yield pd.DataFrame(buf, columns=["path", "member", "line_no", "line"])
-                    buf = []
-            if buf:
-                yield pd.DataFrame(buf, columns=["path", "member", "line_no", "line"])
-
-
-def split_plain_files(files: DataFrame) -> DataFrame:
-    """Numbered lines of plain text files given as a binary-file listing."""
-    ship_package(files.sparkSession)
-    return _one_archive_per_task(files).mapInPandas(split_plain_batches, LINES_SCHEMA)
-
-
 def _one_archive_per_task(archives: DataFrame) -> DataFrame:
     # Only the path and the bytes travel to Python.  A binary-file scan packs
     # files into input partitions of at most spark.sql.files.maxPartitionBytes

@@ -1,23 +1,98 @@
 """Tick CSV day files on storage -> typed ticks.
 
-Day files may order their columns differently, so a schema cannot be bound
-by position.  Each file is read as numbered lines (one task per file, a
-binary-file scan) and parsed by its own header with
-``tickstar.sources.lines.parse_lines``; the file name becomes ``archive``.
+Day files order their columns as they like, so each is bound by its own
+header.  The task that splits a file into lines sends the places of the tick
+columns along with every line; typing the fields then needs no join and no
+shuffle, and lines that repeat all count.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickstar.functions.calendar import file_base_name
-from tickstar.schemas import ARCHIVE_SCHEMA
-from tickstar.sources.archives import split_plain_files
-from tickstar.sources.lines import parse_lines
+from tickstar.schemas import ARCHIVE_SCHEMA, TICK_COLUMNS
+from tickstar.session import ship_package
+from tickstar.sources.lines import bind_fields
+
+CHUNK_BYTES = 4 << 20
+_LINES = "path string, line_no long, line binary, header_ok boolean, places array<int>"
+
+
+def column_places(header: bytes) -> list[int] | None:
+    """Place of every tick column in a header line, from 1; None unless it names exactly those ten."""
+    names = header.decode("utf-8", "replace").removeprefix("\ufeff").split(",")
+    return [names.index(c) + 1 for c in TICK_COLUMNS] if sorted(names) == sorted(TICK_COLUMNS) else None
+
+
+def _line_chunks(content: bytes) -> Iterator[list[bytes]]:
+    """Lines of a file, some megabytes at a time, without their line ends."""
+    start = 0
+    while start < len(content):
+        end = content.find(b"\n", start + CHUNK_BYTES)
+        end = len(content) if end < 0 else end
+        yield [line.removesuffix(b"\r") for line in content[start:end].split(b"\n")]
+        start = end + 1
+
+
+def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            places, first = None, 0
+            for lines in _line_chunks(content.as_py() or b""):
+                if first == 0:
+                    places = column_places(lines[0])
+                n = len(lines)
+                yield pa.RecordBatch.from_pydict({
+                    "path": pa.repeat(path, n),
+                    "line_no": np.arange(first, first + n),
+                    "line": pa.array(lines, pa.binary()),
+                    "header_ok": pa.repeat(places is not None, n),
+                    "places": pa.ListArray.from_arrays(
+                        np.arange(n + 1, dtype=np.int32) * len(TICK_COLUMNS),
+                        np.tile(np.array(places or [0] * len(TICK_COLUMNS), np.int32), n)),
+                })
+                first += n
+
+
+def check_csv_lines(files: DataFrame) -> DataFrame:
+    """Every non-empty line of CSV day files: path, line_no, line, header_ok, reason and the ten tick columns.
+
+    ``files`` is a binary-file listing (path, content).  The header is line 0
+    and only listed where it is wrong; all lines of such a file are bad.
+    ``reason`` is NULL for a good line.  A file without bytes has no lines.
+    """
+    ship_package(files.sparkSession)
+    lines = files.select("path", "content").mapInArrow(_split_files, _LINES)
+    text = F.col("line").cast("string")
+    wanted = lines.where(F.when(F.col("line_no") == 0, ~F.col("header_ok")).otherwise(F.length("line") > 0))
+    placed = wanted.select(
+        "path", "line_no", "header_ok", F.make_valid_utf8(text).alias("line"), F.is_valid_utf8(text).alias("valid"),
+        *[F.when(F.col("header_ok"), F.get("places", F.lit(i))).alias(f"__pos_{c}") for i, c in enumerate(TICK_COLUMNS)],
+    ).withColumn("__text", F.col("line"))
+    checked = bind_fields(placed, ["path", "line_no", "line", "header_ok", "valid"])
+    reason = F.when(F.col("header_ok") & ~F.col("valid"), F.lit("not UTF-8")).otherwise(F.col("reason"))
+    return checked.withColumn("reason", reason).drop("valid")
 
 
-def read_csv_lines(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
-    """Numbered lines (archive, line_no, line) of every CSV file under ``path``."""
+def good_ticks(checked: DataFrame) -> DataFrame:
+    """Path, line number and tick columns of the good lines."""
+    return checked.where(F.col("reason").isNull()).select("path", "line_no", *TICK_COLUMNS)
+
+
+def quarantined(checked: DataFrame) -> DataFrame:
+    """Bad lines with path, line and reason; a file with a wrong header is one row, its line 0."""
+    bad = F.col("reason").isNotNull() & (F.col("header_ok") | (F.col("line_no") == 0))
+    return checked.where(bad).select("path", "line_no", "line", "reason")
+
+
+def read_tick_csv(spark: SparkSession, path: str, glob: str = "*.csv") -> tuple[DataFrame, DataFrame]:
+    """Typed ticks and quarantined lines of the CSV day files under ``path``; ``archive`` is the file's name."""
     files = (
         spark.read.format("binaryFile")
         .schema(ARCHIVE_SCHEMA)
@@ -25,14 +100,9 @@ def read_csv_lines(spark: SparkSession, path: str, glob: str = "*.csv") -> DataF
         .option("recursiveFileLookup", "true")
         .load(path)
     )
-    return split_plain_files(files).select(
-        file_base_name("path").alias("archive"), "line_no", "line"
+    checked = check_csv_lines(files)
+    name = file_base_name("path").alias("archive")
+    return (
+        good_ticks(checked).select(name, "line_no", *TICK_COLUMNS),
+        quarantined(checked).select(name, "line_no", "line", "reason"),
     )
-
-
-def read_tick_csv(spark: SparkSession, path: str, glob: str = "*.csv") -> tuple[DataFrame, DataFrame]:
-    """Typed ticks and quarantined lines of the CSV day files under ``path``."""
-    return parse_lines(read_csv_lines(spark, path, glob))
-
-
-__all__ = ["read_csv_lines", "read_tick_csv"]

@@ -53,46 +53,28 @@ def headers(raw_lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(raw_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse staged lines into ticks.
+def bind_fields(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """Columns ``keep`` of ``lines``, the ten typed tick columns and the ``reason`` why a line is bad.
 
-    Returns ``(ticks, quarantine)``.  ``ticks`` has archive, line_no and the
-    ten typed tick columns.  ``quarantine`` has archive, line_no, line and
-    reason for every rejected line, and one row (line_no 0) for every file
-    whose header is wrong.
+    ``lines`` has the text to split in ``__text``, ``header_ok``, and in
+    ``__pos_<column>`` the place of every tick column, counted from 1.
+    ``reason`` is NULL for a good line; ``keep`` includes ``header_ok``.
     """
-    distinct = raw_lines.select("archive", "line_no", "line").dropDuplicates()
-    heads = headers(distinct)
-    positions = heads.select(
-        "archive",
-        "header_ok",
-        *[F.array_position(F.col("header"), c).cast("int").alias(f"__pos_{c}") for c in TICK_COLUMNS],
-    )
-    data = distinct.where(F.col("line_no") >= 1).withColumn(
-        "__text", F.regexp_replace("line", "\r$", "")
-    ).where(F.col("__text") != "")
-    joined = data.join(positions, "archive", "left")
     # The quote-aware split is a look-ahead regular expression; most lines
     # hold no quote and take the plain comma split.
     fields = F.when(
         F.col("__text").contains('"'), F.split(F.col("__text"), _SPLIT, -1)
     ).otherwise(F.split(F.col("__text"), ",", -1))
-    with_fields = joined.withColumn("__fields", fields)
+    with_fields = lines.withColumn("__fields", fields)
 
     raw = {c: F.try_element_at(F.col("__fields"), F.col(f"__pos_{c}")) for c in TICK_COLUMNS}
     staged = with_fields.select(
-        "archive",
-        "line_no",
-        "line",
-        "header_ok",
+        *keep,
         F.size("__fields").alias("__n"),
         *[raw[c].alias(f"__raw_{c}") for c in TICK_COLUMNS],
     )
     unquoted = staged.select(
-        "archive",
-        "line_no",
-        "line",
-        "header_ok",
+        *keep,
         "__n",
         *[
             _unquote_named(f"__raw_{c}").alias(f"__s_{c}")
@@ -122,13 +104,35 @@ def parse_lines(raw_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(F.col("__n") != len(TICK_COLUMNS), F.concat(F.lit("expected 10 fields, got "), F.col("__n").cast("string"))),
         *problems,
     )
-    checked = unquoted.withColumn("__reason", reason)
-    ticks = checked.where(F.col("__reason").isNull()).select(
-        "archive", "line_no", *[typed[c].cast(TICK_TYPES[c]).alias(c) for c in TICK_COLUMNS]
+    return unquoted.select(
+        *keep, reason.alias("reason"), *[typed[c].cast(TICK_TYPES[c]).alias(c) for c in TICK_COLUMNS]
+    )
+
+
+def parse_lines(raw_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse staged lines into ticks.
+
+    Returns ``(ticks, quarantine)``.  ``ticks`` has archive, line_no and the
+    ten typed tick columns.  ``quarantine`` has archive, line_no, line and
+    reason for every rejected line, and one row (line_no 0) for every file
+    whose header is wrong.
+    """
+    distinct = raw_lines.select("archive", "line_no", "line").dropDuplicates()
+    heads = headers(distinct)
+    positions = heads.select(
+        "archive",
+        "header_ok",
+        *[F.array_position(F.col("header"), c).cast("int").alias(f"__pos_{c}") for c in TICK_COLUMNS],
     )
+    data = distinct.where(F.col("line_no") >= 1).withColumn(
+        "__text", F.regexp_replace("line", "\r$", "")
+    ).where(F.col("__text") != "")
+    joined = data.join(positions, "archive", "left")
+    checked = bind_fields(joined, ["archive", "line_no", "line", "header_ok"])
+    ticks = checked.where(F.col("reason").isNull()).select("archive", "line_no", *TICK_COLUMNS)
     bad_lines = checked.where(
-        F.col("__reason").isNotNull() & F.coalesce(F.col("header_ok"), F.lit(False))
-    ).select("archive", "line_no", "line", F.col("__reason").alias("reason"))
+        F.col("reason").isNotNull() & F.coalesce(F.col("header_ok"), F.lit(False))
+    ).select("archive", "line_no", "line", "reason")
     bad_files = heads.where(~F.col("header_ok")).join(
         distinct.where(F.col("line_no") == 0).groupBy("archive").agg(F.min("line").alias("line")),
         "archive",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickstar.functions.calendar import listing_date_label, parse_listing_date
+from tickstar.functions.calendar import file_base_name, listing_date_label, parse_listing_date
 
 ITEM_SCHEMA = T.StructType(
     [
@@ -171,17 +171,42 @@ def manifest_pick_archive(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
     return picks, failed.unionByName(rejected)
 
 
+def csv_name(data_file: str) -> F.Column:
+    """Name of the CSV file that a listed archive holds: its last three characters become ``csv``."""
+    kept = F.greatest(F.length(data_file) - 3, F.lit(0))
+    return F.concat(F.left(F.col(data_file), kept), F.lit("csv"))
+
+
 def archive_names(items: DataFrame, url_template: str) -> DataFrame:
     """Download address and CSV member name of every distinct complete entry."""
     pairs = drop_incomplete(items).select("key", "data_file").distinct()
-    n = F.length("data_file")
     return pairs.select(
         "key",
         "data_file",
         F.replace(F.lit(url_template), F.lit("{key}"), F.col("key")).alias("url"),
-        F.when(n < 3, F.lit("csv"))
-        .otherwise(F.concat(F.expr("substring(data_file, 1, length(data_file) - 3)"), F.lit("csv")))
-        .alias("csv_name"),
+        csv_name("data_file").alias("csv_name"),
+    )
+
+
+def missed_files(snapshots: DataFrame, day_files: DataFrame) -> DataFrame:
+    """Every day file ever listed: when it was first listed, picked by a daily run, and landed.
+
+    ``status`` is ``not_landed``, ``missed`` (landed, but no run picked it) or ``loaded``.
+    """
+    file = ["file_date", "data_file"]
+    items, _ = manifest_scan(snapshots)
+    listed = (
+        items.where(F.col("key").isNotNull() & (F.col("data_file") != ""))
+        .withColumn("file_date", parse_listing_date("Date")).where(F.col("file_date").isNotNull())
+        .groupBy(*file).agg(F.min("fetched_at").alias("first_listed_at"))
+    )
+    picks, _ = manifest_pick_archive(snapshots)
+    picked = picks.groupBy(*file).agg(F.min("fetched_at").alias("picked_at"))
+    landed = day_files.groupBy(file_base_name("path").alias("_name")).agg(F.min("modificationTime").alias("landed_at"))
+    status = F.when(F.col("landed_at").isNull(), "not_landed").when(F.col("picked_at").isNull(), "missed").otherwise("loaded")
+    return (
+        listed.join(picked, file, "left").join(landed, csv_name("data_file") == F.col("_name"), "left")
+        .select(*file, "first_listed_at", "picked_at", "landed_at", status.alias("status"))
     )
 
 
