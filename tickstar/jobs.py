@@ -11,10 +11,11 @@ they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickstar.operators import activity, dimensions, facts, keys, lookups, market, sketches
 from tickstar.sources import archives, csv_files, lines, manifest
-from tickstar.plans import loads
+from tickstar.plans import file_loads, loads
 from tickstar.plans.warehouse import Warehouse
 from tickstar.schemas import FACT_COLUMNS
 from tickstar.session import scratch_path
@@ -503,6 +504,34 @@ def backfill_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fact_columns(loads.backfill_load(wh, _ticks(spark, data_dir)))
 
 
+def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log of loading every landed CSV day file; it is stored in the warehouse's folder."""
+    wh = _fresh_warehouse(spark, data_dir)
+    files = read_table(spark, data_dir, "day_files")
+    log = file_loads.load_day_files(wh, files, _checked_csv_lines(spark, files))
+    log.write.parquet(wh.path("load_log"))
+    return spark.read.schema(log.schema).parquet(wh.path("load_log"))
+
+
+def listed_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact after the daily runs loaded each day file that the listings newly named.
+
+    The files are kept unchanged in a raw zone and their records counted;
+    picked files that never landed are set aside.
+    """
+    wh = _fresh_warehouse(spark, data_dir)
+    files = read_table(spark, data_dir, "day_files")
+    listed = file_loads.listed_files(_snapshots(spark, data_dir), files).checkpoint(eager=True)
+    _set_aside(listed.where("path IS NULL").select("name", "file_date"), "not-landed")
+    zone = scratch_path(spark, "raw-files")
+    files.join(listed, "path", "left_semi").write.parquet(zone)
+    checked = _checked_csv_lines(spark, spark.read.schema(files.schema).parquet(zone))
+    checked.where("line_no > 0").groupBy("path").agg(
+        F.count(F.lit(1)).alias("records"), F.count("reason").alias("bad_lines")
+    ).write.parquet(wh.path("load_records"))
+    return _fact_columns(file_loads.load_listed_files(wh, listed, checked)).drop("SourceLine")
+
+
 def volume_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trading in a backfilled warehouse by month, commodity and contract type, with subtotals."""
     wh = _fresh_warehouse(spark, data_dir)
