@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections.abc import Callable
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -171,7 +172,7 @@ _TRANSDUCERS = (
 
 
 def disguised(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Spans (start, kind, end) that only the rewritten text shows, free of ``plain`` ones."""
+    """Spans (start, kind, end) that the rewritten text shows and no ``plain`` one covers wholly."""
     looks = bool(_HAS_LOOKALIKE.search(text)) if not text.isascii() else False
     current = text.translate(_LOOKALIKES) if looks else text
     steps = []
@@ -185,13 +186,14 @@ def disguised(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[int, i
     if not steps and not looks:
         return []
     taken = sorted((start, end) for start, _, end in plain)
+    reach = list(accumulate((end for _, end in taken), max))  # how far the spans up to each one get
     found = []
     for kind, name in enumerate(KINDS):
         for start, end in _FINDERS[name](current):
             for step in reversed(steps):
                 start, end = step.source_span(start, end)
-            i = bisect_right(taken, (end - 1, len(text))) - 1
-            if i < 0 or taken[i][1] <= start:
+            i = bisect_right(taken, (start, len(text))) - 1
+            if i < 0 or reach[i] < end:
                 found.append((start, kind, end))
     return found
 
