@@ -75,7 +75,8 @@ def _scan(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     bare = lambda spans: F.transform(spans, lambda s: F.struct(s["start"], s["rank"], s["end"]))
     return docs.select(
         F.col(doc_id).alias("doc_id"), F.xxhash64(body).alias("text_hash"), bare(strong).alias("strong"),
-        F.when(has_word | F.contains(body, F.lit("AKIA")), bare(weak)).otherwise(bare(none)).alias("weak"),
+        # Only a secret word or a hex string can complete a weak part.
+        F.when(has_word | body.rlike(HEX), bare(weak)).otherwise(bare(none)).alias("weak"),
     )
 
 
