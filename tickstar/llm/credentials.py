@@ -84,7 +84,8 @@ def _completed(scanned: DataFrame, scope: int) -> DataFrame:
     """Weak parts with a completing part at most ``scope`` characters away, per document.
 
     Secrets complete identifiers and endpoints, and the other way round.  The
-    join meets parts in stretches of ``scope`` characters, which hold few.
+    join meets parts in stretches of ``scope`` characters, which hold few: a weak
+    part in all that it touches, the others also in those beside them.
     """
     ranks = {kind: i for i, kind in enumerate(KINDS)}
     key = ["doc_id", "text_hash"]
@@ -92,12 +93,13 @@ def _completed(scanned: DataFrame, scope: int) -> DataFrame:
         scanned.where(F.size("weak") > 0)
         .select(*key, F.explode(F.concat("strong", "weak")).alias("p")).select(*key, "p.*").distinct()
         .withColumn("is_secret", F.col("rank").isin(ranks["assign"], ranks["hex"], ranks["secret"]))
-        .withColumn("stretch", F.floor(F.col("start") / scope))
     )
+    stretches = lambda beside: F.explode(F.sequence(
+        F.floor(F.col("start") / scope) - beside, F.floor(F.col("end") / scope) + beside))
     others = parts.select(
         F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), F.col("start").alias("_start"),
         F.col("end").alias("_end"), (~F.col("is_secret")).alias("_completes"),
-        F.explode(F.sequence(F.col("stretch") - 1, F.floor(F.col("end") / scope) + 1)).alias("_stretch"),
+        stretches(1).alias("_stretch"),
     )
     near = (
         F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_hash") == F.col("_hash"))
@@ -106,7 +108,7 @@ def _completed(scanned: DataFrame, scope: int) -> DataFrame:
         & ((F.col("_start") >= F.col("end")) | (F.col("start") >= F.col("_end")))
     )
     return (
-        parts.where(F.col("rank") >= len(STRONG)).join(others, near, "left_semi")
+        parts.where(F.col("rank") >= len(STRONG)).withColumn("stretch", stretches(0)).join(others, near, "left_semi")
         .groupBy(*key).agg(F.collect_set(F.struct("start", "rank", "end")).alias("completed"))
     )
 
