@@ -2,17 +2,19 @@
 
 Texts are segmented by the merges of a byte-pair piece model.  Candidate
 merges wait in an agenda, the best first; each is skipped with a given
-probability, decided by a hash of the seed, the variant and the place.  So one
-text gets varied segmentations under different seeds and places, and the same
-ones again under the same seed.  Any of them decodes to the text it came from.
+probability, decided by random bits keyed by the seed, the document and the
+place in it.  So every occurrence of a word is segmented anew, and a document
+gets the same segmentation again under the same seed.  Any of them decodes to
+the text it came from.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import chain, repeat
 from operator import add
 
 import numpy as np
@@ -26,10 +28,12 @@ from pyspark.sql import functions as F
 from tickstar.llm.texts import ready, struct_udf
 
 SPACE = "▁"
-#: Segmentations that one seed gives a word, dealt out by its place in the text.
-VARIANTS = 2
 _PUNCTUATION = ".,;:!?*$%&#|()\""
-_CACHED_WORDS, _CACHED_PARTS = 200_000, 400_000
+_CACHED_WORDS, _CACHED_PARTS = 300_000, 600_000
+#: Binary digits of the probability of a skip.
+_DIGITS = 24
+# Each place has 63 bits for its candidates, which are fewer than three a character; longer runs draw bits of their own.
+_LONG, _MOST_CHARACTERS = 1 << 63, 21
 
 
 class PieceModel:
@@ -58,19 +62,37 @@ class PieceModel:
         cut = "".join(re.escape(c) for c in _PUNCTUATION if c not in joined)
         word_end = f"(?<=[^\\W_])(?=[{cut}])|" if cut else ""
         self._chunk = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+?(?:{word_end}(?=[{SPACE}\n])|\\Z)|{SPACE}+")
-        self._limit = int(dropout * (1 << 32))
+        # Digits of the probability from the last one that is not 0; a sure skip has none.
+        share = round(dropout * (1 << _DIGITS))
+        self._sure = share >> _DIGITS > 0
+        digits = [share >> i & 1 for i in range(_DIGITS)]
+        self._digits = digits[digits.index(1):] if 1 in digits else []
         self._seed = seed
-        # Ids of whole words as they stand, and of the parts that punctuation cuts them into.
-        self._known: list[dict[str, bytes]] = [{} for _ in range(VARIANTS)]
-        self._segments: list[dict[str, bytes]] = [{} for _ in range(VARIANTS)]
-
-    def segment(self, chunk: str, variant: int) -> list[int]:
-        """Piece ids of a run of characters without an inner word boundary."""
+        # Candidates met (a bit each) and ids: of whole words without a skip, and of the parts that
+        # punctuation cuts them into, by the candidates skipped.
+        self._known: dict[str, tuple[int, bytes]] = {}
+        self._segments: dict[tuple[str, int], tuple[int, bytes]] = {}
+
+    def _skips(self, key: int, n: int) -> np.ndarray:
+        """``n`` numbers of 64 bits, each bit set with the probability of a skip."""
+        if self._sure:
+            return np.full(n, (1 << 64) - 1, np.uint64)
+        bits = np.zeros(n, np.uint64)
+        if self._digits:
+            draws = np.random.Philox(key=key)
+            for digit in self._digits:
+                (np.bitwise_or if digit else np.bitwise_and)(bits, draws.random_raw(n), out=bits)
+        return bits
+
+    def segment(self, chunk: str, skips: Iterator[int]) -> tuple[int, list[int]]:
+        """Candidates met and piece ids of a run of characters without an inner word boundary.
+
+        ``skips`` tells of each candidate in turn whether it is skipped.
+        """
         parts = list(chunk)
         end = len(parts)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-        turn, merges, limit = self._turn.get, self._merges, self._limit
-        key = (self._seed * VARIANTS + variant + 1) * 0x27D4EB2F & 0x3FFFFFFF
+        turn, merges, met = self._turn.get, self._merges, 0
         # A candidate is its merge's turn and its place in one number, so the agenda orders by both.
         agenda = [at * end + i for i, at in enumerate(map(turn, map(add, parts, parts[1:]))) if at is not None]
         heapify(agenda)
@@ -80,7 +102,8 @@ class PieceModel:
             merged, j = merges[at], after[i]
             if j >= end or parts[i] + parts[j] != merged or not parts[i]:
                 continue  # one of the two has been merged meanwhile
-            if (candidate ^ key) * 0x9E3779B1 & 0xFFFFFFFF < limit:
+            met += 1
+            if next(skips):
                 continue
             parts[i], parts[j] = merged, ""
             after[i] = k = after[j]
@@ -98,48 +121,79 @@ class PieceModel:
                     found.extend([self._bytes[b] for b in part.encode()])
                 else:
                     found.append(piece)
+        return met, found
+
+    def _segment_known(self, part: str, skipped: int) -> tuple[int, bytes]:
+        """Candidates met and ids of a part where the candidates in ``skipped`` are skipped."""
+        found = self._segments.get((part, skipped))
+        if found is None:
+            met, ids = self.segment(part, chain(map(int, f"{skipped:b}"[::-1]), repeat(0)))
+            found = self._segments[part, skipped] = (1 << met) - 1, np.array(ids, "<i4").tobytes()
         return found
 
-    def _encode_chunk(self, chunk: str, variant: int) -> bytes:
-        known, found = self._segments[variant], []
+    def _encode_whole(self, chunk: str) -> tuple[int, bytes]:
+        """Candidates met and ids of a chunk without a skip."""
+        parts = [self._segment_known(part, 0) for part in self._chunk.findall(chunk)]
+        met = _LONG if len(chunk) > _MOST_CHARACTERS else (1 << sum(m.bit_length() for m, _ in parts)) - 1
+        return met, b"".join(ids for _, ids in parts)
+
+    def _encode_skipping(self, chunk: str, skips: int) -> bytes:
+        """Ids of a chunk whose candidates are skipped where ``skips`` has a bit, the lowest first."""
+        found = []
         for part in self._chunk.findall(chunk):
-            ids = known.get(part)
-            if ids is None:
-                ids = known[part] = np.array(self.segment(part, variant), "<i4").tobytes()
+            skipped = 0
+            while True:
+                met, ids = self._segment_known(part, skipped)
+                more = skips & met & ~skipped
+                if not more:
+                    break
+                skipped |= more & -more  # what comes after the next skip depends on it
+            skips >>= met.bit_length()
             found.append(ids)
         return b"".join(found)
 
-    def _encode_run(self, text: str, first_variant: int) -> list[bytes]:
+    def _encode_long(self, chunk: str, skips: np.ndarray) -> bytes:
+        bits = iter(np.unpackbits(skips.view(np.uint8)).tobytes())
+        return np.array([i for part in self._chunk.findall(chunk) for i in self.segment(part, bits)[1]], "<i4").tobytes()
+
+    def _encode_run(self, text: str, key: int) -> list[bytes]:
         if "  " in text:
             chunks = self._chunk.findall(text.replace(" ", SPACE))
         else:
             chunks = text.replace(" ", " " + SPACE).split(" ")
-        ids: list[bytes | None] = [None] * len(chunks)
-        for shift in range(VARIANTS):
-            variant = (first_variant + shift) % VARIANTS
-            known = self._known[variant]
-            if len(known) > _CACHED_WORDS:
-                known.clear()
-            if len(self._segments[variant]) > _CACHED_PARTS:
-                self._segments[variant].clear()
-            own = chunks[shift::VARIANTS]
-            found = list(map(known.get, own))
-            if None in found:
-                for i, chunk in enumerate(own):
-                    if found[i] is None:
-                        found[i] = known[chunk] = self._encode_chunk(chunk, variant)
-            ids[shift::VARIANTS] = found
-        return ids
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """Piece ids of a text; none for a null or empty one."""
+        if len(self._known) > _CACHED_WORDS:
+            self._known.clear()
+        if len(self._segments) > _CACHED_PARTS:
+            self._segments.clear()
+        known = self._known
+        found = list(map(known.get, chunks))
+        if None in found:
+            for i, chunk in enumerate(chunks):
+                if found[i] is None:
+                    found[i] = known[chunk] = self._encode_whole(chunk)
+        if not self._digits and not self._sure:
+            return [ids for _, ids in found]
+        skips = (self._skips(key, len(chunks)) | np.uint64(_LONG)).tolist()
+        encoded = [
+            ids if not skip & met else None if met == _LONG else self._encode_skipping(chunk, skip)
+            for chunk, skip, (met, ids) in zip(chunks, skips, found)]
+        if None in encoded:
+            long = [i for i, ids in enumerate(encoded) if ids is None]
+            ends = np.cumsum([3 * len(chunks[i]) // 64 + 1 for i in long])
+            own = np.split(self._skips(key ^ 1, int(ends[-1])), ends[:-1])
+            for i, bits in zip(long, own):
+                encoded[i] = self._encode_long(chunks[i], bits)
+        return encoded
+
+    def encode(self, text: str | None, document: object = None) -> np.ndarray:
+        """Piece ids of a text; none for a null or empty one.  Equal texts of other documents differ in their skips."""
         if not text:
             return np.empty(0, "<i4")
-        variant = xxhash.xxh3_64_intdigest(text, self._seed) % VARIANTS
+        key = xxhash.xxh3_128_intdigest(f"{document} {text}", self._seed)
         # The mark that stands for a space is spelled in bytes where the text itself has it.
         mark = np.array([self._bytes[b] for b in SPACE.encode()], "<i4").tobytes()
         runs = (" " + text).split(SPACE)
-        encoded = [self._encode_run(run, variant) for run in runs]
+        encoded = [self._encode_run(run, (key + 2 * i) % (1 << 128)) for i, run in enumerate(runs)]
         return np.frombuffer(b"".join(chain(encoded[0], *([mark, *run] for run in encoded[1:]))), "<i4")
 
     def decode(self, ids: list[int] | None) -> str:
@@ -158,10 +212,12 @@ def piece_model(path: str, dropout: float, seed: int) -> PieceModel:
     return PieceModel(path, dropout, seed)
 
 
-def encode_documents(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0, text: str = "text") -> DataFrame:
+def encode_documents(
+    docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
     """``docs`` with ``ids``, the piece ids of each text; an empty array for a null or empty one."""
-    udf = struct_udf(lambda value: (piece_model(model, dropout, seed).encode(value),), "ids array<int>")
-    return ready(docs).withColumn("ids", udf(F.col(text))["ids"])
+    udf = struct_udf(lambda value, document: (piece_model(model, dropout, seed).encode(value, document),), "ids array<int>")
+    return ready(docs).withColumn("ids", udf(F.col(text), F.col(doc_id))["ids"])
 
 
 def decode_documents(docs: DataFrame, model: str, ids: str = "ids") -> DataFrame:
