@@ -1,9 +1,9 @@
 """A Katz back-off bigram model, learned from and applied to whole collections.
 
-The most frequent words are classes of their own and all others share one
-class, so what tasks need to know of the model outside the bigram counts is
-bounded by ``VOCABULARY``.  The probability of a word is that of its class
-after the class before it, times the word's share of its class.
+Every word has its own counts, bigrams and back-off weight.  The most frequent
+words have short numbers and every task knows them, which bounds what tasks
+hold by ``VOCABULARY``.  All others, the rare words, go by their hashes, and what
+is known of them lives in tables that are joined where it is needed.
 
 * A bigram seen r times gets its count discounted by Good-Turing.
 * What the discounts free in a context goes to the classes not seen there, in
@@ -31,7 +31,8 @@ from tickstar.llm.texts import lower_words, ready, stored
 
 CLASS_BITS = 17
 VOCABULARY = (1 << CLASS_BITS) - 2
-#: Class of all words outside the vocabulary, and class of a text's end, which also stands before its start.
+VOCABULARY_END = (1 << CLASS_BITS) - 1  # the largest number of a frequent word
+#: Number in place of a rare word's, and number of a text's end, which also stands before its start.
 RARE, END = 0, 1
 #: Counts above this are not discounted.
 LARGEST_DISCOUNTED = 5
@@ -40,8 +41,9 @@ _SPREAD = 0x1E3779B97 | 1  # odd, so multiplying by it modulo _KEYS permutes the
 _UNSPREAD = pow(_SPREAD, -1, _KEYS)
 # Sums kept for each document: tokens by bigram count 0 to 5, then those below.
 _SUMS = LARGEST_DISCOUNTED + 1
-LOG_COUNT, LOG_RARE, KNOWN_RARE, LOG_RARE_PLUS_1 = range(_SUMS, _SUMS + 4)
-N_SUMS = _SUMS + 4
+LOG_COUNT, KNOWN_RARE, LOG_RARE_PLUS_1 = range(_SUMS, _SUMS + 3)
+N_SUMS = _SUMS + 3
+_PAIR = 0x9E3779B97F4A7C15  # makes one number of a pair of words
 
 
 def _word_hashes(text: str | None) -> np.ndarray:
@@ -69,14 +71,18 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Vocabulary:
-    """Words with a class of their own, and how often each class occurs in the training texts."""
+    """The frequent words, how often each occurs in the training texts, and the totals of all words.
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, n_words: int, n_texts: int):
+    ``counts`` and ``single`` have a word never seen at RARE.
+    """
+
+    def __init__(self, words: np.ndarray, counts: np.ndarray, n_words: int, n_texts: int, n_distinct: int | None = None):
         order = np.argsort(words)
         self.words = words[order]
-        self.counts = np.concatenate([[n_words - counts.sum(), n_texts], counts[order]]).astype(np.int64)
+        self.counts = np.concatenate([[0, n_texts], counts[order]]).astype(np.int64)
         self.n_tokens = n_words + n_texts
-        self.single = (self.counts + 1) / (self.n_tokens + len(self.counts))
+        self.n_types = (len(words) if n_distinct is None else n_distinct) + int(n_texts > 0)
+        self.single = (self.counts + 1) / (self.n_tokens + self.n_types + 1)
 
     def classes(self, hashes: np.ndarray) -> np.ndarray:
         if not len(self.words):
@@ -85,13 +91,14 @@ class Vocabulary:
         return np.where(self.words[at] == hashes, at + 2, RARE)
 
 
-def learn_vocabulary(texts: DataFrame) -> Vocabulary:
-    """The vocabulary of ``texts``, a column of training texts."""
+def learn_vocabulary(texts: DataFrame) -> tuple[Vocabulary, DataFrame]:
+    """The vocabulary of ``texts``, a column of training texts, and the counts (word, n) of all words."""
     counted = stored(
         texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    total = counted.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    total, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = counted.orderBy(F.desc("n"), "word").limit(VOCABULARY).toPandas()
-    return Vocabulary(top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64), total, texts.count())
+    words, counts = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
+    return Vocabulary(words, counts, total, texts.count(), distinct), counted
 
 
 def _runs(docs: np.ndarray) -> tuple[bytes, bytes]:
@@ -102,16 +109,18 @@ def _runs(docs: np.ndarray) -> tuple[bytes, bytes]:
 
 _ROUTED = (
     "part int, batch long, docs binary, n_bigrams binary, bigrams binary, rare_docs binary, n_rare binary, "
-    "rare binary, training binary, ids array<bigint>, about binary"
+    "rare binary, pair_docs binary, n_pairs binary, before binary, after binary, training binary, "
+    "ids array<bigint>, about binary"
 )
 _SUMMED = (
     "batch long, docs binary, sums binary, unseen_docs binary, unseen binary, training binary, "
-    "ids array<bigint>, about binary, context int, seen array<double>"
+    "ids array<bigint>, about binary, context int, seen array<double>, "
+    "before long, after long, n long, single double, doc long, word long, is_context boolean"
 )
 
 
 _ARROW = {
-    "int": pa.int32(), "long": pa.int64(), "binary": pa.binary(),
+    "int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "double": pa.float64(), "boolean": pa.bool_(),
     "array<bigint>": pa.list_(pa.int64()), "array<double>": pa.list_(pa.float64()),
 }
 
@@ -122,9 +131,20 @@ def _rows(ddl: str, rows: list[dict]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, pa.schema([(name, _ARROW[kind]) for name, kind in fields]))
 
 
+def _columns(ddl: str, **columns: np.ndarray) -> pa.RecordBatch:
+    """Rows from whole columns; those of ``ddl`` that are not given are null."""
+    size = len(next(iter(columns.values())))
+    fields = [column.split() for column in ddl.split(", ")]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(columns[name], _ARROW[kind], from_pandas=True) if name in columns else pa.nulls(size, _ARROW[kind])
+         for name, kind in fields], [name for name, _ in fields])
+
+
 def _route_tokens(vocabulary, parts: int):
     """Send the bigrams and rare words of each batch of documents to their partitions.
 
+    Bigrams of two frequent words are packed into one short number, those with
+    a rare word are pairs of a number or hash each.
     The batch's first row also carries what is known of its documents without
     looking up a bigram.
     """
@@ -137,33 +157,45 @@ def _route_tokens(vocabulary, parts: int):
             owners, word_owners = np.repeat(np.arange(len(sizes)), sizes + 1), np.repeat(np.arange(len(sizes)), sizes)
             after = np.concatenate([np.append(c, END) for c in classes])
             before = np.concatenate([np.append(END, c) for c in classes])
-            keys = before.astype(np.uint64) << np.uint64(CLASS_BITS) | after.astype(np.uint64)
+            names = [np.where(c == RARE, h, c.astype(np.uint64)) for c, h in zip(classes, hashes)]
+            end = np.array([END], np.uint64)
+            is_pair = (before == RARE) | (after == RARE)
+            pair_before = np.concatenate([part for n in names for part in (end, n)])[is_pair]
+            pair_after = np.concatenate([part for n in names for part in (n, end)])[is_pair]
+            pair_owners, owners = owners[is_pair], owners[~is_pair]
+            keys = before[~is_pair].astype(np.uint64) << np.uint64(CLASS_BITS) | after[~is_pair].astype(np.uint64)
             keys = keys * np.uint64(_SPREAD) % np.uint64(_KEYS)
             is_rare = np.concatenate(classes) == RARE
             words, word_owners = np.concatenate(hashes)[is_rare], word_owners[is_rare]
 
             log_plus_1 = np.log10(model.counts + 1.0)
             about = np.array([
-                (len(c) + 1, np.count_nonzero(c == RARE), log_plus_1[c[c != RARE]].sum() + log_plus_1[END],
-                 log_plus_1[c].sum() + log_plus_1[END]) for c in classes])
+                (len(c) + 1, np.count_nonzero(c == RARE), log_plus_1[c].sum() + log_plus_1[END]) for c in classes])
             shared = {"batch": TaskContext.get().partitionId() << 32 | number,
                       "training": np.array(batch.column(1).to_pylist(), bool).tobytes()}
             first = {"ids": batch.column(2).to_pylist(), "about": about.tobytes()}
 
             place, word_place = keys % np.uint64(parts), words % np.uint64(parts)
+            pair_place = (pair_before * np.uint64(_PAIR) + pair_after >> np.uint64(20)) % np.uint64(parts)
             order, word_order = np.argsort(place, kind="stable"), np.argsort(word_place, kind="stable")
+            pair_order = np.argsort(pair_place, kind="stable")
             cuts = np.searchsorted(place[order], np.arange(parts + 1, dtype=np.uint64))
             word_cuts = np.searchsorted(word_place[word_order], np.arange(parts + 1, dtype=np.uint64))
+            pair_cuts = np.searchsorted(pair_place[pair_order], np.arange(parts + 1, dtype=np.uint64))
             rest = (keys // np.uint64(parts)).astype(np.uint32)
             rows = []
             for part in range(parts):
                 own, own_words = order[cuts[part]:cuts[part + 1]], word_order[word_cuts[part]:word_cuts[part + 1]]
-                if len(own) or len(own_words):
+                own_pairs = pair_order[pair_cuts[part]:pair_cuts[part + 1]]
+                if len(own) or len(own_words) or len(own_pairs):
                     docs, n_bigrams = _runs(owners[own])
                     rare_docs, n_rare = _runs(word_owners[own_words])
+                    pair_docs, n_pairs = _runs(pair_owners[own_pairs])
                     rows.append({
                         "part": part, "docs": docs, "n_bigrams": n_bigrams, "bigrams": rest[own].tobytes(),
-                        "rare_docs": rare_docs, "n_rare": n_rare, "rare": words[own_words].tobytes(), **shared, **first})
+                        "rare_docs": rare_docs, "n_rare": n_rare, "rare": words[own_words].tobytes(),
+                        "pair_docs": pair_docs, "n_pairs": n_pairs, "before": pair_before[own_pairs].tobytes(),
+                        "after": pair_after[own_pairs].tobytes(), **shared, **first})
                     first = {}
             yield _rows(_ROUTED, rows)
 
@@ -184,7 +216,9 @@ def _count_and_look_up(vocabulary, parts: int):
 
     Yields document sums (with the unseen bigrams), and what each context has
     seen: types by count 1 to 5, tokens of larger counts, and the single
-    probability of all types.
+    probability of all types.  Bigrams with a rare word are yielded one by one
+    instead (before, after, n), and so are the rare words of unseen bigrams
+    (batch, doc, word, is_context).
     """
     def run(batches):
         rows = [row for batch in batches for row in batch.to_pylist()]
@@ -198,12 +232,18 @@ def _count_and_look_up(vocabulary, parts: int):
         spread = np.concatenate(ints("bigrams")).astype(np.uint64) * np.uint64(parts) + np.uint64(part)
         bigrams = (spread * np.uint64(_UNSPREAD)) % np.uint64(_KEYS)
         words = np.concatenate(ints("rare", np.uint64))
+        pair_owners = [np.repeat(d, n) for d, n in zip(ints("pair_docs"), ints("n_pairs"))]
+        before, after = np.concatenate(ints("before", np.uint64)), np.concatenate(ints("after", np.uint64))
+        pairs, in_training = before * np.uint64(_PAIR) + after, np.concatenate([t[o] for t, o in zip(trains, pair_owners)])
+        pair_types, pair_counts, pair_seen = _lookup(pairs, in_training)
         types, counts, seen = _lookup(bigrams, np.concatenate([t[o] for t, o in zip(trains, owners)]))
-        rare_types, rare_counts, rare_seen = _lookup(words, np.concatenate([t[o] for t, o in zip(trains, rare_owners)]))
+        _, _, rare_seen = _lookup(words, np.concatenate([t[o] for t, o in zip(trains, rare_owners)]))
 
-        start = rare_start = 0
-        for row, own, own_rare in zip(rows, owners, rare_owners):
-            found = seen[start:start + len(own)]
+        start = rare_start = pair_start = 0
+        for row, own_short, own_rare, own_pairs in zip(rows, owners, rare_owners, pair_owners):
+            of_pairs = slice(pair_start, pair_start + len(own_pairs))
+            own = np.concatenate([own_short, own_pairs])
+            found = np.concatenate([seen[start:start + len(own_short)], pair_seen[of_pairs]])
             rare = rare_seen[rare_start:rare_start + len(own_rare)]
             docs = np.union1d(own, own_rare)
             sums = np.zeros((N_SUMS, len(docs)))
@@ -213,27 +253,41 @@ def _count_and_look_up(vocabulary, parts: int):
                 sums[r] = total(at[found == r])
             large = found > LARGEST_DISCOUNTED
             sums[LOG_COUNT] = total(at[large], np.log10(found[large]))
-            sums[LOG_RARE] = total(rare_at, np.log10(np.maximum(rare, 1)))
             sums[KNOWN_RARE] = total(rare_at, rare > 0)
             sums[LOG_RARE_PLUS_1] = total(rare_at, np.log10(rare + 1))
             unseen = found == 0
+            # A rare word of an unseen bigram is looked up in a table later; RARE stands in its place here.
+            short = [np.where(names[of_pairs] <= VOCABULARY_END, names[of_pairs], np.uint64(RARE)) for names in (before, after)]
+            keys = np.concatenate([bigrams[start:start + len(own_short)], short[0] << np.uint64(CLASS_BITS) | short[1]])
+            for names, known, is_context in ((before, short[0], True), (after, short[1], False)):
+                late = (pair_seen[of_pairs] == 0) & (known == RARE)
+                if late.any():
+                    yield _columns(
+                        _SUMMED, batch=np.full(late.sum(), row["batch"]), doc=own_pairs[late].astype(np.int64),
+                        word=names[of_pairs][late].view(np.int64), is_context=np.full(late.sum(), is_context))
             yield _rows(_SUMMED, [{
                 "batch": row["batch"], "docs": docs.astype(np.uint32).tobytes(), "sums": sums.astype(np.float32).tobytes(),
-                "unseen_docs": own[unseen].tobytes(), "unseen": bigrams[start:start + len(own)][unseen].tobytes(),
+                "unseen_docs": own[unseen].tobytes(), "unseen": keys[unseen].tobytes(),
                 "training": row["training"], "ids": row["ids"], "about": row["about"]}])
-            start += len(own)
+            start += len(own_short)
             rare_start += len(own_rare)
+            pair_start += len(own_pairs)
 
         single = vocabulary.value.single
+        if len(pair_types):
+            _, first = np.unique(pairs[in_training], return_index=True)
+            before, after = before[in_training][first], after[in_training][first]
+            is_short = after <= VOCABULARY_END
+            yield _columns(
+                _SUMMED, before=before.view(np.int64), after=after.view(np.int64), n=pair_counts,
+                single=np.where(is_short, single[np.where(is_short, after, 0).astype(np.int64)], np.nan))
         before, after = (types >> np.uint64(CLASS_BITS)).astype(np.int64), (types & np.uint64((1 << CLASS_BITS) - 1)).astype(np.int64)
         contexts, at = np.unique(before, return_inverse=True)
         total = lambda mask, values=None: np.bincount(at[mask], values, len(contexts))
         stats = [total(counts == r) for r in range(1, _SUMS)]
         large = counts > LARGEST_DISCOUNTED
         stats += [total(large, counts[large]), np.bincount(at, single[after], len(contexts)), total(counts == _SUMS)]
-        # One more row, of a context that no bigram has, counts the partition's rare words: all, and those seen once.
-        stats = np.vstack([np.array(stats, float).T, [[len(rare_types), (rare_counts == 1).sum(), *[0] * 6]]])
-        yield _rows(_SUMMED, [{"context": c, "seen": v} for c, v in zip([*contexts.tolist(), -1], stats.tolist())])
+        yield _rows(_SUMMED, [{"context": c, "seen": v} for c, v in zip(contexts.tolist(), np.array(stats, float).T.tolist())])
 
     return run
 
@@ -257,69 +311,101 @@ def discounts(types_by_count: np.ndarray) -> np.ndarray:
 
 
 class BackoffModel:
-    """What scoring needs besides the bigram counts: a few numbers per class and totals.
+    """What scoring needs besides the bigram counts: a few numbers per frequent word and totals.
 
-    ``seen`` has a row for each of ``contexts``, as _count_and_look_up gives them.
+    ``seen`` has a row for each of ``contexts``, as _count_and_look_up gives
+    them.  ``types_by_count`` has the numbers of bigrams seen 1 to 6 times, those
+    with rare words included; without it, they are those in ``seen``.
     """
 
-    def __init__(self, vocabulary: Vocabulary, contexts: np.ndarray, seen: np.ndarray):
-        rare_types, rare_once = seen[contexts == -1].sum(axis=0)[:2]
-        contexts, seen = contexts[contexts >= 0], seen[contexts >= 0]
+    def __init__(self, vocabulary: Vocabulary, contexts: np.ndarray, seen: np.ndarray, types_by_count: np.ndarray | None = None):
         low = seen[:, :LARGEST_DISCOUNTED]
-        self.n_tokens = vocabulary.n_tokens
-        self.n_types = len(vocabulary.words) + int(rare_types) + int(vocabulary.counts[END] > 0)
+        if types_by_count is None:
+            types_by_count = np.append(low.sum(axis=0), seen[:, -1].sum())
         self.has_end = bool(vocabulary.counts[END])
-        self.log_discounted = np.log10(discounts(np.append(low.sum(axis=0), seen[:, -1].sum())) * np.arange(1, _SUMS))
+        self.log_total = np.log10(vocabulary.n_tokens + vocabulary.n_types + 1)
+        self.log_discounted = np.log10(discounts(types_by_count) * np.arange(1, _SUMS))
         # One count is added to each context, so that some of it is always left for what it has not seen.
         taken = (low @ 10**self.log_discounted + seen[:, _SUMS - 1]) / (vocabulary.counts[contexts] + 1)
         backoff = np.ones(len(vocabulary.counts))
         backoff[contexts] = (1 - taken) / np.maximum(1 - seen[:, _SUMS], 1e-12)
         self.log_backoff, self.log_single = np.log10(backoff), np.log10(vocabulary.single)
         self.log_context = np.log10(vocabulary.counts + 1.0)
-        # Words never seen share what Good-Turing gives them: as much as the rare words seen once.
-        rare = vocabulary.counts[RARE]
-        unknown = min(0.5, rare_once / rare) if rare and rare_once else 1 / (rare + 2)
-        self.log_unknown, self.log_rare = np.log10(unknown), np.log10((1 - unknown) / max(rare, 1))
 
     def scores(self, about: np.ndarray, sums: np.ndarray, docs: np.ndarray, unseen: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Known tokens, base score and score of documents from their sums and their unseen bigrams."""
-        n_tokens, n_rare, log_frequent, log_contexts = about.T
+        """Known tokens, base score and score of documents from their sums and their unseen bigrams.
+
+        The score lacks what rare words add to unseen bigrams.
+        """
+        n_tokens, n_rare, log_frequent = about.T
         before, after = (unseen >> np.uint64(CLASS_BITS)).astype(np.int64), (unseen & np.uint64((1 << CLASS_BITS) - 1)).astype(np.int64)
-        backed_off = np.bincount(
-            docs, self.log_backoff[before] + self.log_single[after] + self.log_context[before], len(about))
-        known = sums[KNOWN_RARE]
-        base = log_frequent + sums[LOG_RARE_PLUS_1] - n_tokens * np.log10(self.n_tokens + self.n_types + 1)
-        score = (
-            self.log_discounted @ sums[1:_SUMS] + sums[LOG_COUNT] - log_contexts + backed_off
-            + sums[LOG_RARE] + known * self.log_rare + (n_rare - known) * self.log_unknown
-        )
-        return n_tokens - n_rare + known - (not self.has_end), base, score
+        of_context = np.where(before == RARE, 0, self.log_backoff[before] + self.log_context[before])
+        backed_off = np.bincount(docs, of_context + np.where(after == RARE, 0, self.log_single[after]), len(about))
+        # Every token is a context once, so the counts of both have the same sum.
+        log_counts = log_frequent + sums[LOG_RARE_PLUS_1]
+        score = self.log_discounted @ sums[1:_SUMS] + sums[LOG_COUNT] - log_counts + backed_off
+        return n_tokens - n_rare + sums[KNOWN_RARE] - (not self.has_end), log_counts - n_tokens * self.log_total, score
+
+
+def _context_counts(summed: DataFrame, counted: DataFrame, total: int) -> DataFrame:
+    """What each context has seen, (context, s0 to s7) in the order of _count_and_look_up."""
+    pairs = summed.where(F.col("n").isNotNull()).select("before", "after", "n", "single")
+    # Only rare words are joined: a frequent one would bring all its bigrams to one task.
+    rare = pairs.where(F.col("single").isNull()).drop("single").join(
+        counted.select(F.col("word").alias("after"), ((F.col("n") + 1) / F.lit(float(total))).alias("single")), "after")
+    n = F.col("n")
+    kinds = [*[(n == r).cast("double") for r in range(1, _SUMS)],
+             F.when(n > LARGEST_DISCOUNTED, n).otherwise(0).cast("double"), F.col("single"), (n == _SUMS).cast("double")]
+    columns = [f"s{i}" for i in range(_SUMS + 2)]
+    each = pairs.where(F.col("single").isNotNull()).unionByName(rare).select(
+        F.col("before").alias("context"), *[kind.alias(c) for kind, c in zip(kinds, columns)])
+    short = summed.where(F.col("context").isNotNull()).select(
+        F.col("context").cast("long"), *[F.col("seen")[i].alias(c) for i, c in enumerate(columns)])
+    return short.union(each).groupBy("context").agg(*[F.sum(c).alias(c) for c in columns])
+
+
+def _late_scores(summed: DataFrame, counted: DataFrame, contexts: DataFrame, model: BackoffModel) -> DataFrame:
+    """What rare words add to the scores of unseen bigrams, (batch, doc, late) for each document."""
+    words = summed.where(F.col("word").isNotNull()).select("batch", "doc", "word", "is_context")
+    count = sum((r * F.col(f"s{r - 1}") for r in range(1, _SUMS)), F.col(f"s{_SUMS - 1}"))
+    taken = sum((F.lit(float(d)) * F.col(f"s{i}") for i, d in enumerate(10**model.log_discounted)), F.col(f"s{_SUMS - 1}"))
+    weights = contexts.select(F.col("context").alias("word"), F.log10(
+        (count + 1 - taken) / F.greatest(1 - F.col(f"s{_SUMS}"), F.lit(1e-12))).alias("late"))
+    before = words.where("is_context").join(weights, "word", "left").select("batch", "doc", F.coalesce("late", F.lit(0.0)).alias("late"))
+    after = words.where("not is_context").join(counted, "word", "left").select(
+        "batch", "doc", (F.log10(F.coalesce("n", F.lit(0)) + 1.0) - float(model.log_total)).alias("late"))
+    return before.union(after).groupBy("batch", "doc").agg(F.sum("late").alias("late"))
 
 
 _SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
-def _add_up(model):
+def _add_up(model, n_tokens: int):
     """Scores of the documents of each batch, whose rows follow one another."""
     def run(batches):
         rows = (row for batch in batches for row in batch.to_pylist())
         for _, members in groupby(rows, key=lambda r: r["batch"]):
             about = ids = None
-            found = []
+            found, late = [], []
             for row in members:
+                if row["late"] is not None:
+                    late.append((row["doc"], row["late"]))
+                    continue
                 docs = np.frombuffer(row["docs"], np.uint32)
                 found.append((docs, np.frombuffer(row["sums"], np.float32).reshape(N_SUMS, -1), row))
                 if row["about"] is not None:
-                    about, ids, training = np.frombuffer(row["about"]).reshape(-1, 4), row["ids"], row["training"]
+                    about, ids, training = np.frombuffer(row["about"]).reshape(-1, 3), row["ids"], row["training"]
             sums = np.zeros((N_SUMS, len(about)))
             for docs, part, _ in found:
                 sums[:, docs] += part
             docs = np.concatenate([np.frombuffer(r["unseen_docs"], np.uint32) for *_, r in found])
             unseen = np.concatenate([np.frombuffer(r["unseen"], np.uint64) for *_, r in found])
             known, base, score = model.value.scores(about, sums, docs, unseen)
+            for doc, more in late:
+                score[doc] += more
             yield pa.RecordBatch.from_arrays([
                 pa.array(ids, pa.int64()), pa.array(~np.frombuffer(training, bool)), pa.array(about[:, 0].astype(np.int64)),
-                pa.array(np.rint(known).astype(np.int64)), pa.array(np.full(len(ids), model.value.n_tokens)),
+                pa.array(np.rint(known).astype(np.int64)), pa.array(np.full(len(ids), n_tokens)),
                 pa.array(base), pa.array(score)], [c.split()[0] for c in _SCORED.split(", ")])
 
     return run
@@ -338,7 +424,7 @@ def score_documents(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", t
     docs = ready(docs).select(
         F.coalesce(text, F.lit("")).alias("text"), F.coalesce(~held_out, F.lit(True)).alias("training"),
         F.col(doc_id).cast("long").alias("doc_id"))
-    learned = learn_vocabulary(docs.where("training").select("text"))
+    learned, counted = learn_vocabulary(docs.where("training").select("text"))
     vocabulary = spark.sparkContext.broadcast(learned)
     parts = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
     summed = stored(
@@ -346,12 +432,16 @@ def score_documents(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", t
         .mapInArrow(_count_and_look_up(vocabulary, parts), _SUMMED),
         "bigram-sums",
     )
-    seen = (
-        summed.where(F.col("context").isNotNull()).groupBy("context")
-        .agg(*[F.sum(F.col("seen")[i]).alias(f"s{i}") for i in range(_SUMS + 2)]).toPandas().to_numpy(float)
-    ).reshape(-1, _SUMS + 3)
-    model = spark.sparkContext.broadcast(BackoffModel(learned, seen[:, 0].astype(np.int64), seen[:, 1:]))
+    contexts = stored(_context_counts(summed, counted, learned.n_tokens + learned.n_types + 1), "context-counts")
+    by_count = contexts.agg(*[F.coalesce(F.sum(f"s{i}"), F.lit(0.0)) for i in (*range(LARGEST_DISCOUNTED), _SUMS + 1)]).first()
+    frequent = F.col("context").between(0, VOCABULARY_END)
+    seen = contexts.where(frequent).toPandas().to_numpy(float).reshape(-1, _SUMS + 3)
+    model = BackoffModel(learned, seen[:, 0].astype(np.int64), seen[:, 1:], np.array(by_count, float))
+    late = _late_scores(summed, counted, contexts.where(~frequent), model)
     return (
-        summed.where(F.col("batch").isNotNull()).drop("context", "seen")
-        .repartition("batch").sortWithinPartitions("batch").mapInArrow(_add_up(model), _SCORED)
+        summed.where(F.col("docs").isNotNull())
+        .select("batch", "docs", "sums", "unseen_docs", "unseen", "training", "ids", "about")
+        .unionByName(late, allowMissingColumns=True)
+        .repartition("batch").sortWithinPartitions("batch")
+        .mapInArrow(_add_up(spark.sparkContext.broadcast(model), learned.n_tokens), _SCORED)
     )
