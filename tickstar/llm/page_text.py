@@ -2,9 +2,9 @@
 
 The pages of one host are merged into a tree of styles: a node is the chain of
 tags and classes that leads to a block.  A node matters by two measures.  Its
-presentation tells whether it is furniture (menus, forms, notices); the entropy
-of its contents over the pages of the host tells whether it says something new
-on each page or repeats.  Branches of low importance are removed from every
+presentation tells whether it is furniture (menus, forms, notices) or part of an
+article; the entropy of its contents over the pages of the host tells whether it
+says something new on each page or repeats.  Branches of low importance are removed from every
 page, and what is left is the page's text.
 """
 
@@ -37,6 +37,8 @@ _FURNITURE_WORDS = frozenset(
     "menu nav navbar navigation breadcrumb breadcrumbs sidebar widget related recommended share sharing social "
     "newsletter subscribe popup modal comment comments respond footer header masthead complementary".split())
 _MAIN_TAGS = frozenset(["article", "main"])
+#: What standing in an article adds to a branch's importance: too little to keep one that only repeats.
+ARTICLE_IMPORTANCE = 0.15
 
 
 def _is_furniture(tag: str, style: str, in_main: bool) -> bool:
@@ -92,10 +94,10 @@ def extract_text(
 ) -> DataFrame:
     """``pages`` with ``main_text``, the text of each page without its furniture.
 
-    Where a page marks an article, that is its text.  Elsewhere a branch stays
-    if its contents vary over the host: ``min_importance`` is the least entropy
-    of its contents, as a share of the most possible, once ``min_pages`` pages
-    show the branch.  Blocks are joined by one space.  Pages without text, null
+    A branch stays if its contents vary over the host: ``min_importance`` is the
+    least entropy of its contents, as a share of the most possible, once
+    ``min_pages`` blocks show the branch.  In articles ``ARTICLE_IMPORTANCE`` less
+    is enough.  Blocks are joined by one space.  Pages without text, null
     ones included, get an empty text; pages without a url form one host.
     """
     udf = struct_udf(
@@ -104,26 +106,25 @@ def extract_text(
     )
     kept = [c for c in pages.columns if c not in (page, "main_text")]
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), "^[a-zA-Z]+://([^/?#]+)", 1))
-    parsed = ready(pages).select(
-        F.struct(*kept).alias("row"), host.alias("host"), udf(F.col(page))["blocks"].alias("blocks"))
-    has_article = F.exists("blocks", lambda b: b["main"])
-    parsed = stored(parsed.withColumn(
-        "blocks", F.when(has_article, F.filter("blocks", lambda b: b["main"])).otherwise(F.col("blocks"))), "page-blocks")
+    parsed = stored(ready(pages).select(
+        F.struct(*kept).alias("row"), host.alias("host"), udf(F.col(page))["blocks"].alias("blocks")), "page-blocks")
 
     contents = (
-        parsed.select("host", F.explode("blocks").alias("b")).where(~F.col("b.main"))
-        .groupBy("host", F.col("b.path").alias("path"), F.xxhash64("b.text").alias("content")).agg(F.count("*").alias("n"))
+        parsed.select("host", F.explode("blocks").alias("b"))
+        .groupBy("host", F.col("b.path").alias("path"), F.col("b.main").alias("main"), F.xxhash64("b.text").alias("content"))
+        .agg(F.count("*").alias("n"))
     )
     # With counts n of N blocks, the entropy is log N - sum(n log n) / N.
-    importance = 1 - F.sum(F.col("n") * F.log("n")) / (F.sum("n") * F.log(F.sum("n")))
+    variety = 1 - F.sum(F.col("n") * F.log("n")) / (F.sum("n") * F.log(F.sum("n")))
+    importance = variety + F.when(F.col("main"), ARTICLE_IMPORTANCE).otherwise(0.0)
     # Stored, so that its size is known before the join: pages need no shuffle by host while it is small.
     unimportant = stored(
-        contents.groupBy("host", "path").agg(F.sum("n").alias("blocks"), importance.alias("importance"))
+        contents.groupBy("host", "path", "main").agg(F.sum("n").alias("blocks"), importance.alias("importance"))
         .where((F.col("blocks") >= min_pages) & (F.col("importance") < min_importance))
         .groupBy("host").agg(F.collect_set("path").alias("repeated")),
         "repeated-styles",
     )
-    left = F.filter("blocks", lambda b: b["main"] | F.col("repeated").isNull() | ~F.array_contains("repeated", b["path"]))
+    left = F.filter("blocks", lambda b: F.col("repeated").isNull() | ~F.array_contains("repeated", b["path"]))
     return parsed.join(unimportant, "host", "left").select(
         *[F.col("row")[c].alias(c) for c in kept],
         F.array_join(F.transform(left, lambda b: b["text"]), " ").alias("main_text"),
