@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstar.llm import backoff_model, credentials, line_dedup, near_copies, packing, page_text, personal_data, quality, subwords
+from tickstar.llm import backoff_model, credentials, exact_copies, line_dedup, near_copies, packing, page_text, personal_data, quality, subwords
+from tickstar.llm.texts import lower_ascii
 from tickstar.sources.tables import read_table
 
 
@@ -95,3 +96,10 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score of every document by a model of six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return backoff_model.score_documents(read_table(spark, data_dir, "documents"), held_out)
+
+
+def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays of each group of equal ones, and the digest of every text."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    digest = F.sha2(lower_ascii(F.coalesce("text", F.lit(""))), 256)
+    return exact_copies.mark_copies(docs.withColumn("text_sha256", digest)).select("doc_id", "copies.*", "text_sha256")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -21,6 +22,20 @@ def lower_words(text: str | None) -> list[bytes]:
     return text.encode().lower().split() if text else []
 
 
+def lower_ascii(text: Column) -> Column:
+    """A text column with only A-Z lower-cased; plain ASCII texts take Spark's faster ``lower``."""
+    plain = F.octet_length(text) == F.length(text)
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front of it if ``df`` has a column so named."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def struct_udf(fn: Callable[..., tuple], ddl: str):
     """A column function giving each row the tuple ``fn(value, ...)`` as a struct of ``ddl``.
 
