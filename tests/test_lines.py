@@ -90,3 +90,44 @@ def test_odd_bytes_and_line_ends_in_csv_files(spark):
         ("/a/x.csv", 1, 3), ("/a/x.csv", 2, 3), ("/a/x.csv", 5, 3), ("/b/x.csv", 1, 3)]
     assert sorted((r["path"], r["line_no"], r["reason"]) for r in quarantined(checked).collect()) == [
         ("/a/x.csv", 4, "not UTF-8"), ("/qty.csv", 0, "file header")]
+
+
+def test_quotes_enclose_a_field_only_from_its_start(spark):
+    """Lines made up for the test."""
+    from pyspark.sql import functions as F
+
+    from tickstar.sources.lines import split_fields
+
+    lines = {
+        'a,"b,c",d': ["a", '"b,c"', "d"], '"a""b",': ['"a""b"', ""], ',"",': ["", '""', ""], 'a"b,c"': ['a"b', 'c"'],
+        '"a,b': None, 'a,"b': None, '"a"b,c': None, 'a,"b"",c': None, '"' + '""' * 20_000 + '"': ['"' + '""' * 20_000 + '"'],
+    }
+    got = spark.createDataFrame([(t,) for t in lines], "t string").select("t", split_fields(F.col("t")).alias("f")).collect()
+    assert {r["t"]: r["f"] for r in got} == lines
+
+
+def test_stray_line_ends_and_open_quotes_are_bad(spark):
+    good = "AB,F,H,2024,0,20240102,090005,10.5,T,3"
+    lines = [HEADER, good.replace("AB", '"AB'), good + "\r\r", good.replace("2024,0", "2024\n,0"), good + "\r"]
+    ticks, bad = parse_lines(spark.createDataFrame([("f", i, x) for i, x in enumerate(lines)], "archive string, line_no long, line string"))
+    assert [r["line_no"] for r in ticks.collect()] == [4] and sorted(r["line_no"] for r in bad.collect()) == [1, 2, 3]
+
+
+def test_large_file_is_read_by_several_tasks(spark, tmp_path):
+    """One file with 20,000 lines, cut into blocks of 64 KB, gives every line its own number."""
+    from tickstar.sources.csv_files import read_tick_csv
+
+    rows = [f"AB,F,H,2024,0,20240102,090005,10.5,T,{i}" if i % 7 else "" if i % 2 else f"bad {i}" for i in range(1, 20_001)]
+    (tmp_path / "tkx_20240102_a00.csv").write_text("\r\n".join([HEADER, *rows]))
+    (tmp_path / "tkx_20240103_a00.csv").write_text(REORDERED + "\n980,020438,20240103,G,2024,1,PIJ,A,0,F\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(64 << 10))
+    try:
+        assert spark.read.text(str(tmp_path)).select("_metadata.file_block_start").distinct().count() > 10
+        ticks, bad = read_tick_csv(spark, str(tmp_path))
+        got = [(r["line_no"], r["Volume"]) for r in ticks.where("Comm = 'AB'").collect()]
+        wrong = [(r["line_no"], r["line"]) for r in bad.collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted(got) == [(i, i) for i in range(1, 20_001) if i % 7]
+    assert sorted(wrong) == [(i, f"bad {i}") for i in range(14, 20_001, 14)]

@@ -523,9 +523,7 @@ def listed_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_table(spark, data_dir, "day_files")
     listed = file_loads.listed_files(_snapshots(spark, data_dir), files).checkpoint(eager=True)
     _set_aside(listed.where("path IS NULL").select("name", "file_date"), "not-landed")
-    zone = scratch_path(spark, "raw-files")
-    files.join(listed, "path", "left_semi").write.parquet(zone)
-    checked = _checked_csv_lines(spark, spark.read.schema(files.schema).parquet(zone))
+    checked = _checked_csv_lines(spark, files.join(listed, "path", "left_semi"))
     checked.where("line_no > 0").groupBy("path").agg(
         F.count(F.lit(1)).alias("records"), F.count("reason").alias("bad_lines")
     ).write.parquet(wh.path("load_records"))

@@ -4,9 +4,9 @@ Every staged file has a header on line 0 whose column order can differ from
 file to file, so binding by position would silently swap columns.  The
 header of each file is parsed once (one row per file), and each data line is
 split and bound to the ten tick columns through that file's header positions.
-All of it is Spark SQL expressions: the split is a regular expression that
-ignores commas inside double quotes, and numbers are validated with regular
-expressions and ``try_cast`` before they are typed.
+All of it is Spark SQL expressions: lines with a double quote are taken apart
+by a regular expression, all others are split at their commas, and numbers are
+validated with regular expressions and ``try_cast`` before they are typed.
 """
 
 from __future__ import annotations
@@ -17,15 +17,16 @@ from pyspark.sql import functions as F
 from tickstar.schemas import TICK_COLUMNS, TICK_TYPES
 
 _BOM = "\ufeff"
-# A comma outside double quotes: followed by an even number of quotes.
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_INT = r"^[+-]?[0-9]+$"
-_DEC = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# The next field after a comma.  Only a quote at its start encloses it; it then ends
+# at a single quote before a comma or the end of the line.
+_FIELD = r'\G,("(?:[^"]++|"")*+"(?=,|\z)|(?!")[^,]*+)'
+_INT = r"^[+-]?[0-9]+\z"
+_DEC = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def header_array(line: F.Column) -> F.Column:
     """Header line -> array of names (leading BOM and trailing CR removed, no trimming)."""
-    cleaned = F.regexp_replace(F.regexp_replace(line, "^" + _BOM, ""), "\r$", "")
+    cleaned = F.regexp_replace(F.regexp_replace(line, "^" + _BOM, ""), r"\r\z", "")
     return F.split(cleaned, ",", -1)
 
 
@@ -33,6 +34,18 @@ def _expected() -> F.Column:
     return F.array(*[F.lit(c) for c in TICK_COLUMNS])
 
 
+def names_tick_columns(header: F.Column) -> F.Column:
+    """True for exactly the ten tick names in any order; false for a missing header."""
+    return F.coalesce(
+        (F.size(header) == len(TICK_COLUMNS)) & (F.array_sort(header) == F.array_sort(_expected())), F.lit(False))
+
+
+def split_fields(text: F.Column) -> F.Column:
+    """Fields of a CSV line, quotes included; NULL where a field's opening quote is never closed."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), F.lit(1))
+    return F.when(~text.contains('"'), F.split(text, ",", -1)).when(F.array_join(quoted, ",") == text, quoted)
+
+
 def headers(raw_lines: DataFrame) -> DataFrame:
     """One row per distinct archive: header array (NULL without a line 0),
     header_ok (exactly the ten tick names, any order) and reordered."""
@@ -41,10 +54,7 @@ def headers(raw_lines: DataFrame) -> DataFrame:
     )
     archives = raw_lines.select("archive").distinct()
     h = header_array(F.col("header_line"))
-    ok = F.coalesce(
-        (F.size(h) == len(TICK_COLUMNS)) & (F.array_sort(h) == F.array_sort(_expected())),
-        F.lit(False),
-    )
+    ok = names_tick_columns(h)
     return archives.join(first, "archive", "left").select(
         "archive",
         h.alias("header"),
@@ -60,17 +70,12 @@ def bind_fields(lines: DataFrame, keep: list[str]) -> DataFrame:
     ``__pos_<column>`` the place of every tick column, counted from 1.
     ``reason`` is NULL for a good line; ``keep`` includes ``header_ok``.
     """
-    # The quote-aware split is a look-ahead regular expression; most lines
-    # hold no quote and take the plain comma split.
-    fields = F.when(
-        F.col("__text").contains('"'), F.split(F.col("__text"), _SPLIT, -1)
-    ).otherwise(F.split(F.col("__text"), ",", -1))
-    with_fields = lines.withColumn("__fields", fields)
+    with_fields = lines.withColumn("__fields", split_fields(F.col("__text")))
 
     raw = {c: F.try_element_at(F.col("__fields"), F.col(f"__pos_{c}")) for c in TICK_COLUMNS}
     staged = with_fields.select(
         *keep,
-        F.size("__fields").alias("__n"),
+        F.when(F.col("__fields").isNotNull(), F.size("__fields")).alias("__n"),
         *[raw[c].alias(f"__raw_{c}") for c in TICK_COLUMNS],
     )
     unquoted = staged.select(
@@ -101,6 +106,7 @@ def bind_fields(lines: DataFrame, keep: list[str]) -> DataFrame:
         problems.append(F.when(~empty & ~good, F.lit(f"bad number in {c}")))
     reason = F.coalesce(
         F.when(~F.coalesce(F.col("header_ok"), F.lit(False)), F.lit("file header")),
+        F.when(F.col("__n").isNull(), F.lit("unclosed quote")),
         F.when(F.col("__n") != len(TICK_COLUMNS), F.concat(F.lit("expected 10 fields, got "), F.col("__n").cast("string"))),
         *problems,
     )
@@ -125,7 +131,7 @@ def parse_lines(raw_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         *[F.array_position(F.col("header"), c).cast("int").alias(f"__pos_{c}") for c in TICK_COLUMNS],
     )
     data = distinct.where(F.col("line_no") >= 1).withColumn(
-        "__text", F.regexp_replace("line", "\r$", "")
+        "__text", F.regexp_replace("line", r"\r\z", "")
     ).where(F.col("__text") != "")
     joined = data.join(positions, "archive", "left")
     checked = bind_fields(joined, ["archive", "line_no", "line", "header_ok"])
@@ -147,8 +153,8 @@ def parse_lines(raw_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _unquote_named(name: str) -> F.Column:
-    """A field wrapped in double quotes loses them, and doubled quotes collapse."""
+    """A field in double quotes loses them, and doubled quotes inside collapse."""
     field = F.col(name)
-    quoted = field.rlike(r'^".*"$') & (F.length(field) >= 2)
+    quoted = field.startswith('"')
     inner = F.regexp_replace(F.expr(f"substring(`{name}`, 2, length(`{name}`) - 2)"), '""', '"')
     return F.when(quoted, inner).otherwise(field)
