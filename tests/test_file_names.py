@@ -2,12 +2,13 @@
 
 import os
 
-import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tickstar.operators import file_numbers
 from tickstar.operators.facts import transaction_ids
+from tickstar.plans.warehouse import Warehouse
 from tickstar.schemas import TICKS_TABLE_SCHEMA
+from tickstar.session import scratch_path
 from tickstar.streaming.ticks_stream import drop_redelivered, read_landed, run_to_end
 
 
@@ -21,10 +22,29 @@ def test_a_file_without_a_feed_group_has_ids_of_its_own(spark):
     assert len({r["IdTransaction"] for r in ids}) == 6
 
 
-@pytest.mark.parametrize("other", ["tky_20240102_a00.csv", "tkx_20240102_a00_r1.csv", "tkx_20240102_A00.csv"])
-def test_names_that_would_share_ids_stop_the_job(spark, other):
-    with pytest.raises(PySparkException, match="cannot number tick"):
-        transaction_ids(ticks(spark, "tkx_20240102_a00.csv", other)).collect()
+def test_any_names_have_ids_of_their_own_that_other_files_do_not_change(spark):
+    names = ["tkx_20240102_a00.csv", "tky_20240102_a00.csv", "tkx_20240102_a00_r1.csv", "tkx_20240102_A00.csv", "trades.csv", ""]
+    together = {tuple(r) for r in transaction_ids(ticks(spark, *names)).collect()}
+    assert len({r[2] for r in together}) == 12 and min(r[2] for r in together) >= 0
+    for name in names:
+        assert {tuple(r) for r in transaction_ids(ticks(spark, name)).collect()} <= together
+
+
+def test_numbers_are_given_once(spark, monkeypatch):
+    """With only three numbers to ask for, names must ask several times."""
+    monkeypatch.setattr(file_numbers, "file_number", lambda name, attempt: F.pmod(F.length(name) + attempt, F.lit(3)).cast("long"))
+    name = lambda *names: spark.createDataFrame([(n,) for n in names], "archive string")
+    known = file_numbers.number_new_files(name("b"), spark.createDataFrame([], file_numbers.NUMBERS_SCHEMA))
+    assert [tuple(r) for r in known.collect()] == [("b", 1)]
+    new = file_numbers.number_new_files(name("a", "b", "c", "c"), known)
+    assert sorted(map(tuple, new.collect())) == [("a", 2), ("c", 0)]
+
+
+def test_a_warehouse_keeps_the_numbers_of_its_files(spark):
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+    first = {r["archive"]: r["file_no"] for r in wh.number_files(ticks(spark, "trades.csv")).collect()}
+    again = {r["archive"]: r["file_no"] for r in wh.number_files(ticks(spark, "quotes.csv", "trades.csv")).collect()}
+    assert again.items() > first.items() and len(set(again.values())) == 2
 
 
 def test_old_files_are_read_and_repeated_ones_dropped(spark, tmp_path):

@@ -115,3 +115,17 @@ def test_registered_tables_answer_sql(spark, odd_dir, three_files):
         "JOIN sql_access_test.Dim_Date d ON f.DateId = d.Date_Key GROUP BY d.FullDate"
     ).collect()
     assert sum(r["n"] for r in joined) == wh.fact().where(F.col("DateId").isNotNull()).count()
+
+
+def test_loads_store_their_counts_even_when_empty(spark, odd_dir, three_files):
+    names, ticks = three_files
+    wh = _warehouse(spark, odd_dir)
+    loads.daily_load(wh, ticks, names[0])
+    loads.daily_load(wh, ticks, "tkx_20240102_none.csv")
+    loads.backfill_load(wh, ticks)
+    log = wh.records(loads.LOAD_COUNTS, loads.LOAD_COUNTS_SCHEMA).orderBy("loaded_at", "archive").drop("loaded_at").collect()
+    rows = {r["archive"]: r["count"] for r in ticks.groupBy("archive").count().collect()}
+    fact = {r["BatchId"]: r["count"] for r in wh.fact().groupBy("BatchId").count().collect()}
+    first = fact[names[0].removesuffix(".csv")]
+    assert [tuple(r) for r in log] == [
+        (names[0], rows[names[0]], 1, first), (None, 0, 0, 0), *[(n, rows[n], 3, sum(fact.values())) for n in sorted(names)]]

@@ -1,21 +1,18 @@
 """Deterministic 64-bit transaction ids.
 
-An id packs the day file's identity, the line number and a variant number
-into one non-negative BIGINT using integer arithmetic only:
+An id packs the day file's number, the line number and a variant number into
+one non-negative BIGINT using integer arithmetic only:
 
-    bits 47..62  day of the file name, as days since 1970-01-01 (< 2^16)
-    bits 35..46  feed group of the file name, letter * 100 + number, or 2600
-                 for a name without one (< 2^12)
+    bits 35..62  number of the file (< 2^28)
     bits  5..34  line number in the file (< 2^30)
     bits  0..4   variant: 0 for the first distinct row on that line, 1 for a
                  second, different row on the same line, ... (< 2^5)
 
-The id depends only on the row's own file name, line and content, so it is the
-same on every run, under any partitioning, and adding other files never
-changes it.  Names that do not follow ``<prefix>_<yyyyMMdd>[_<group>][.<ext>]``
-(group = one letter and two digits), values outside the bit ranges, and two
-file names that would share their ids fail the job rather than risk a
-collision.
+The exchange's own files, ``tkx_<yyyyMMdd>[_<group>].csv`` (group = one letter
+and two digits), are numbered by their day and feed group.  All other names
+share the numbers that no feed group uses, by a hash of the name.  So a number
+follows from the name alone; only where two names hash alike does the one that
+came later take another (see ``tickstar.operators.file_numbers``).
 """
 
 from __future__ import annotations
@@ -30,46 +27,39 @@ GROUP_BITS = 12
 LINE_BITS = 30
 VARIANT_BITS = 5
 
-_GROUP_PATTERN = r"_[0-9]{8}_([A-Za-z])([0-9]{2})(?:_r[0-9]+)?(?:\.[^./]*)?$"
+_FEED_FILE = r"^tkx_[0-9]{8}(?:_([a-z])([0-9]{2}))?\.csv\z"
+UNGROUPED = 2600  # follows the 26 * 100 feed groups
 
-_UNGROUPED_PATTERN = r"_[0-9]{8}(?:_r[0-9]+)?(?:\.[^./]*)?$"
-UNGROUPED = 2600
 
+def feed_file_number(name: Column) -> Column:
+    """Days since 1970 and feed group of one of the exchange's own files; NULL for any other name."""
+    day = F.when(name.rlike(_FEED_FILE), F.unix_date(archive_file_date(name)))
+    letter = F.regexp_extract(name, _FEED_FILE, 1)
+    number = F.regexp_extract(name, _FEED_FILE, 2)
+    group = F.when(letter == "", UNGROUPED).otherwise((F.ascii(letter) - ord("a")) * 100 + F.nullif(number, F.lit("")).cast("int"))
+    return F.when(day.between(0, (1 << DAY_BITS) - 1), F.shiftleft(day.cast("long"), GROUP_BITS) + group)
 
-def feed_group_code(name: Column) -> Column:
-    """Feed group of a day file name (``a07``) -> 0..2599, 2600 without one, NULL for other names."""
-    letter = F.lower(F.regexp_extract(name, _GROUP_PATTERN, 1))
-    number = F.regexp_extract(name, _GROUP_PATTERN, 2)
-    return F.when(
-        letter != "",
-        (F.ascii(letter) - F.lit(ord("a"))) * 100 + number.cast("int"),
-    ).when(name.rlike(_UNGROUPED_PATTERN), F.lit(UNGROUPED))
 
-
-def file_id_base(archive: Column) -> Column:
-    """The file's part of every id on it (day and feed group bits), NULL when
-    the name does not follow the naming pattern.  Evaluated once per file."""
-    day = F.unix_date(archive_file_date(archive)).cast("long")
-    group = feed_group_code(archive).cast("long")
-    ok = day.between(0, (1 << DAY_BITS) - 1) & group.isNotNull()
-    return F.when(
-        ok,
-        F.shiftleft(day, GROUP_BITS + LINE_BITS + VARIANT_BITS)
-        + F.shiftleft(group, LINE_BITS + VARIANT_BITS),
-    )
+def file_number(name: Column, attempt: int = 0) -> Column:
+    """The number a file name asks for; ``attempt`` counts the numbers it found taken."""
+    place = F.xxhash64(name, F.lit(attempt))
+    day = F.pmod(place, F.lit(1 << DAY_BITS))
+    group = UNGROUPED + 1 + F.pmod(F.shiftright(place, DAY_BITS), F.lit((1 << GROUP_BITS) - UNGROUPED - 1))
+    other = F.shiftleft(day, GROUP_BITS) + group
+    return other if attempt else F.coalesce(feed_file_number(name), other)
 
 
-def transaction_id_from_base(base: Column, archive: Column, line_no: Column, variant: Column) -> Column:
-    """Add line and variant (counted from 1) to a file's id base; fail when
-    any part is out of its bit range."""
+def transaction_id(number: Column, archive: Column, line_no: Column, variant: Column) -> Column:
+    """Pack file number, line and variant (counted from 1); fail when one is missing or out of its range."""
     line = line_no.cast("long")
     var = (variant - 1).cast("long")
     ok = (
-        base.isNotNull()
+        number.isNotNull()
         & line.between(0, (1 << LINE_BITS) - 1)
         & var.between(0, (1 << VARIANT_BITS) - 1)
     )
-    return F.when(ok, base + F.shiftleft(line, VARIANT_BITS) + var).otherwise(
+    packed = F.shiftleft(number, LINE_BITS + VARIANT_BITS) + F.shiftleft(line, VARIANT_BITS) + var
+    return F.when(ok, packed).otherwise(
         F.raise_error(
             F.concat(
                 F.lit("cannot number tick: file "),
@@ -79,8 +69,3 @@ def transaction_id_from_base(base: Column, archive: Column, line_no: Column, var
             )
         )
     )
-
-
-def transaction_id(archive: Column, line_no: Column, variant: Column) -> Column:
-    """Pack (file, line, variant) into a BIGINT; ``variant`` counts from 1."""
-    return transaction_id_from_base(file_id_base(archive), archive, line_no, variant)

@@ -13,37 +13,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstar.functions.calendar import batch_of_day_file
-from tickstar.functions.ids import file_id_base, transaction_id_from_base
+from tickstar.functions.ids import transaction_id
+from tickstar.operators.file_numbers import NUMBERS_SCHEMA, number_new_files
 from tickstar.operators.lookups import MAX_BROADCAST_ROWS, has_at_most, resolve_keys
 from tickstar.schemas import FACT_COLUMNS, TICK_COLUMNS
 
 
-def number_ticks(ticks: DataFrame) -> DataFrame:
+def number_ticks(ticks: DataFrame, numbers: DataFrame | None = None) -> DataFrame:
     """Distinct ticks with ``IdTransaction`` (see ``tickstar.functions.ids``).
 
-    The file part of the id (parsed from the file name) is computed once per
-    distinct file and joined back.  That side is one row per day file; it is
-    broadcast after a size check, and otherwise left to a shuffle join.
+    ``numbers`` is the dictionary of day files (archive, file_no), one row per
+    file; without it the files are numbered here.  It is broadcast after a
+    size check, and otherwise left to a shuffle join.
     """
     order = Window.partitionBy("archive", "line_no").orderBy(
         *[F.col(c).asc_nulls_first() for c in TICK_COLUMNS]
     )
     ranked = ticks.withColumn("_variant", F.dense_rank().over(order)).dropDuplicates()
-    files = ticks.select("archive").distinct().select(
-        "archive", file_id_base(F.col("archive")).alias("_base")
-    )
-    # A base that two file names share numbers neither: their ticks would get the same ids.
-    names = F.count("*").over(Window.partitionBy("_base"))
-    files = files.withColumn("_names", names).select("archive", F.when(F.col("_names") == 1, F.col("_base")).alias("_base"))
-    if has_at_most(files, MAX_BROADCAST_ROWS):
-        files = F.broadcast(files)
+    if numbers is None:
+        numbers = number_new_files(ticks, ticks.sparkSession.createDataFrame([], NUMBERS_SCHEMA))
+    if has_at_most(numbers, MAX_BROADCAST_ROWS):
+        numbers = F.broadcast(numbers)
     return (
-        ranked.join(files, "archive", "left")
-        .withColumn(
-            "IdTransaction",
-            transaction_id_from_base(F.col("_base"), F.col("archive"), F.col("line_no"), F.col("_variant")),
-        )
-        .drop("_variant", "_base")
+        ranked.join(numbers.withColumnRenamed("file_no", "_file_no"), "archive", "left")
+        .withColumn("IdTransaction", transaction_id(F.col("_file_no"), F.col("archive"), F.col("line_no"), F.col("_variant")))
+        .drop("_variant", "_file_no")
     )
 
 
@@ -52,14 +46,17 @@ def transaction_ids(ticks: DataFrame) -> DataFrame:
     return number_ticks(ticks).select("archive", "line_no", "IdTransaction")
 
 
-def build_fact(ticks: DataFrame, dims: dict[str, DataFrame], check: bool = True) -> DataFrame:
+def build_fact(
+    ticks: DataFrame, dims: dict[str, DataFrame], check: bool = True, numbers: DataFrame | None = None
+) -> DataFrame:
     """Resolve the six dimension keys of every distinct tick and project the fact.
 
     ``BatchId`` is the day file name without its extension and
     ``SourceLine`` its line number.  The contract type, strike, price and
     volume pass through unchanged; unmatched lookups leave NULL keys.
+    ``numbers`` is the warehouse's dictionary of day files.
     """
-    numbered = number_ticks(ticks)
+    numbered = number_ticks(ticks, numbers)
     resolved = resolve_keys(numbered, dims, check=check)
     return resolved.select(
         F.col("IdTransaction").cast("long"),

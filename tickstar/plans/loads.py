@@ -15,7 +15,7 @@ A load assumes it is the only writer of its warehouse.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tickstar.functions.calendar import archive_file_date_key, batch_of_day_file
@@ -27,12 +27,20 @@ from tickstar.plans.warehouse import Warehouse, run_concurrently
 from tickstar.schemas import DIMENSION_KEYS, FACT_TABLE
 
 
-def check_one_file_per_batch(ticks: DataFrame) -> None:
+LOAD_COUNTS = "load_counts"
+LOAD_COUNTS_SCHEMA = "loaded_at timestamp, archive string, rows_read long, load_files long, load_rows_written long"
+
+
+def files_of(ticks: DataFrame) -> DataFrame:
+    """Archive, rows_read and last_line of every day file in ``ticks``: one scan, for all that a load asks about its files."""
+    return ticks.groupBy("archive").agg(
+        F.count(F.lit(1)).alias("rows_read"), F.max("line_no").alias("last_line")).checkpoint(eager=True)
+
+
+def check_one_file_per_batch(files: DataFrame) -> None:
     """Fail when two different day files map to the same batch."""
     clash = (
-        ticks.select("archive")
-        .distinct()
-        .groupBy(batch_of_day_file("archive").alias("BatchId"))
+        files.groupBy(batch_of_day_file("archive").alias("BatchId"))
         .agg(F.count(F.lit(1)).alias("files"), F.min("archive").alias("a"), F.max("archive").alias("b"))
         .where(F.col("files") > 1)
         .limit(1)
@@ -128,25 +136,42 @@ def bootstrap_dimensions(wh: Warehouse, ticks: DataFrame) -> DataFrame:
     return counts
 
 
-def last_lines(ticks: DataFrame) -> DataFrame:
+def last_lines(files: DataFrame) -> DataFrame:
     """Largest line number of every batch."""
-    return ticks.groupBy(batch_of_day_file("archive").alias("BatchId")).agg(F.max("line_no").alias("last_line"))
+    return files.select(batch_of_day_file("archive").alias("BatchId"), "last_line")
 
 
-def fact_load(wh: Warehouse, ticks: DataFrame, checked: bool = False) -> DataFrame:
+def record_counts(wh: Warehouse, files: DataFrame, rows_written: int) -> None:
+    """Append what a load read and wrote to the warehouse's log: a row per file, or one with no file for an empty load."""
+    load = files.agg(F.count(F.lit(1)).alias("load_files")).select(
+        F.current_timestamp().alias("loaded_at"), "load_files", F.lit(rows_written).cast("long").alias("load_rows_written"))
+    load.join(F.broadcast(files), F.lit(True), "left").select(
+        "loaded_at", "archive", F.coalesce("rows_read", F.lit(0)).alias("rows_read"), "load_files", "load_rows_written",
+    ).write.mode("append").parquet(wh.path(LOAD_COUNTS))
+
+
+def fact_load(wh: Warehouse, ticks: DataFrame, checked: bool = False, files: DataFrame | None = None) -> DataFrame:
     """Resolve the six keys of every distinct tick against the warehouse
     dimensions and replace the batches present in ``ticks``.
 
     ``checked`` says the dimensions were just verified (as a bootstrap does);
-    otherwise they are verified here before anything is written.
+    otherwise they are verified here before anything is written.  ``files``
+    are those of ``ticks`` if they are known (see ``files_of``).  The rows
+    written are counted by the write itself and stored with those read.
     """
-    check_one_file_per_batch(ticks)
+    files = files_of(ticks) if files is None else files
+    check_one_file_per_batch(files)
     if not checked:
         check_dimensions(wh)
+    if files.isEmpty():
+        record_counts(wh, files, 0)
+        return wh.fact().where(F.lit(False))
     dims = wh.dimensions()
-    fact = build_fact(ticks, dims, check=False)
-    wh.write_fact(fact, last_lines(ticks))
-    return wh.fact(ticks.select(batch_of_day_file("archive").alias("BatchId")))
+    fact = build_fact(ticks, dims, check=False, numbers=wh.number_files(files))
+    written = Observation()
+    wh.write_fact(fact, last_lines(files), written)
+    record_counts(wh, files, written.get["rows"])
+    return wh.fact(last_lines(files))
 
 
 def daily_load(wh: Warehouse, ticks: DataFrame, archive: str) -> DataFrame:
@@ -154,12 +179,15 @@ def daily_load(wh: Warehouse, ticks: DataFrame, archive: str) -> DataFrame:
 
     Fails before any write when ``ticks`` holds another file of the same batch.
     """
-    check_one_file_per_batch(ticks.where(batch_of_day_file("archive") == batch_of_day_file(F.lit(archive))))
-    day = ticks.where(F.col("archive") == archive)
-    if day.isEmpty():
+    files = files_of(ticks.where(batch_of_day_file("archive") == batch_of_day_file(F.lit(archive))))
+    check_one_file_per_batch(files)
+    files = files.where(F.col("archive") == archive)
+    if files.isEmpty():
+        record_counts(wh, files, 0)
         return wh.read(FACT_TABLE).where(F.lit(False))
+    day = ticks.where(F.col("archive") == archive)
     bootstrap_dimensions(wh, day)
-    return fact_load(wh, day, checked=True)
+    return fact_load(wh, day, checked=True, files=files)
 
 
 def backfill_load(wh: Warehouse, ticks: DataFrame) -> DataFrame:

@@ -13,11 +13,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from tickstar.operators.file_numbers import NUMBERS_SCHEMA, number_new_files
 from tickstar.operators.lookups import MAX_BROADCAST_ROWS, has_at_most
 from tickstar.schemas import FACT_TABLE, WAREHOUSE_TABLES, table_schema
 
@@ -88,6 +89,13 @@ class Warehouse:
             return fact
         return fact.join(batches.select("BatchId").distinct(), "BatchId", "left_semi")
 
+    def records(self, name: str, schema: str) -> DataFrame:
+        """A table that loads keep beside the warehouse's own, empty before the first load."""
+        try:
+            return self.spark.read.schema(schema).parquet(self.path(name))
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+
     # --------------------------------------------------------------- writes
 
     def create(self, register: bool = True) -> None:
@@ -136,7 +144,14 @@ class Warehouse:
             "append"
         ).parquet(self.path("Dim_Commodity"))
 
-    def write_fact(self, fact: DataFrame, lines: DataFrame) -> None:
+    def number_files(self, ticks: DataFrame) -> DataFrame:
+        """The dictionary of day files after adding those of ``ticks``; known files keep their numbers."""
+        new = number_new_files(ticks, self.records("file_numbers", NUMBERS_SCHEMA))
+        if not new.isEmpty():
+            new.coalesce(1).write.mode("append").parquet(self.path("file_numbers"))
+        return self.records("file_numbers", NUMBERS_SCHEMA)
+
+    def write_fact(self, fact: DataFrame, lines: DataFrame, written: Observation | None = None) -> None:
         """Replace the partitions of the batches present in ``fact``.
 
         ``lines`` has the ``last_line`` of every ``BatchId``.  Ids rise with the
@@ -145,7 +160,8 @@ class Warehouse:
         takes) and stretch after stretch goes to the next partition.  Its files,
         taken by name, then hold ascending ids at any size, and Parquet min/max
         statistics let range reads skip the rest.  Batches absent from ``fact``
-        are untouched; an empty ``fact`` changes nothing.
+        are untouched; an empty ``fact`` changes nothing.  ``written`` counts
+        the ``rows``, for a ``fact`` that is not empty.
         """
         schema = table_schema(FACT_TABLE)
         n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
@@ -164,6 +180,9 @@ class Warehouse:
             .select(*schema.fieldNames())
             .sortWithinPartitions("BatchId", "IdTransaction")
         )
+        if written is not None:
+            # After the last shuffle, so that a stage that runs again isn't counted twice.
+            ordered = ordered.observe(written, F.count(F.lit(1)).alias("rows"))
         (
             ordered.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
