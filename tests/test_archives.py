@@ -11,9 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickstar.plans import raw_zone
+from tickstar.plans.warehouse import Warehouse
 from tickstar.schemas import ARCHIVE_SCHEMA
 from tickstar.session import scratch_path
 from tickstar.sources import archives as arch
+from tickstar.streaming import ingest
 
 HEADER = "Comm,Contract_Type,Mth_Code,Year,Strike,Trade_Date,Log_Time,Price,Msg_Code,Volume"
 
@@ -112,19 +114,59 @@ def test_raw_zone_keeps_last_readable_archive_per_batch(spark, landed):
     assert "/landing/tkx_20240110_a00.zip" in quarantined
 
 
-def test_ingest_batch_handles_unreadable_then_good_archives(spark, landed):
-    from tickstar.plans.warehouse import Warehouse
-    from tickstar.streaming.ingest import ingest_batch
-
+def _ingested(spark, *batches):
+    """Fact, dimension and ledger after the given micro-batches."""
     root = scratch_path(spark, "ingest-unit")
     wh = Warehouse(spark, f"{root}/wh")
-    zone, parsed, q = f"{root}/raw", f"{root}/parsed", f"{root}/q"
-    ingest_batch(wh, landed.where(F.col("path").endswith("20240110_a00.zip")), zone, parsed, q)
-    assert wh.fact().count() == 0
-    assert spark.read.parquet(f"{q}/archives").count() == 1
-    ingest_batch(wh, landed.where(F.col("path").endswith("20240102_a00.zip")), zone, parsed, q)
-    assert wh.fact().count() == 2
-    ingest_batch(wh, landed.where(F.col("path").endswith("20240102_a00_r1.zip")), zone, parsed, q)
-    fact = wh.fact().collect()
-    assert len(fact) == 1 and fact[0]["BatchId"] == "tkx_20240102_a00"
-    assert wh.read("Dim_Commodity").count() == 1
+    for number, batch in enumerate(batches):
+        ingest.ingest_batch(wh, batch, number, f"{root}/raw", f"{root}/q")
+    codes = {r["CommodityCode"]: r["Commodity_Key"] for r in wh.read("Dim_Commodity").collect()}
+    zone = sorted(map(tuple, spark.read.parquet(f"{root}/raw").select("BatchId", "path", "line_no", "line").collect()))
+    quarantined = sorted(r["path"] for r in spark.read.parquet(f"{root}/q/archives").collect())
+    return sorted(map(tuple, wh.fact().collect())), codes, zone, quarantined, ingest.ingest_ledger(wh)
+
+
+def test_many_archives_at_once_end_like_one_at_a_time(spark, landed):
+    line = "{},F,H,2024,0,20240102,090000,10.5,T,3\n"
+    more = [
+        ("/landing/tkx_20240108_a00.zip", dt.datetime(2024, 1, 8), [HEADER + "\n", line.format("ZZ"), line.format("MM")]),
+        ("/landing/tkx_20240108_a00_r1.zip", dt.datetime(2024, 1, 9), [HEADER + "\n", line.format("AA")]),
+        ("/landing/tkx_20240108_a00_r2.zip", dt.datetime(2024, 1, 10), [HEADER + "\n", "no good line\n"]),
+    ]
+    archives = [(p, t, 0, bytearray(_zip({"x.csv": "".join(x).encode()}))) for p, t, x in more]
+    landed = landed.where(F.col("path").contains("20240110")).union(spark.createDataFrame(archives, ARCHIVE_SCHEMA))
+    order = [r["path"] for r in landed.orderBy("modificationTime", "path").collect()]
+    together = _ingested(spark, landed)
+    apart = _ingested(spark, *[landed.where(F.col("path") == path) for path in order])
+    assert together[:4] == apart[:4]
+    assert together[1] == {"MM": 0, "ZZ": 1, "AA": 2}
+    outcome = {r["path"].rsplit("/")[-1]: (r["attempts"], r["outcome"], r["rows_written"]) for r in together[4].collect()}
+    assert outcome["tkx_20240108_a00.zip"] == (1, "superseded", 0) and outcome["tkx_20240108_a00_r1.zip"] == (1, "loaded", 1)
+    assert outcome["tkx_20240108_a00_r2.zip"] == (1, "no good line", 0) and outcome["tkx_20240110_a00.zip"] == (1, "corrupt", 0)
+
+
+def test_a_load_that_stopped_is_repeated_and_on_record(spark, landed, monkeypatch):
+    root, landed = scratch_path(spark, "ingest-stopped"), landed.where(~F.col("path").contains("20240103"))
+    wh = Warehouse(spark, f"{root}/wh")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(wh, "write_fact", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            ingest.ingest_batch(wh, landed, 0, f"{root}/raw", f"{root}/q")
+    assert {(r["attempts"], r["outcome"]) for r in ingest.ingest_ledger(wh).collect()} == {(1, None)}
+    ingest.ingest_batch(wh, landed, 0, f"{root}/raw", f"{root}/q")
+    assert {r["attempts"] for r in ingest.ingest_ledger(wh).collect()} == {2}
+    whole = _ingested(spark, landed)
+    assert sorted(map(tuple, wh.fact().collect())) == whole[0]
+    assert sorted(r["path"] for r in spark.read.parquet(f"{root}/q/archives").collect()) == whole[3]
+
+
+def test_damage_at_any_byte_is_one_unreadable_archive(spark):
+    """One byte changed at every place; the archive either still reads or gives a reason."""
+    good = _zip({"a.csv": REVISED})
+    damaged = [(str(i), good[:i] + bytes([good[i] ^ 255]) + good[i + 1:]) for i in range(len(good))]
+    rows = arch.inspect_archives(spark.createDataFrame(damaged, "path string, content binary")).collect()
+    assert len(rows) == len(good) and {r["reason"] for r in rows} == {None, "corrupt", "no_csv_member"}

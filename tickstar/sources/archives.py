@@ -15,7 +15,10 @@ a quarantine record and no partial lines.
 from __future__ import annotations
 
 import io
+import lzma
+import struct
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -34,6 +37,10 @@ from tickstar.sources.manifest import utc_date
 CHUNK_BYTES = 4 << 20
 BATCH_LINES = 65536
 
+# What reading a damaged ZIP raises, depending on the byte that is wrong.
+DAMAGED = (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, lzma.LZMAError, struct.error,
+           OSError, EOFError, ValueError, OverflowError, NotImplementedError, RuntimeError)
+
 INSPECT_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
@@ -58,7 +65,7 @@ def _open_member(content: bytes) -> tuple[zipfile.ZipFile | None, zipfile.ZipInf
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
         infos = zf.infolist()
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError):
+    except DAMAGED:
         return None, None, "corrupt"
     csvs = [i for i in infos if not i.is_dir() and i.filename.lower().endswith(".csv")]
     if not csvs:
@@ -89,7 +96,7 @@ def _count_lines(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> int | None:
     """Line count of the member, or None when it cannot be read to the end."""
     try:
         return sum(1 for _ in _raw_lines(zf, info))
-    except (zipfile.BadZipFile, OSError, EOFError, ValueError, NotImplementedError, RuntimeError):
+    except DAMAGED:
         return None
 
 
