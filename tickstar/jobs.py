@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickstar.operators import activity, dimensions, facts, keys, lookups, market, sketches
 from tickstar.sources import archives, csv_files, lines, manifest
-from tickstar.plans import file_loads, loads
+from tickstar.plans import clustering, commodity_merge as merge, file_loads, loads, summaries
 from tickstar.plans.warehouse import Warehouse
 from tickstar.schemas import FACT_COLUMNS
 from tickstar.session import scratch_path
@@ -311,6 +311,27 @@ def order_flow_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.order_flow_imbalance(_ticks(spark, data_dir))
 
 
+def execution_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread paid, price impact and what the other side earned, per commodity and day."""
+    from tickstar.operators import quotes
+
+    return quotes.execution_cost(_ticks(spark, data_dir))
+
+
+def crossed_market_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each contract was quoted on both sides and crossed, per day."""
+    from tickstar.operators import quotes
+
+    return quotes.crossed_market_time(_ticks(spark, data_dir))
+
+
+def volatility_surface(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Implied volatility per commodity, day, delivery and moneyness."""
+    from tickstar.operators import options
+
+    return options.volatility_surface(_ticks(spark, data_dir))
+
+
 def continuous_futures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous daily futures price per commodity, adjusted where it rolls."""
     return market.continuous_futures(_ticks(spark, data_dir))
@@ -324,6 +345,14 @@ def approx_distinct_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_distinct_contracts(_ticks(spark, data_dir))
 
 
+def contracts_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct contracts in any period of trading days, from sketches stored per day file and day."""
+    found = sketches.contract_sketches(_ticks(spark, data_dir))
+    path = scratch_path(spark, "contract-sketches")
+    found.write.parquet(path)
+    return sketches.contracts_by_period(spark.read.schema(found.schema).parquet(path))
+
+
 def approx_trade_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated trade-size quantiles per commodity."""
     return sketches.approx_trade_size_quantiles(_ticks(spark, data_dir))
@@ -504,13 +533,38 @@ def backfill_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fact_columns(loads.backfill_load(wh, _ticks(spark, data_dir)))
 
 
-def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log of loading every landed CSV day file; it is stored in the warehouse's folder."""
+def _load_day_files(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame, DataFrame, DataFrame]:
+    """A warehouse with every landed CSV day file loaded; the files, their checked lines and the stored log."""
     wh = _fresh_warehouse(spark, data_dir)
     files = read_table(spark, data_dir, "day_files")
-    log = file_loads.load_day_files(wh, files, _checked_csv_lines(spark, files))
+    checked = _checked_csv_lines(spark, files)
+    log = file_loads.load_day_files(wh, files, checked)
     log.write.parquet(wh.path("load_log"))
-    return spark.read.schema(log.schema).parquet(wh.path("load_log"))
+    return wh, files, checked, spark.read.schema(log.schema).parquet(wh.path("load_log"))
+
+
+def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log of loading every landed CSV day file; it is stored in the warehouse's folder."""
+    return _load_day_files(spark, data_dir)[3]
+
+
+def summary_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of the daily trading summary while the landed CSV day files were loaded."""
+    wh, files, checked, _ = _load_day_files(spark, data_dir)
+    return summaries.update_summary(wh, files, checked)
+
+
+def market_tape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All messages of the landed CSV day files in time order, numbered per trading day and stored by day."""
+    from tickstar.operators import tape
+
+    files = read_table(spark, data_dir, "day_files")
+    checked = _checked_csv_lines(spark, files)
+    standing = file_loads.standing_files(files, checked)
+    messages = tape.market_tape(csv_files.good_ticks(checked).join(standing, "path"))
+    path = scratch_path(spark, "market-tape")
+    messages.write.partitionBy("trade_date").parquet(path)
+    return spark.read.schema(messages.schema).parquet(path).select(*messages.columns)
 
 
 def listed_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -536,6 +590,20 @@ def volume_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.volume_cube(loads.backfill_load(wh, _ticks(spark, data_dir)), wh.dimensions())
 
 
+def commodity_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys of a backfilled warehouse after giving each commodity's fact rows one key."""
+    wh = _fresh_warehouse(spark, data_dir)
+    loads.backfill_load(wh, _ticks(spark, data_dir))
+    return merge.merge_commodities(wh)
+
+
+def fact_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many files of a clustered copy of a backfilled fact a filter on day, commodity or time must read."""
+    wh = _fresh_warehouse(spark, data_dir)
+    loads.backfill_load(wh, _ticks(spark, data_dir))
+    return clustering.files_read(spark.read.schema(wh.fact().schema).parquet(clustering.write_clustered(wh)))
+
+
 def sorted_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch of a backfilled fact: rows and whether they are stored in id order."""
     wh = _fresh_warehouse(spark, data_dir)

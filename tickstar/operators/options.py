@@ -17,11 +17,11 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from tickstar.operators.market import _latest_order
+from tickstar.operators.market import _latest_order, term_structure
 from tickstar.operators.quality import month_key_expr
 from tickstar.operators.quotes import carry_forward
 from tickstar.operators.ticks import with_trade_date, usable_trades
@@ -147,3 +147,31 @@ def implied_volatility(ticks: DataFrame) -> DataFrame:
             pandas_udf(implied_vol_series, "double")("price", "F", "Strike", "T", "Contract_Type"),
         ),
     )
+
+
+MONEYNESS = (80, 90, 95, 100, 105, 110, 120)
+
+
+@with_trade_date
+def volatility_surface(ticks: DataFrame) -> DataFrame:
+    """Implied volatility per commodity, day, delivery and moneyness, interpolated between the strikes traded that day.
+
+    Moneyness is the strike in percent of the delivery's closing futures
+    price.  A level outside the traded strikes has no row.
+    """
+    delivery = ["Comm", "tdate", "delivery_month"]
+    month = F.make_date(F.col("Year"), month_key_expr() + 1, F.lit(1)).alias("delivery_month")
+    smile = implied_volatility(ticks).where("iv IS NOT NULL").groupBy("Comm", F.to_date("time").alias("tdate"), month, "Strike").agg(
+        F.avg("iv").alias("v"))
+    closes = term_structure(ticks).select("Comm", F.col("trade_date").alias("tdate"), "delivery_month", "close")
+    points = smile.join(closes, delivery).withColumn("x", 100 * F.col("Strike") / F.col("close"))
+    # Each point answers for the levels up to the next one; a delivery has few strikes a day.
+    next_point = F.lead(F.struct("x", "v")).over(Window.partitionBy(*delivery).orderBy("x"))
+    stretches = points.select(
+        *delivery, "x", "v", next_point.alias("next"), F.count(F.lit(1)).over(Window.partitionBy(*delivery)).alias("strikes"))
+    stretches = stretches.withColumn("moneyness", F.explode(F.array(*map(F.lit, MONEYNESS))))
+    level = F.col("moneyness")
+    share = (level - F.col("x")) / (F.col("next.x") - F.col("x"))
+    return stretches.where((level == F.col("x")) | ((level > F.col("x")) & (level < F.col("next.x")))).select(
+        *delivery, "moneyness", "strikes",
+        F.when(level == F.col("x"), F.col("v")).otherwise(F.col("v") + share * (F.col("next.v") - F.col("v"))).alias("volatility"))

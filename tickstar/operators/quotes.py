@@ -65,19 +65,18 @@ def carry_forward(
     return carried.where(F.col("_kind") == 1).drop("_kind")
 
 
+def _quotes_by_second(msgs: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Latest bid and ask given in each second that has a message; NULL where the second has none of that side."""
+    return msgs.groupBy(*(keys or [*C, "Trade_Date"]), "secs").agg(
+        _last_by(F.col("Price"), F.col("Msg_Code") == "B").alias("bid"), _last_by(F.col("Price"), F.col("Msg_Code") == "A").alias("ask"))
+
+
 def _quoted_trades(ticks: DataFrame) -> DataFrame:
     """Usable trades with the bid and ask that stood at their time, and the seconds these were given."""
     msgs = usable_messages(ticks)
     keys = [*C, "Trade_Date"]
-    is_bid = F.col("Msg_Code") == "B"
-    is_ask = F.col("Msg_Code") == "A"
     per_sec = (
-        msgs.where(is_bid | is_ask)
-        .groupBy(*keys, "secs")
-        .agg(
-            _last_by(F.col("Price"), is_bid).alias("bid"),
-            _last_by(F.col("Price"), is_ask).alias("ask"),
-        )
+        _quotes_by_second(msgs.where(F.col("Msg_Code").isin("A", "B")))
         .select(
             *keys,
             "secs",
@@ -143,6 +142,15 @@ def _with_earlier_price(trades: DataFrame) -> DataFrame:
     return marked.join(seconds, second).withColumn("earlier", F.coalesce("_inside", outside)).drop("_inside", "_last", "_other")
 
 
+def _sided_trades(ticks: DataFrame) -> DataFrame:
+    """Trades with their standing quotes and ``_side``: 1 for a buy, -1 for a sell, 0 if undecided."""
+    trades = _with_earlier_price(_quoted_trades(ticks))
+    middle = F.col("bid") + F.col("ask")
+    side = F.coalesce(
+        F.nullif(F.signum(2 * F.col("Price") - middle), F.lit(0.0)), F.signum(F.col("Price") - F.col("earlier")), F.lit(0.0))
+    return trades.withColumn("_side", side)
+
+
 @with_trade_date
 def order_flow_imbalance(ticks: DataFrame) -> DataFrame:
     """Volume that buyers and sellers drove, per commodity, contract type and day.
@@ -150,17 +158,60 @@ def order_flow_imbalance(ticks: DataFrame) -> DataFrame:
     A trade above the middle of bid and ask is a buy, below it a sell.  At the
     middle, or without both quotes, the contract's last different price decides.
     """
-    trades = _with_earlier_price(_quoted_trades(ticks))
-    middle = F.col("bid") + F.col("ask")
-    side = F.coalesce(
-        F.nullif(F.signum(2 * F.col("Price") - middle), F.lit(0.0)), F.signum(F.col("Price") - F.col("earlier")), F.lit(0.0))
     volume = lambda sign: F.coalesce(F.sum(F.when(F.col("_side") == sign, F.col("Volume").cast("long"))), F.lit(0))
-    sums = trades.withColumn("_side", side).groupBy("Comm", "Contract_Type", "tdate").agg(
+    sums = _sided_trades(ticks).groupBy("Comm", "Contract_Type", "tdate").agg(
         volume(1).alias("buy_volume"), volume(-1).alias("sell_volume"), volume(0).alias("undecided_volume"))
     driven = F.col("buy_volume") + F.col("sell_volume")
     return sums.withColumn("imbalance", F.when(driven > 0, (F.col("buy_volume") - F.col("sell_volume")) / driven))
 
 
+@with_trade_date
+def execution_cost(ticks: DataFrame, later: int = 300) -> DataFrame:
+    """What trading cost against the standing quotes, per commodity, contract type and day, weighted by volume.
+
+    The spread paid is twice the way from the middle of bid and ask to the
+    price.  How far the middle has moved ``later`` seconds after the trade is
+    its price impact; the rest is what the other side earned.
+    """
+    trades = _sided_trades(ticks).where("_side <> 0 AND bid IS NOT NULL AND ask IS NOT NULL").withColumn("_at", F.col("secs") + later)
+    keys = [*C, "Trade_Date"]
+    probes = trades.select(*keys, F.col("_at").alias("secs")).distinct()
+    after = carry_forward(_quotes_by_second(usable_messages(ticks, ("A", "B"))), probes, keys, ["bid", "ask"])
+    after = after.select(*keys, F.col("secs").alias("_at"), ((F.col("bid") + F.col("ask")) / 2).alias("_after"))
+    middle, volume = (F.col("bid") + F.col("ask")) / 2, F.col("Volume").cast("long")
+
+    def mean(move: F.Column) -> F.Column:
+        return F.sum(volume * 2 * F.col("_side") * move / middle) / F.sum(volume)
+
+    return trades.join(after, [*keys, "_at"]).groupBy("Comm", "Contract_Type", "tdate").agg(
+        F.count(F.lit(1)).alias("trades"), F.sum(volume).alias("volume"),
+        mean(F.col("Price") - middle).alias("effective_spread"), mean(F.col("Price") - F.col("_after")).alias("realized_spread"),
+        mean(F.col("_after") - middle).alias("price_impact"))
+
+
+@with_trade_date
+def crossed_market_time(ticks: DataFrame) -> DataFrame:
+    """Per contract and day: seconds with both quotes, those of them with the bid above the ask, and the mean spread of the others.
+
+    A quote stands until the next one of its side; the day ends with the
+    contract's last message.
+    """
+    keys = [*C, "tdate"]
+    seconds = _quotes_by_second(usable_messages(ticks), keys)
+    # At most 86,400 rows per contract-day enter this window.
+    day = Window.partitionBy(*keys).orderBy("secs")
+    stands = lambda c: F.last(c, ignorenulls=True).over(day.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(c)
+    spans = seconds.select(*keys, stands("bid"), stands("ask"), (F.lead("secs").over(day) - F.col("secs")).alias("lasts"))
+    spread = F.col("ask") - F.col("bid")
+    total = lambda held: F.coalesce(F.sum(F.when(held, F.col("lasts"))), F.lit(0)).cast("long")
+    return spans.groupBy(*keys).agg(
+        total(spread.isNotNull()).alias("two_sided_seconds"), total(F.col("bid") > F.col("ask")).alias("crossed_seconds"),
+        (F.sum(F.when(F.col("bid") <= F.col("ask"), spread * F.col("lasts")))
+         / F.nullif(F.sum(F.when(F.col("bid") <= F.col("ask"), F.col("lasts"))), F.lit(0))).alias("avg_spread"),
+        F.count(F.coalesce("bid", "ask")).alias("_quoted"),
+    ).where("_quoted > 0").drop("_quoted")
+
+
 def bid_ask_spread_minute(ticks: DataFrame) -> DataFrame:
     """Prevailing bid, ask, spread and mid at the end of every minute with quotes."""
     msgs = usable_messages(ticks, ("A", "B"))

@@ -2,6 +2,8 @@
 
 * Distinct contracts per day use HyperLogLog++ (``approx_count_distinct``)
   with a 1% relative standard deviation, far inside a 5% bound.
+* Distinct contracts of any period come from stored sketches of 16 KB, one per
+  day file and trading day, which are merged; their standard error is 0.8%.
 * Trade-size quantiles use Spark's Greenwald-Khanna based
   ``percentile_approx``: it returns actual values whose rank error is at most
   ``1 / accuracy`` of the group size.
@@ -16,10 +18,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickstar.operators.ticks import with_trade_date, usable_messages, usable_trades
+from tickstar.functions.calendar import date_key_to_date
+from tickstar.operators.ticks import usable_condition, usable_messages, usable_trades, with_trade_date
 from tickstar.schemas import CONTRACT_COLUMNS
 
 C = CONTRACT_COLUMNS
@@ -71,3 +74,28 @@ def tick_sample_by_commodity(ticks: DataFrame, fraction: float = 0.01, seed: int
     # Map the hash to [0, 1): keep the low 53 bits and scale.
     u = F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
     return distinct.where(u < fraction)
+
+
+SKETCH_BITS = 14
+
+
+def contract_sketches(ticks: DataFrame) -> DataFrame:
+    """A sketch of the contracts with usable messages for every day file and trading day."""
+    contract = F.to_binary(F.sha2(F.to_json(F.struct(*C)), 256), F.lit("hex"))
+    # A sketch counts repeated messages once, so the ticks need no de-duplication.
+    return (
+        ticks.where(usable_condition(("A", "B", "T"))).groupBy("archive", date_key_to_date("Trade_Date").alias("trade_date"))
+        .agg(F.hll_sketch_agg(contract, F.lit(SKETCH_BITS)).alias("sketch"))
+    )
+
+
+def contracts_by_period(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct contracts between any two trading days, both included, from stored sketches alone."""
+    days = sketches.groupBy("trade_date").agg(F.hll_union_agg("sketch").alias("sketch"))
+    starts = days.select(F.col("trade_date").alias("first_day"))
+    # The result has a row for any two days; the days of a calendar are few.  Each window
+    # takes the periods from one first day, which grow day by day.
+    so_far = Window.partitionBy("first_day").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    periods = days.join(F.broadcast(starts), F.col("first_day") <= F.col("trade_date"))
+    return periods.select(
+        "first_day", F.col("trade_date").alias("last_day"), F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).alias("contracts"))

@@ -74,6 +74,12 @@ def load_day_files(wh: Warehouse, files: DataFrame, checked: DataFrame) -> DataF
         "path", "BatchId", *map(number, ["records", "bad_lines", "rows_written", "rows_replaced", "new_codes"]))
 
 
+def standing_files(files: DataFrame, checked: DataFrame) -> DataFrame:
+    """BatchId and path of the file whose lines each batch holds after all loads: the last to land with a good line."""
+    landed = files.select("path", batch_of_day_file(file_base_name("path")).alias("BatchId"), F.struct("modificationTime", "path").alias("turn"))
+    return landed.join(good_ticks(checked).select("path").distinct(), "path").groupBy("BatchId").agg(F.max("turn")["path"].alias("path"))
+
+
 def listed_files(snapshots: DataFrame, files: DataFrame) -> DataFrame:
     """Files that the daily runs pick from the listings: name, earliest file_date and path, NULL if none landed.
 

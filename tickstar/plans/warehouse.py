@@ -92,7 +92,8 @@ class Warehouse:
     def records(self, name: str, schema: str) -> DataFrame:
         """A table that loads keep beside the warehouse's own, empty before the first load."""
         try:
-            return self.spark.read.schema(schema).parquet(self.path(name))
+            columns = StructType.fromDDL(schema).fieldNames()
+            return self.spark.read.schema(schema).parquet(self.path(name)).select(*columns)
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
 

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -253,3 +253,48 @@ def parsed_ticks(spark: SparkSession, ticks_out: str) -> DataFrame:
     cols = TICKS_TABLE_SCHEMA.fieldNames()
     schema = T.StructType(TICKS_TABLE_SCHEMA.fields + [T.StructField("file", T.StringType())])
     return spark.read.schema(schema).parquet(ticks_out).select(*cols)
+
+
+# ---------------------------------------------------------------- bursts
+
+_BURST_SCHEMA = (
+    "Comm string, Contract_Type string, Mth_Code string, Year int, Strike double, "
+    "burst_start timestamp_ntz, burst_end timestamp_ntz, trades long, volume long, batch_id long"
+)
+
+
+def join_runs(runs: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
+    """Runs of ``keys`` joined where one begins at most ``gap_seconds`` after all earlier ones have ended."""
+    order = Window.partitionBy(*keys).orderBy("burst_start")
+    ended = F.max("burst_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.col("burst_start") > ended + F.make_dt_interval(secs=F.lit(gap_seconds))
+    number = F.sum("_apart").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return runs.withColumn("_apart", F.when(apart, 1).otherwise(0)).withColumn("_run", number).groupBy(*keys, "_run").agg(
+        F.min("burst_start").alias("burst_start"), F.max("burst_end").alias("burst_end"),
+        F.sum("trades").alias("trades"), F.sum("volume").alias("volume")).drop("_run")
+
+
+def trading_bursts_stream(spark: SparkSession, landing: str, checkpoint: str, partials: str, gap_seconds: int = 60) -> None:
+    """Keep the runs of trades that each micro-batch brings.
+
+    No watermark decides what is late: a trade of any day can still lengthen
+    or join runs, and one misdated years ahead shuts nobody out.
+    """
+    stream = drop_redelivered(read_landed(spark, landing, TICKS_TABLE_SCHEMA))
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        time = tick_time("Trade_Date", "Log_Time")
+        seconds = batch.groupBy(*CONTRACT_COLUMNS, "Trade_Date", time.alias("burst_start")).agg(
+            F.count(F.lit(1)).alias("trades"), F.sum(F.col("Volume").cast("long")).alias("volume"))
+        seconds = seconds.withColumn("burst_end", F.col("burst_start"))
+        # Day by day first, so that no task orders all seconds of a busy contract.
+        days = join_runs(seconds, [*CONTRACT_COLUMNS, "Trade_Date"], gap_seconds).drop("Trade_Date")
+        _write_partial(join_runs(days, CONTRACT_COLUMNS, gap_seconds), batch_id, partials)
+
+    run_to_end(stream.where(usable_condition(["T"])), checkpoint, on_batch)
+
+
+def trading_bursts(spark: SparkSession, partials: str, gap_seconds: int = 60) -> DataFrame:
+    """Bursts of two trades or more, joined from the runs of all micro-batches."""
+    runs = spark.read.schema(_BURST_SCHEMA).parquet(partials).drop("batch_id")
+    return join_runs(runs, CONTRACT_COLUMNS, gap_seconds).where("trades > 1")
