@@ -1,21 +1,21 @@
 """Subword encoding with seeded merge dropout, and lossless decoding.
 
-Texts are segmented by the merges of a byte-pair piece model.  Candidate
-merges wait in an agenda, the best first; each is skipped with a given
-probability, decided by random bits keyed by the seed, the document and the
-place in it.  So every occurrence of a word is segmented anew, and a document
-gets the same segmentation again under the same seed.  Any of them decodes to
-the text it came from.
+Texts are segmented by the merges of a byte-pair piece model.  In every word
+the best candidate merge comes next, and is skipped with a given probability
+that a hash of the seed, the document, the place in it and the candidate's turn
+decides.  So every occurrence of a word is segmented anew, and a document gets
+the same segmentation again under the same seed.  Any of them decodes to the
+text it came from.
+
+All words of a stretch of text take their next candidate together, in numpy.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain, repeat
-from operator import add
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +25,48 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstar.llm.texts import ready, struct_udf
+from tickstar.llm.texts import ready
 
 SPACE = "▁"
-_PUNCTUATION = ".,;:!?*$%&#|()\""
-_CACHED_WORDS, _CACHED_PARTS = 300_000, 600_000
-#: Binary digits of the probability of a skip.
-_DIGITS = 24
-# Each place has 63 bits for its candidates, which are fewer than three a character; longer runs draw bits of their own.
-_LONG, _MOST_CHARACTERS = 1 << 63, 21
+#: Characters worked on at a time, and the longest run of them that takes part; longer ones have an agenda of their own.
+STRETCH, LONGEST = 1 << 20, 64
+_NEVER = np.iinfo(np.int64).max
+#: Instead of a merge's turn: characters that stand side by side in some piece, and those that never do.
+_BESIDE, _APART = 1 << 30, -1
+_TABLE_BITS = 22
+
+
+class PairTable:
+    """Values of pairs of whole numbers, looked up many at a time."""
+
+    def __init__(self, pairs: dict[tuple[int, int], int]):
+        keys = np.array([a << 32 | b for a, b in pairs], np.uint64)
+        values = np.fromiter(pairs.values(), np.int64, len(pairs))
+        place = self._place(keys)
+        _, first = np.unique(place, return_index=True)
+        self._keys = np.concatenate([np.full(1, 2**64 - 1, np.uint64), keys[first]])
+        self._values = np.concatenate([[_APART], values[first]])
+        self._at = np.zeros(1 << _TABLE_BITS, np.int32)
+        self._at[place[first]] = np.arange(1, len(first) + 1)
+        # The few pairs whose place is taken are searched for.
+        rest = np.setdiff1d(np.arange(len(keys)), first)
+        rest = rest[np.argsort(keys[rest])]
+        self._other_keys, self._other_values = keys[rest], values[rest]
+
+    @staticmethod
+    def _place(keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
+
+    def get(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys = left.astype(np.uint64) << np.uint64(32) | right.astype(np.uint64)
+        at = self._at[self._place(keys)]
+        found = self._keys[at] == keys
+        values = np.where(found, self._values[at], _APART)
+        taken = np.flatnonzero(~found & (at > 0))
+        if len(taken) and len(self._other_keys):
+            other = np.minimum(np.searchsorted(self._other_keys, keys[taken]), len(self._other_keys) - 1)
+            values[taken] = np.where(self._other_keys[other] == keys[taken], self._other_values[other], _APART)
+        return values
 
 
 class PieceModel:
@@ -44,157 +77,169 @@ class PieceModel:
         count = model.get_piece_size()
         special = [model.is_control(i) or model.is_unknown(i) or model.is_unused(i) for i in range(count)]
         pieces = [model.id_to_piece(i) for i in range(count)]
-        self._bytes = {int(pieces[i][3:5], 16): i for i in range(count) if model.is_byte(i)}
+        spelled = {int(pieces[i][3:5], 16): i for i in range(count) if model.is_byte(i)}
         plain = [i for i in range(count) if not special[i] and not model.is_byte(i)]
-        self._ids = {pieces[i]: i for i in plain}
-        # The higher a piece's score, the earlier its merge.
-        order = sorted(plain, key=lambda i: (-model.get_score(i), i))
-        self._merges = [pieces[i] for i in order if len(pieces[i]) > 1]
-        self._turn = {piece: turn for turn, piece in enumerate(self._merges)}
         self._text = [b""] * count
-        for value, i in self._bytes.items():
+        for value, i in spelled.items():
             self._text[i] = bytes([value])
         for i in plain:
             self._text[i] = pieces[i].replace(SPACE, " ").encode()
-        # Texts are cut where no piece reaches across: before spaces, around line ends, and
-        # between a word and punctuation that no piece has after a letter or digit.
-        joined = {b for piece in self._turn for a, b in zip(piece, piece[1:]) if a.isalnum()}
-        cut = "".join(re.escape(c) for c in _PUNCTUATION if c not in joined)
-        word_end = f"(?<=[^\\W_])(?=[{cut}])|" if cut else ""
-        self._chunk = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+?(?:{word_end}(?=[{SPACE}\n])|\\Z)|{SPACE}+")
-        # Digits of the probability from the last one that is not 0; a sure skip has none.
-        share = round(dropout * (1 << _DIGITS))
-        self._sure = share >> _DIGITS > 0
-        digits = [share >> i & 1 for i in range(_DIGITS)]
-        self._digits = digits[digits.index(1):] if 1 in digits else []
-        self._seed = seed
-        # Candidates met (a bit each) and ids: of whole words without a skip, and of the parts that
-        # punctuation cuts them into, by the candidates skipped.
-        self._known: dict[str, tuple[int, bytes]] = {}
-        self._segments: dict[tuple[str, int], tuple[int, bytes]] = {}
-
-    def _skips(self, key: int, n: int) -> np.ndarray:
-        """``n`` numbers of 64 bits, each bit set with the probability of a skip."""
-        if self._sure:
-            return np.full(n, (1 << 64) - 1, np.uint64)
-        bits = np.zeros(n, np.uint64)
-        if self._digits:
-            draws = np.random.Philox(key=key)
-            for digit in self._digits:
-                (np.bitwise_or if digit else np.bitwise_and)(bits, draws.random_raw(n), out=bits)
-        return bits
-
-    def segment(self, chunk: str, skips: Iterator[int]) -> tuple[int, list[int]]:
-        """Candidates met and piece ids of a run of characters without an inner word boundary.
-
-        ``skips`` tells of each candidate in turn whether it is skipped.
-        """
-        parts = list(chunk)
-        end = len(parts)
-        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-        turn, merges, met = self._turn.get, self._merges, 0
-        # A candidate is its merge's turn and its place in one number, so the agenda orders by both.
-        agenda = [at * end + i for i, at in enumerate(map(turn, map(add, parts, parts[1:]))) if at is not None]
+        self._byte_ids = np.array([spelled.get(b, 0) for b in range(256)], np.int32)
+
+        # Symbols are the pieces and all characters in them; 0 stands for any other character.
+        symbols = {piece: n for n, piece in enumerate(dict.fromkeys(chain(
+            (pieces[i] for i in plain), chain.from_iterable(pieces[i] for i in plain))), 1)}
+        self._ids = np.full(len(symbols) + 1, -1, np.int32)
+        self._ids[[symbols[pieces[i]] for i in plain]] = plain
+        self._of_character = np.zeros(0x110000, np.int32)
+        for text, n in symbols.items():
+            if len(text) == 1:
+                self._of_character[ord(text)] = n
+        self._of_character[ord(" ")], self._of_character[ord(SPACE)] = self._of_character[ord(SPACE)], 0
+        # The higher a piece's score, the earlier its merge.
+        merges = [pieces[i] for i in sorted(plain, key=lambda i: (-model.get_score(i), i)) if len(pieces[i]) > 1]
+        self._merged = np.array([symbols[piece] for piece in merges], np.int32)
+        pairs = {(symbols[a], symbols[b]): _BESIDE for piece in merges for a, b in zip(piece, piece[1:])}
+        for turn, piece in enumerate(merges):
+            for cut in range(1, len(piece)):
+                left, right = symbols.get(piece[:cut]), symbols.get(piece[cut:])
+                if left and right:
+                    pairs[left, right] = turn
+        self._pairs = PairTable(pairs)
+        self._share, self._seed = np.uint64(round(dropout * (1 << 63))), seed
+
+    def _skipped(self, keys: np.ndarray, turn: np.ndarray | int) -> np.ndarray:
+        """Whether runs with these keys skip the candidate that they meet in this turn."""
+        x = keys + np.uint64(0x9E3779B97F4A7C15) * np.asarray(turn, np.uint64)
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            x = (x ^ x >> np.uint64(shift)) * np.uint64(factor)
+        return (x ^ x >> np.uint64(31)) >> np.uint64(1) < self._share
+
+    def _merge_long(self, symbols: np.ndarray, key: np.ndarray) -> np.ndarray:
+        """The symbols that one long run ends with, -1 where a character has gone into an earlier one."""
+        parts, end = [*symbols.tolist(), 0], len(symbols)
+        after, before = list(range(1, end + 2)), list(range(-1, end))
+        skips = iter(self._skipped(key, np.arange(3 * end)).tolist())
+        turns = lambda a, b: int(self._pairs.get(np.array([parts[a]]), np.array([parts[b]]))[0])
+        agenda = [(t, i) for i, t in enumerate(self._pairs.get(symbols[:-1], symbols[1:]).tolist()) if 0 <= t < _BESIDE]
         heapify(agenda)
         while agenda:
-            candidate = heappop(agenda)
-            at, i = divmod(candidate, end)
-            merged, j = merges[at], after[i]
-            if j >= end or parts[i] + parts[j] != merged or not parts[i]:
+            turn, i = heappop(agenda)
+            j = after[i]
+            if parts[i] < 0 or j >= end or turns(i, j) != turn:
                 continue  # one of the two has been merged meanwhile
-            met += 1
             if next(skips):
                 continue
-            parts[i], parts[j] = merged, ""
-            after[i] = k = after[j]
-            if k < end:
-                before[k] = i
-                if (at := turn(merged + parts[k])) is not None:
-                    heappush(agenda, at * end + i)
-            if (h := before[i]) >= 0 and (at := turn(parts[h] + merged)) is not None:
-                heappush(agenda, at * end + h)
-        found = []
-        for part in parts:
-            if part:
-                piece = self._ids.get(part)
-                if piece is None:
-                    found.extend([self._bytes[b] for b in part.encode()])
-                else:
-                    found.append(piece)
-        return met, found
-
-    def _segment_known(self, part: str, skipped: int) -> tuple[int, bytes]:
-        """Candidates met and ids of a part where the candidates in ``skipped`` are skipped."""
-        found = self._segments.get((part, skipped))
-        if found is None:
-            met, ids = self.segment(part, chain(map(int, f"{skipped:b}"[::-1]), repeat(0)))
-            found = self._segments[part, skipped] = (1 << met) - 1, np.array(ids, "<i4").tobytes()
-        return found
-
-    def _encode_whole(self, chunk: str) -> tuple[int, bytes]:
-        """Candidates met and ids of a chunk without a skip."""
-        parts = [self._segment_known(part, 0) for part in self._chunk.findall(chunk)]
-        met = _LONG if len(chunk) > _MOST_CHARACTERS else (1 << sum(m.bit_length() for m, _ in parts)) - 1
-        return met, b"".join(ids for _, ids in parts)
-
-    def _encode_skipping(self, chunk: str, skips: int) -> bytes:
-        """Ids of a chunk whose candidates are skipped where ``skips`` has a bit, the lowest first."""
-        found = []
-        for part in self._chunk.findall(chunk):
-            skipped = 0
-            while True:
-                met, ids = self._segment_known(part, skipped)
-                more = skips & met & ~skipped
-                if not more:
-                    break
-                skipped |= more & -more  # what comes after the next skip depends on it
-            skips >>= met.bit_length()
+            parts[i], parts[j], after[i] = int(self._merged[turn]), -1, after[j]
+            before[after[j]] = i
+            for a, b in ((i, after[i]), (before[i], i)):
+                if a >= 0 and b < end and 0 <= (t := turns(a, b)) < _BESIDE:
+                    heappush(agenda, (t, a))
+        return np.array(parts[:end], np.int32)
+
+    def _merge(self, symbols: np.ndarray, fresh: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The symbols that a stretch of characters ends with, -1 where one has gone into an earlier one.
+
+        No merge reaches across the places in ``fresh``; ``keys`` has a key for every place.
+        """
+        end = len(symbols)
+        symbols = np.append(symbols, np.int32(0))
+        turns = self._pairs.get(symbols[:-1], symbols[1:])
+        is_start = np.append(True, turns[:-1] == _APART)
+        is_start[fresh] = True
+        starts = np.flatnonzero(is_start)
+        sizes = np.diff(np.append(starts, end))
+        # Place ``end`` stands before and after every run.
+        after, before = np.arange(1, end + 2), np.arange(-1, end)
+        last = starts + sizes - 1
+        after[last], before[starts] = end, end
+        # A candidate is its merge's turn and its place in one number, so the smallest is the best and leftmost.
+        agenda = np.full(end + 1, _NEVER)
+        agenda[:end] = np.where((turns >= 0) & (turns < _BESIDE), turns << 32 | np.arange(end), _NEVER)
+        agenda[last] = _NEVER
+        for start, size in zip(starts[sizes > LONGEST], sizes[sizes > LONGEST]):
+            run = slice(start, start + size)
+            symbols[run] = self._merge_long(symbols[run], keys[start])
+        of_runs = (sizes > 1) & (sizes <= LONGEST)
+        starts, sizes = starts[of_runs], sizes[of_runs]
+        turn, places = 0, None
+        while len(starts):
+            if places is None:
+                first = np.cumsum(sizes) - sizes
+                places = np.arange(sizes.sum()) + np.repeat(starts - first, sizes)
+            best = np.minimum.reduceat(agenda[places], first)
+            going = best != _NEVER
+            best = best[going]
+            at, merge = best & 0xFFFFFFFF, best >> 32
+            skipped = self._skipped(keys[starts[going]], turn)
+            agenda[at[skipped]] = _NEVER
+            at, merge = at[~skipped], merge[~skipped]
+            gone = after[at]
+            following, previous = after[gone], before[at]
+            merged = self._merged[merge]
+            symbols[at], symbols[gone], agenda[gone] = merged, -1, _NEVER
+            after[at], before[following] = following, at
+            near = np.concatenate([at, previous])
+            turns = self._pairs.get(np.concatenate([merged, symbols[previous]]), np.concatenate([symbols[following], merged]))
+            agenda[near] = np.where((turns >= 0) & (turns < _BESIDE), turns << 32 | near, _NEVER)
+            agenda[end] = _NEVER
+            turn += 1
+            if going.sum() < 0.7 * len(going):  # leave the runs that are done
+                starts, sizes, places = starts[going], sizes[going], None
+        return symbols[:end]
+
+    def _encode_stretch(self, text: str, fresh: list[int], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of a stretch, and how many each character begins."""
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        symbols = self._merge(self._of_character[codes], np.array(fresh, np.int64), keys)
+        ids = np.where(symbols < 0, -1, self._ids[symbols])
+        sizes = (symbols >= 0).astype(np.int64)
+        spelled = np.flatnonzero((symbols >= 0) & (ids < 0))
+        if not len(spelled):
+            return ids[symbols >= 0], sizes
+        # A character that is no piece is spelled in bytes.
+        sizes[spelled] += (codes[spelled] > 0x7F).astype(int) + (codes[spelled] > 0x7FF) + (codes[spelled] > 0xFFFF)
+        own = np.frombuffer(codes[spelled].tobytes().decode("utf-32-le").encode(), np.uint8)
+        found = np.repeat(ids, sizes)
+        found[found < 0] = self._byte_ids[own]
+        return found, sizes
+
+    def _stretches(self, texts: list[str | None], documents: list) -> Iterator[tuple[str, list[int], np.ndarray, list[int]]]:
+        """Stretches of text that begin with a document or before a space, where each document begins, keys and owners."""
+        parts, fresh, keys, owners, size = [], [], [], [], 0
+        for n, (text, document) in enumerate(zip(texts, documents)):
+            if not text:
+                continue
+            key, start, text = xxhash.xxh3_64_intdigest(f"{document} {text}", self._seed), 0, " " + text
+            while start < len(text):
+                end = start + STRETCH
+                while 0 < (end := text.find(" ", end)) and text[end - 1] == " ":
+                    end += 1
+                end = end if end > 0 else len(text)
+                parts.append(text[start:end])
+                fresh.append(size)
+                keys.append(np.uint64(key) + np.arange(start, end, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03))
+                owners.append(n)
+                size, start = size + end - start, end
+                if size >= STRETCH:
+                    yield "".join(parts), fresh, np.concatenate(keys), owners
+                    parts, fresh, keys, owners, size = [], [], [], [], 0
+        if parts:
+            yield "".join(parts), fresh, np.concatenate(keys), owners
+
+    def encode_column(self, texts: list[str | None], documents: list) -> pa.ListArray:
+        """Piece ids of many texts, none for a null or empty one.  Equal texts of other documents differ in their skips."""
+        counts, found = np.zeros(len(texts), np.int64), [np.empty(0, np.int32)]
+        for text, fresh, keys, owners in self._stretches(texts, documents):
+            ids, sizes = self._encode_stretch(text, fresh, keys)
             found.append(ids)
-        return b"".join(found)
-
-    def _encode_long(self, chunk: str, skips: np.ndarray) -> bytes:
-        bits = iter(np.unpackbits(skips.view(np.uint8)).tobytes())
-        return np.array([i for part in self._chunk.findall(chunk) for i in self.segment(part, bits)[1]], "<i4").tobytes()
-
-    def _encode_run(self, text: str, key: int) -> list[bytes]:
-        if "  " in text:
-            chunks = self._chunk.findall(text.replace(" ", SPACE))
-        else:
-            chunks = text.replace(" ", " " + SPACE).split(" ")
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        if len(self._segments) > _CACHED_PARTS:
-            self._segments.clear()
-        known = self._known
-        found = list(map(known.get, chunks))
-        if None in found:
-            for i, chunk in enumerate(chunks):
-                if found[i] is None:
-                    found[i] = known[chunk] = self._encode_whole(chunk)
-        if not self._digits and not self._sure:
-            return [ids for _, ids in found]
-        skips = (self._skips(key, len(chunks)) | np.uint64(_LONG)).tolist()
-        encoded = [
-            ids if not skip & met else None if met == _LONG else self._encode_skipping(chunk, skip)
-            for chunk, skip, (met, ids) in zip(chunks, skips, found)]
-        if None in encoded:
-            long = [i for i, ids in enumerate(encoded) if ids is None]
-            ends = np.cumsum([3 * len(chunks[i]) // 64 + 1 for i in long])
-            own = np.split(self._skips(key ^ 1, int(ends[-1])), ends[:-1])
-            for i, bits in zip(long, own):
-                encoded[i] = self._encode_long(chunks[i], bits)
-        return encoded
+            np.add.at(counts, owners, np.add.reduceat(sizes, fresh))
+        offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(found), pa.int32()))
 
     def encode(self, text: str | None, document: object = None) -> np.ndarray:
-        """Piece ids of a text; none for a null or empty one.  Equal texts of other documents differ in their skips."""
-        if not text:
-            return np.empty(0, "<i4")
-        key = xxhash.xxh3_128_intdigest(f"{document} {text}", self._seed)
-        # The mark that stands for a space is spelled in bytes where the text itself has it.
-        mark = np.array([self._bytes[b] for b in SPACE.encode()], "<i4").tobytes()
-        runs = (" " + text).split(SPACE)
-        encoded = [self._encode_run(run, (key + 2 * i) % (1 << 128)) for i, run in enumerate(runs)]
-        return np.frombuffer(b"".join(chain(encoded[0], *([mark, *run] for run in encoded[1:]))), "<i4")
+        """Piece ids of one text."""
+        return self.encode_column([text], [document]).values.to_numpy()
 
     def decode(self, ids: list[int] | None) -> str:
         """The text that the ids came from."""
@@ -216,8 +261,10 @@ def encode_documents(
     docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """``docs`` with ``ids``, the piece ids of each text; an empty array for a null or empty one."""
-    udf = struct_udf(lambda value, document: (piece_model(model, dropout, seed).encode(value, document),), "ids array<int>")
-    return ready(docs).withColumn("ids", udf(F.col(text), F.col(doc_id))["ids"])
+    def encoded(texts, documents):
+        return piece_model(model, dropout, seed).encode_column(texts.to_pylist(), documents.to_pylist())
+
+    return ready(docs).withColumn("ids", F.arrow_udf(encoded, "array<int>")(F.col(text), F.col(doc_id)))
 
 
 def decode_documents(docs: DataFrame, model: str, ids: str = "ids") -> DataFrame:
