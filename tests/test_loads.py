@@ -129,3 +129,13 @@ def test_loads_store_their_counts_even_when_empty(spark, odd_dir, three_files):
     first = fact[names[0].removesuffix(".csv")]
     assert [tuple(r) for r in log] == [
         (names[0], rows[names[0]], 1, first), (None, 0, 0, 0), *[(n, rows[n], 3, sum(fact.values())) for n in sorted(names)]]
+
+
+def test_a_table_is_found_in_any_case(spark):
+    root = scratch_path(spark, "case")
+    spark.createDataFrame([(7, "AB")], "Commodity_Key int, CommodityCode string").write.parquet(f"{root}/dim_COMMODITY")
+    wh = Warehouse(spark, root)
+    wh.create(register=False)
+    assert [tuple(r) for r in wh.read("Dim_Commodity").collect()] == [(7, "AB")]
+    wh.append_commodities(spark.createDataFrame([(8, "CD")], "Commodity_Key int, CommodityCode string"))
+    assert Warehouse(spark, root).read("Dim_Commodity").count() == 2 and wh.read("Dim_Year").isEmpty()

@@ -43,12 +43,22 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.database = database
         self.lines_per_file = lines_per_file
+        self._folders: dict[str, str] = {}
         # Set once the generated dimensions are known to be filled; the
         # warehouse assumes a single writer, which only ever adds to them.
         self.generated_filled = False
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        """The table's folder.  One that is written in other upper or lower case is the same table's."""
+        if table not in self._folders:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.root)
+            storage = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+            found = [f.getPath().getName() for f in storage.listStatus(folder)] if storage.exists(folder) else []
+            same = sorted(name for name in found if name.lower() == table.lower())
+            if not same:
+                return f"{self.root}/{table}"
+            self._folders[table] = f"{self.root}/{table if table in same else same[0]}"
+        return self._folders[table]
 
     # ---------------------------------------------------------------- reads
 
