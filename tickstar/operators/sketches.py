@@ -81,7 +81,7 @@ SKETCH_BITS = 14
 
 def contract_sketches(ticks: DataFrame) -> DataFrame:
     """A sketch of the contracts with usable messages for every day file and trading day."""
-    contract = F.to_binary(F.sha2(F.to_json(F.struct(*C)), 256), F.lit("hex"))
+    contract = F.to_json(F.struct(*C))
     # A sketch counts repeated messages once, so the ticks need no de-duplication.
     return (
         ticks.where(usable_condition(("A", "B", "T"))).groupBy("archive", date_key_to_date("Trade_Date").alias("trade_date"))
