@@ -70,8 +70,8 @@ def mark_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     starts = _marks_of_repeated(sized.where(F.col(same_size)).select(by_start.alias("value")))
     started = _with_mark(sized, same_start, by_start, starts)
 
-    # A text that is already told apart has a key of 16 digits, which no other document shares for
-    # long enough to matter: it spreads those rows over all tasks and equals no hash of a whole text.
+    # A text that is already told apart has a short key instead, which equals no hash of a whole text
+    # and spreads such rows over all tasks.
     suspect = F.col(same_size) & F.col(same_start)
     keyed = started.withColumn(key, F.when(suspect, F.sha2(lower_ascii(text), 256)).otherwise(F.hex(by_start)))
     groups = (
