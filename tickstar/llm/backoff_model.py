@@ -101,10 +101,21 @@ def learn_vocabulary(texts: DataFrame) -> tuple[Vocabulary, DataFrame]:
     return Vocabulary(words, counts, total, texts.count(), distinct), counted
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Mostly small numbers in few bytes: the first bytes of all, then their second ones and so on, compressed."""
+    planes = np.ascontiguousarray(numbers).reshape(-1, 1).view(np.uint8).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, kind: type = np.uint32) -> np.ndarray:
+    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).reshape(-1)
+
+
 def _runs(docs: np.ndarray) -> tuple[bytes, bytes]:
     """Ascending document positions as (position, length) of their runs."""
     places, lengths = np.unique(docs, return_counts=True)
-    return places.astype(np.uint32).tobytes(), lengths.astype(np.uint32).tobytes()
+    return _packed(places.astype(np.uint32)), _packed(lengths.astype(np.uint32))
 
 
 _ROUTED = (
@@ -225,14 +236,14 @@ def _count_and_look_up(vocabulary, parts: int):
         if not rows:
             return
         part = rows[0]["part"]
-        ints = lambda name, t=np.uint32: [np.frombuffer(r[name], t) for r in rows]
+        ints = lambda name, kind=np.uint32: [np.frombuffer(r[name], kind) for r in rows]
+        owned = lambda docs, counts: [np.repeat(_unpacked(r[docs]), _unpacked(r[counts])) for r in rows]
         trains = ints("training", bool)
-        owners = [np.repeat(d, n) for d, n in zip(ints("docs"), ints("n_bigrams"))]
-        rare_owners = [np.repeat(d, n) for d, n in zip(ints("rare_docs"), ints("n_rare"))]
+        owners, rare_owners = owned("docs", "n_bigrams"), owned("rare_docs", "n_rare")
         spread = np.concatenate(ints("bigrams")).astype(np.uint64) * np.uint64(parts) + np.uint64(part)
         bigrams = (spread * np.uint64(_UNSPREAD)) % np.uint64(_KEYS)
         words = np.concatenate(ints("rare", np.uint64))
-        pair_owners = [np.repeat(d, n) for d, n in zip(ints("pair_docs"), ints("n_pairs"))]
+        pair_owners = owned("pair_docs", "n_pairs")
         before, after = np.concatenate(ints("before", np.uint64)), np.concatenate(ints("after", np.uint64))
         pairs, in_training = before * np.uint64(_PAIR) + after, np.concatenate([t[o] for t, o in zip(trains, pair_owners)])
         pair_types, pair_counts, pair_seen = _lookup(pairs, in_training)
@@ -266,8 +277,8 @@ def _count_and_look_up(vocabulary, parts: int):
                         _SUMMED, batch=np.full(late.sum(), row["batch"]), doc=own_pairs[late].astype(np.int64),
                         word=names[of_pairs][late].view(np.int64), is_context=np.full(late.sum(), is_context))
             yield _rows(_SUMMED, [{
-                "batch": row["batch"], "docs": docs.astype(np.uint32).tobytes(), "sums": sums.astype(np.float32).tobytes(),
-                "unseen_docs": own[unseen].tobytes(), "unseen": keys[unseen].tobytes(),
+                "batch": row["batch"], "docs": _packed(docs.astype(np.uint32)), "sums": _packed(sums.astype(np.float32)),
+                "unseen_docs": _packed(own[unseen].astype(np.uint32)), "unseen": _packed(keys[unseen]),
                 "training": row["training"], "ids": row["ids"], "about": row["about"]}])
             start += len(own_short)
             rare_start += len(own_rare)
@@ -391,15 +402,14 @@ def _add_up(model, n_tokens: int):
                 if row["late"] is not None:
                     late.append((row["doc"], row["late"]))
                     continue
-                docs = np.frombuffer(row["docs"], np.uint32)
-                found.append((docs, np.frombuffer(row["sums"], np.float32).reshape(N_SUMS, -1), row))
+                found.append((_unpacked(row["docs"]), _unpacked(row["sums"], np.float32).reshape(N_SUMS, -1), row))
                 if row["about"] is not None:
                     about, ids, training = np.frombuffer(row["about"]).reshape(-1, 3), row["ids"], row["training"]
             sums = np.zeros((N_SUMS, len(about)))
             for docs, part, _ in found:
                 sums[:, docs] += part
-            docs = np.concatenate([np.frombuffer(r["unseen_docs"], np.uint32) for *_, r in found])
-            unseen = np.concatenate([np.frombuffer(r["unseen"], np.uint64) for *_, r in found])
+            docs = np.concatenate([_unpacked(r["unseen_docs"]) for *_, r in found])
+            unseen = np.concatenate([_unpacked(r["unseen"], np.uint64) for *_, r in found])
             known, base, score = model.value.scores(about, sums, docs, unseen)
             for doc, more in late:
                 score[doc] += more
