@@ -26,7 +26,7 @@ def _value(column, text):
 def good_lines(content: bytes) -> list[tuple[int, dict]]:
     """Line number and tick of every good line."""
     lines = [line.removesuffix(b"\r") for line in content.split(b"\n")]
-    header = lines[0].decode("utf-8", "replace").removeprefix("﻿").split(",")
+    header = lines[0].decode("utf-8", "replace").removeprefix("\ufeff").split(",")
     found = []
     for number, line in enumerate(lines[1:], 1) if sorted(header) == sorted(TICK_COLUMNS) else []:
         try:

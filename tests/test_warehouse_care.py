@@ -26,7 +26,7 @@ def _warehouse(spark, rows):
 
 def test_codes_that_differ_by_case_and_space_share_one_key(spark):
     wh = _warehouse(spark, [(1, c, 1) for c in (0, 1, 1, 2, 3, 4, 5, 5, 6, None)])
-    codes = ["ab", "AB", "　aB\t", "x ", " X", "A B", "ÄB", "", " "]
+    codes = ["ab", "AB", "\u3000aB\t", "x ", " X", "A B", "ÄB", "", " "]
     wh.append_commodities(spark.createDataFrame(list(enumerate(codes)), "Commodity_Key int, CommodityCode string"))
     before = {r["IdTransaction"]: r for r in wh.fact().collect()}
     got = {r["Commodity_Key"]: tuple(r)[2:] for r in merge_commodities(wh).collect()}
