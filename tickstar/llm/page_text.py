@@ -37,6 +37,11 @@ _FURNITURE_WORDS = frozenset(
     "menu nav navbar navigation breadcrumb breadcrumbs sidebar widget related recommended share sharing social "
     "newsletter subscribe popup modal comment comments respond footer header masthead complementary".split())
 _MAIN_TAGS = frozenset(["article", "main"])
+# Their classes tell of the whole page ("has-sidebar"), not of what they are.
+_WHOLE_PAGE_TAGS = frozenset(["html", "body", "article", "main"])
+_STATES = frozenset("has with without no is not".split())
+# Elements of running text, of which a class names the kind ("share-price") more often than the place.
+_TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre td th dd dt figcaption".split())
 #: What standing in an article adds to a branch's importance: too little to keep one that only repeats.
 ARTICLE_IMPORTANCE = 0.15
 
@@ -44,7 +49,14 @@ ARTICLE_IMPORTANCE = 0.15
 def _is_furniture(tag: str, style: str, in_main: bool) -> bool:
     if tag in _FURNITURE_TAGS:
         return not (tag == "header" and in_main)
-    return not _FURNITURE_WORDS.isdisjoint(re.split(r"[^a-z]+", style))
+    if tag in _WHOLE_PAGE_TAGS:
+        return False
+    for name in style.split():
+        words = re.findall("[a-z]+", name)
+        if words and words[0] not in _STATES and (len(words) == 1 or tag not in _TEXT_TAGS):
+            if not _FURNITURE_WORDS.isdisjoint(words):
+                return True
+    return False
 
 
 def page_blocks(page: str | None) -> list[tuple[str, str, bool]]:
