@@ -9,6 +9,8 @@ an interval join of the parts on their places.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +28,30 @@ WEAK = {
     "endpoint": rf"\b(?i:(?:https?|ftp|postgres(?:ql)?|mysql|redis|mongodb|amqp)://[^\s\"'<>]+|(?:host|endpoint|server){_IS}[A-Za-z0-9.-]{{3,}})",
 }
 KINDS = (*STRONG, *WEAK)
+CHUNK = 128
 _SECRET_WORDS = ("pass", "pwd", "secret", "token", "api", "private")
 
 
+def _chained(items: Column, first: Column, follow: Callable[[Column, Column], Column]) -> Column:
+    """What ``follow(previous, item)`` gives for each item of an array in turn, ``first`` being the first previous one.
+
+    An array grows by being copied, so results are gathered in short arrays
+    that are joined at the end.
+    """
+    def of_chunk(before: Column, chunk: Column) -> Column:
+        return F.aggregate(chunk, F.array(before), lambda found, x: F.concat(found, F.array(follow(F.element_at(found, -1), x))))
+
+    def of_all(every: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(every), F.lit(1)), F.lit(CHUNK))
+        return F.aggregate(starts, F.array(F.array(first)), lambda found, i: F.concat(
+            found, F.array(of_chunk(F.element_at(F.element_at(found, -1), -1), F.slice(every, i, F.lit(CHUNK))))))
+
+    # As the variable of a function, the items are found once and not again for each short array.
+    gathered = F.transform(F.array(items), of_all)[0]
+    # Each short array begins with the last result of the one before.
+    return F.flatten(F.transform(gathered, lambda found: F.slice(found, 2, CHUNK)))
+
+
 def _matches(text: Column, pattern: str, kind: str) -> Column:
     """All matches of a pattern as (start, rank, end, hit), in code points.
 
@@ -36,22 +59,17 @@ def _matches(text: Column, pattern: str, kind: str) -> Column:
     lengths, with those of the matches, give each place.
     """
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    rank = F.lit(KINDS.index(kind))
-    empty = F.array().cast("array<struct<start:int,rank:int,end:int,hit:string>>")
-    walked = F.aggregate(
-        F.arrays_zip(gaps.alias("gap"), hits.alias("hit")),
-        F.struct(F.lit(0).alias("at"), empty.alias("found")),
-        lambda acc, x: F.when(x["hit"].isNull(), acc).otherwise(F.struct(
-            (acc["at"] + F.length(x["gap"]) + F.length(x["hit"])).alias("at"),
-            F.concat(acc["found"], F.array(F.struct(
-                (acc["at"] + F.length(x["gap"])).alias("start"), rank.alias("rank"),
-                (acc["at"] + F.length(x["gap"]) + F.length(x["hit"])).alias("end"), x["hit"].alias("hit"),
-            ))).alias("found"),
-        )),
-        lambda acc: acc["found"],
-    )
-    return F.when(text.rlike(pattern), walked).otherwise(empty)
+    gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(hits))
+    match = "struct<start:int,rank:int,end:int,hit:string>"
+
+    def following(previous: Column, x: Column) -> Column:
+        start = previous["end"] + F.length(x["gap"])
+        return F.struct(
+            start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), (start + F.length(x["hit"])).alias("end"), x["hit"].alias("hit"))
+
+    first = F.struct(F.lit(0).alias("start"), F.lit(0).alias("rank"), F.lit(0).alias("end"), F.lit("").alias("hit")).cast(match)
+    found = _chained(F.arrays_zip(gaps.alias("gap"), hits.alias("hit")), first, following)
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(f"array<{match}>"))
 
 
 def _any_word(text: Column, words: tuple[str, ...]) -> Column:
@@ -142,14 +160,16 @@ def mask_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ma
     )
     body = F.col(text)
     same = F.col(doc_id).eqNullSafe(F.col("_doc")) & (F.xxhash64(body) == F.col("_hash"))
-    masked = F.aggregate(
-        "_secrets",
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        lambda acc, s: F.when(s["end"] <= acc["at"], acc).otherwise(F.struct(
-            s["end"].alias("at"),
-            F.concat(acc["out"], F.substring(body, acc["at"] + 1, F.greatest(s["start"] - acc["at"], F.lit(0))), F.lit(mask)).alias("out"),
-        )),
-        lambda acc: F.concat(acc["out"], F.substring(body, acc["at"] + 1, F.length(body))),
-    )
+
+    def following(previous: Column, s: Column) -> Column:
+        """The text since the last secret and the mask in place of this one; nothing if that one covers it."""
+        at = previous["at"]
+        before = F.substring(body, at + 1, F.greatest(s["start"] - at, F.lit(0)))
+        return F.struct(
+            F.greatest(at, s["end"]).alias("at"), F.when(s["end"] <= at, F.lit("")).otherwise(F.concat(before, F.lit(mask))).alias("piece"))
+
+    pieces = _chained(F.col("_secrets"), F.struct(F.lit(0).alias("at"), F.lit("").alias("piece")), following)
+    rest = F.substring(body, F.array_max(F.transform("_secrets", lambda s: s["end"])) + 1, F.length(body))
+    masked = F.concat(F.array_join(F.transform(pieces, lambda p: p["piece"]), ""), rest)
     return docs.join(found, same, "left").withColumn(
         text, F.when(F.col("_secrets").isNull(), body).otherwise(masked)).select(*docs.columns)
