@@ -127,27 +127,44 @@ class LineModel:
 ALL_CONTENT = LineModel(np.outer(np.eye(N_FEATURES)[0], [0.0, 1.0]), np.zeros((2, 2)))
 
 
-def train_line_model(documents: list[tuple[list[list[float]], int]], steps: int = 150, rate: float = 0.1) -> LineModel:
-    """Fit the field to (line features, label) pairs; all lines carry their document's label.
+def mixed_documents(documents: list[tuple[list[list[float]], int]]) -> list[tuple[list[list[float]], list[int]]]:
+    """(line features, label of each line) from documents (line features, label).
+
+    Besides every document by itself there is one for each pair of a good and
+    a bad one, with the bad one's lines before, inside or after the good one's
+    in turn.  They show where labels change, as on a page between menus.
+    """
+    alone = [(lines, [label] * len(lines)) for lines, label in documents]
+    good, bad = ([lines for lines, label in documents if label == wanted] for wanted in (1, 0))
+    pairs = range(max(len(good), len(bad)) if good and bad else 0)
+    for i in pairs:
+        content, other = good[i % len(good)], bad[i % len(bad)]
+        cut = (0, len(content) // 2, len(content))[i % 3]
+        alone.append((content[:cut] + other + content[cut:], [1] * cut + [0] * len(other) + [1] * (len(content) - cut)))
+    return alone
+
+
+def train_line_model(documents: list[tuple[list[list[float]], list[int]]], steps: int = 150, rate: float = 0.1) -> LineModel:
+    """Fit the field to documents, each the features and the labels of its lines.
 
     Maximises the regularised conditional likelihood, both labels weighing the
     same.  Long documents are cut into runs of 32 lines.
     """
-    runs = [(f[i:i + 32], y) for f, y in documents for i in range(0, len(f), 32)]
-    if len({y for _, y in runs}) < 2:
+    runs = [(f[i:i + 32], y[i:i + 32]) for f, y in documents for i in range(0, len(f), 32)]
+    counts = np.bincount([label for _, y in runs for label in y], minlength=2)
+    if not counts.all():
         return ALL_CONTENT
     longest = max(len(f) for f, _ in runs)
     x = np.zeros((len(runs), longest, N_FEATURES))
     present = np.zeros((len(runs), longest, 1))
-    for i, (features, _) in enumerate(runs):
+    truth = np.zeros((len(runs), longest, 2))
+    for i, (features, labels) in enumerate(runs):
         x[i, :len(features)] = features
         present[i, :len(features)] = 1
-    y = np.array([label for _, label in runs])
-    lines = present.sum(axis=(1, 2))
-    weight = 0.5 / np.array([lines[y == label].sum() for label in (0, 1)])[y]
-    truth = np.eye(2)[y][:, None, :] * present
+        truth[i, range(len(labels)), labels] = 1
+    weight = (truth / counts / 2).sum(axis=(1, 2)) / present.sum(axis=(1, 2))
     pairs = present[:, 1:, 0]
-    true_moves = np.einsum("n,na,nb->ab", weight * pairs.sum(axis=1), np.eye(2)[y], np.eye(2)[y])
+    true_moves = np.einsum("n,nta,ntb->ab", weight, truth[:, :-1], truth[:, 1:])
 
     params = np.zeros(2 * N_FEATURES + 4)
     mean, square = np.zeros_like(params), np.zeros_like(params)
@@ -197,7 +214,7 @@ def fit_line_model(
         .select("quality", udf(F.col(text)).alias("f")).where(~F.col("f.failed"))
         .select("quality", "f.features").collect()
     )
-    return train_line_model(sorted((r["features"], int(r["quality"])) for r in rows if r["features"]))
+    return train_line_model(mixed_documents(sorted((r["features"], int(r["quality"])) for r in rows if r["features"])))
 
 
 def judge_quality(docs: DataFrame, model: LineModel, text: str = "text", min_content: float = 0.5) -> DataFrame:
