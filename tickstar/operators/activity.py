@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstar.functions.calendar import date_key_in_calendar, date_key_to_date
+from tickstar.operators.ticks import distinct_ticks
 
 
 def daily_trade_volume(ticks: DataFrame) -> DataFrame:
@@ -16,12 +17,12 @@ def daily_trade_volume(ticks: DataFrame) -> DataFrame:
     repeated messages on other lines all count.  Codes are compared exactly.
     """
     trades = (
-        ticks.where(
+        distinct_ticks(
+            ticks,
             (F.col("Msg_Code") == "T")
             & F.col("Comm").isNotNull()
-            & date_key_in_calendar("Trade_Date").isNotNull()
+            & date_key_in_calendar("Trade_Date").isNotNull(),
         )
-        .dropDuplicates()
     )
     return trades.groupBy(
         date_key_to_date("Trade_Date").alias("FullDate"),
@@ -36,12 +37,12 @@ def commodity_activity(ticks: DataFrame) -> DataFrame:
     """Each commodity's trading life: first and last trading day, active days,
     trades and volume (trades: code exactly ``T``, real trade date)."""
     trades = (
-        ticks.where(
+        distinct_ticks(
+            ticks,
             (F.col("Msg_Code") == "T")
             & F.col("Comm").isNotNull()
-            & date_key_to_date("Trade_Date").isNotNull()
+            & date_key_to_date("Trade_Date").isNotNull(),
         )
-        .dropDuplicates()
         .withColumn("d", date_key_to_date("Trade_Date"))
     )
     return trades.groupBy("Comm").agg(

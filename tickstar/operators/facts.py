@@ -2,9 +2,10 @@
 
 One fact row per distinct tick.  Ticks that share a file and line but differ
 in content are numbered apart by a variant: their rank within the
-(file, line) in the order of all ten columns.  The window that ranks them and
-the de-duplication both cluster on (archive, line_no), so the pair costs one
-shuffle, and no (file, line) group holds more than a handful of rows.
+(file, line) in the order of all ten columns.  Only files that repeat a line
+need that.  The window that ranks their rows and the de-duplication both
+cluster on (archive, line_no), so the pair costs one shuffle, and no (file,
+line) group holds more than a handful of rows.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from tickstar.functions.calendar import batch_of_day_file
 from tickstar.functions.ids import transaction_id
 from tickstar.operators.file_numbers import NUMBERS_SCHEMA, number_new_files
 from tickstar.operators.lookups import MAX_BROADCAST_ROWS, has_at_most, resolve_keys
+from tickstar.operators.ticks import files_with_repeats, split_by_file
 from tickstar.schemas import FACT_COLUMNS, TICK_COLUMNS
 
 
@@ -29,7 +31,9 @@ def number_ticks(ticks: DataFrame, numbers: DataFrame | None = None) -> DataFram
     order = Window.partitionBy("archive", "line_no").orderBy(
         *[F.col(c).asc_nulls_first() for c in TICK_COLUMNS]
     )
-    ranked = ticks.withColumn("_variant", F.dense_rank().over(order)).dropDuplicates()
+    once, repeated = split_by_file(ticks, files_with_repeats(ticks).where("repeats"))
+    ranked = once.withColumn("_variant", F.lit(1)).unionByName(
+        repeated.withColumn("_variant", F.dense_rank().over(order)).dropDuplicates())
     if numbers is None:
         numbers = number_new_files(ticks, ticks.sparkSession.createDataFrame([], NUMBERS_SCHEMA))
     if has_at_most(numbers, MAX_BROADCAST_ROWS):

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tickstar.functions.calendar import seconds_to_clock_text, tick_time
 from tickstar.functions.codes import MONTH_CODES
 from tickstar.operators.quality import month_key_expr
-from tickstar.operators.ticks import with_trade_date, usable_trades
+from tickstar.operators.ticks import distinct_ticks, with_trade_date, usable_trades
 from tickstar.schemas import CONTRACT_COLUMNS
 
 C = CONTRACT_COLUMNS
@@ -331,13 +331,13 @@ def trade_gap_report(ticks: DataFrame) -> DataFrame:
     from tickstar.functions.calendar import date_key_to_date, is_clock_time, time_key_seconds
 
     trades = (
-        ticks.where(
+        distinct_ticks(
+            ticks,
             (F.col("Msg_Code") == "T")
             & F.col("Comm").isNotNull()
             & date_key_to_date("Trade_Date").isNotNull()
-            & is_clock_time("Log_Time")
+            & is_clock_time("Log_Time"),
         )
-        .dropDuplicates()
         .select("Comm", date_key_to_date("Trade_Date").alias("tdate"),
                 time_key_seconds("Log_Time").alias("secs"))
     )

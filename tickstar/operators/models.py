@@ -49,7 +49,8 @@ def regime_features(ticks: DataFrame) -> DataFrame:
 
 def price_regime_clusters(ticks: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 50) -> DataFrame:
     """Each commodity trading day with its regime (0..k-1) from k-means."""
-    features = regime_features(ticks)
+    # One row per commodity and day: stored, as scaling, clustering and the result each read them.
+    features = regime_features(ticks).checkpoint(eager=True)
     cols = ["realized_vol", "log_volume", "rel_spread"]
     pipeline = Pipeline(
         stages=[

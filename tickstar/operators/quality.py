@@ -1,8 +1,8 @@
 """Per-file data-quality reports on the parsed ticks.
 
-All reports group by day file after counting identical rows once.  The
-de-duplication and the per-file aggregation are two hash aggregations with
-map-side partial aggregation; no file's rows are ever collected in one place.
+All reports group by day file after counting identical rows once.  Rows are
+compared only in files that repeat a line, and summed up where they are read;
+no file's rows are ever collected in one place.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from tickstar.functions.calendar import (
 )
 from tickstar.operators.lookups import assert_unique_key, has_at_most, MAX_BROADCAST_ROWS
 from tickstar.functions.codes import MONTH_CODES
+from tickstar.operators.ticks import distinct_ticks, files_with_repeats, split_by_file
 from tickstar.schemas import TICK_COLUMNS
 
 
@@ -27,7 +28,9 @@ def _count_if(cond) -> F.Column:
 
 def batch_row_count(ticks: DataFrame) -> DataFrame:
     """Rows per day file as loaded and after identical rows are counted once."""
-    per_row = ticks.groupBy(*ticks.columns).agg(F.count(F.lit(1)).alias("n"))
+    once, repeated = split_by_file(ticks, files_with_repeats(ticks).where("repeats"))
+    per_row = once.select("archive", "line_no", F.lit(1).cast("long").alias("n")).unionByName(
+        repeated.groupBy(*ticks.columns).agg(F.count(F.lit(1)).alias("n")).select("archive", "line_no", "n"))
     return per_row.groupBy("archive").agg(
         F.sum("n").cast("long").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
@@ -44,9 +47,11 @@ def month_key_expr(col: str = "Mth_Code") -> F.Column:
     return expr
 
 
-def lookup_misses(ticks: DataFrame, commodity_dim: DataFrame) -> DataFrame:
+def lookup_misses(ticks: DataFrame, commodity_dim: DataFrame, distinct: bool = False) -> DataFrame:
     """Distinct ticks with one boolean per lookup that would give a NULL key.
 
+    ``distinct`` says that ``ticks`` holds no identical rows.
+
     The generated dimensions are fixed rules, so their lookups are evaluated
     as expressions; the commodity dimension is a real table and is joined.
     """
@@ -54,8 +59,8 @@ def lookup_misses(ticks: DataFrame, commodity_dim: DataFrame) -> DataFrame:
     codes = commodity_dim.select(F.col("CommodityCode").alias("__code"), F.lit(True).alias("__known"))
     if has_at_most(commodity_dim, MAX_BROADCAST_ROWS):
         codes = F.broadcast(codes)
-    distinct = ticks.dropDuplicates()
-    joined = distinct.join(codes, distinct["Comm"] == codes["__code"], "left")
+    rows = ticks if distinct else distinct_ticks(ticks)
+    joined = rows.join(codes, F.col("Comm") == F.col("__code"), "left")
     return joined.select(
         "archive",
         F.col("__known").isNull().alias("commodity_miss"),
@@ -97,7 +102,7 @@ def tick_quality_report(ticks: DataFrame) -> DataFrame:
         any_null = F.col(c).isNull() if any_null is None else any_null | F.col(c).isNull()
     cleaned = F.upper(F.regexp_replace(F.col("Comm"), r"^\s+|\s+$", ""))
     option = F.col("Contract_Type").isin("C", "P")
-    return ticks.dropDuplicates().groupBy("archive").agg(
+    return distinct_ticks(ticks).groupBy("archive").agg(
         F.count(F.lit(1)).alias("rows"),
         _count_if(any_null).alias("rows_with_null"),
         _count_if(F.col("Volume") <= 0).alias("nonpositive_volume"),
@@ -114,7 +119,7 @@ def tick_quality_report(ticks: DataFrame) -> DataFrame:
 
 def duplicate_ticks(ticks: DataFrame) -> DataFrame:
     """Messages repeated on two or more lines of the same file."""
-    groups = ticks.dropDuplicates().groupBy("archive", *TICK_COLUMNS).agg(
+    groups = distinct_ticks(ticks).groupBy("archive", *TICK_COLUMNS).agg(
         F.min("line_no").alias("first_line_no"),
         F.count(F.lit(1)).alias("copies"),
         F.sort_array(F.collect_list("line_no")).alias("line_nos"),
@@ -126,7 +131,7 @@ def duplicate_ticks(ticks: DataFrame) -> DataFrame:
 
 def late_ticks(ticks: DataFrame) -> DataFrame:
     """Per file: rows dated before (late reports) or after the day the file covers."""
-    rows = ticks.dropDuplicates().select(
+    rows = distinct_ticks(ticks).select(
         "archive",
         archive_file_date("archive").alias("file_date"),
         date_key_to_date("Trade_Date").alias("d"),

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstar.functions.calendar import date_key_to_date
-from tickstar.operators.ticks import usable_condition, usable_messages, usable_trades, with_trade_date
+from tickstar.operators.ticks import distinct_ticks, usable_condition, usable_messages, usable_trades, with_trade_date
 from tickstar.schemas import CONTRACT_COLUMNS
 
 C = CONTRACT_COLUMNS
@@ -69,7 +69,7 @@ def approx_heavy_contracts(ticks: DataFrame, min_share: float = 0.01) -> DataFra
 
 def tick_sample_by_commodity(ticks: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible Bernoulli sample of the distinct tick rows."""
-    distinct = ticks.dropDuplicates()
+    distinct = distinct_ticks(ticks)
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in ticks.columns])
     # Map the hash to [0, 1): keep the low 53 bits and scale.
     u = F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)

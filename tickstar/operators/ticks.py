@@ -1,9 +1,10 @@
 """Row-level views of the tick table used by every report.
 
 Ticks can hold identical rows (a file delivered twice); reports count them
-once.  Filters are applied before the de-duplication so the shuffle it needs
-only moves the rows a report uses; the result is the same because the filter
-looks at one row at a time.
+once.  Identical rows share their file and line, so only files in which a line
+comes more than once are compared row by row; the rows of all other files pass
+without a shuffle.  Filters are applied first; the result is the same because
+they look at one row at a time.
 """
 
 from __future__ import annotations
@@ -22,9 +23,32 @@ from tickstar.functions.calendar import (
 from tickstar.schemas import CONTRACT_COLUMNS, TICK_COLUMNS
 
 
-def distinct_ticks(ticks: DataFrame) -> DataFrame:
-    """Identical rows (all columns equal, NULL equal to NULL) once."""
-    return ticks.dropDuplicates()
+def files_with_repeats(ticks: DataFrame) -> DataFrame:
+    """Every day file (``archive``) and whether it ``repeats`` a line.
+
+    64 lines at a time are marked as the bits of one number, so a file is
+    summed up where it is read.  Rows without a line number count as repeats.
+    """
+    stretches = ticks.groupBy("archive", F.shiftright("line_no", 6).alias("_stretch")).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.bit_or(F.expr("shiftleft(1L, cast(line_no & 63L AS INT))")).alias("_lines"),
+    )
+    repeats = F.col("_rows") > F.coalesce(F.bit_count("_lines"), F.lit(0))
+    return stretches.groupBy("archive").agg(F.bool_or(repeats).alias("repeats"))
+
+
+def split_by_file(ticks: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ticks of all other files, and those of ``files`` (one short row per day file, so it is broadcast)."""
+    names = F.broadcast(files.select(F.col("archive").alias("_file")))
+    same = F.col("archive").eqNullSafe(F.col("_file"))
+    return ticks.join(names, same, "left_anti"), ticks.join(names, same, "left_semi")
+
+
+def distinct_ticks(ticks: DataFrame, condition: Column | None = None) -> DataFrame:
+    """Identical rows (all columns equal, NULL equal to NULL) once, of those that meet ``condition``."""
+    chosen = ticks if condition is None else ticks.where(condition)
+    once, repeated = split_by_file(chosen, files_with_repeats(ticks).where("repeats"))
+    return once.unionByName(repeated.dropDuplicates())
 
 
 def tick_project(ticks: DataFrame) -> DataFrame:
@@ -57,8 +81,7 @@ def usable_messages(ticks: DataFrame, codes: Iterable[str] = ("A", "B", "T")) ->
     rename it once ``Trade_Date`` is gone (see ``with_trade_date``).
     """
     return (
-        ticks.where(usable_condition(codes))
-        .dropDuplicates()
+        distinct_ticks(ticks, usable_condition(codes))
         .withColumn("tdate", date_key_to_date("Trade_Date"))
         .withColumn("time", tick_time("Trade_Date", "Log_Time"))
         .withColumn("secs", time_key_seconds("Log_Time"))
