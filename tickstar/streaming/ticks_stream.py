@@ -1,15 +1,16 @@
 """Continuous jobs over tick files as they land.
 
 Every job reads a folder of landed files with the Structured Streaming file
-source, a few files per micro-batch in landing order, and keeps its progress in
-a checkpoint folder, so a stopped job restarted on the same checkpoint skips
+source, a bounded amount of data per micro-batch in landing order, and keeps its
+progress in a checkpoint folder, so a stopped job restarted on the same checkpoint skips
 the files it already processed and neither loses nor double counts rows.
 
 Patterns used throughout:
 
 * **Re-delivered files.**  Identical rows are passed on once, whenever the
-  copy arrives; the state keeps two hashes of each distinct row.  Files count
-  as new whatever their time stamp.
+  copy arrives.  A hash of each row is stored below the checkpoint folder and
+  read again only when its day file comes again, so memory does not grow with
+  the stream.  Files count as new whatever their time stamp.
 * **Per-file partial results.**  ``foreachBatch`` aggregates the new rows of
   the micro-batch and writes them under the batch id with dynamic partition
   overwrite, so a replayed batch rewrites its own partial result instead of
@@ -27,38 +28,43 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickstar.operators.quality import MISS_COLUMNS, lookup_misses
-from tickstar.operators.ticks import usable_condition
+from tickstar.operators.ticks import files_with_repeats, split_by_file, usable_condition
 from tickstar.functions.calendar import tick_time
 from tickstar.schemas import CONTRACT_COLUMNS, RAW_LINE_SCHEMA, TICKS_TABLE_SCHEMA
 
-FILES_PER_BATCH = 8
+# Few large micro-batches: each one has fixed costs, so their number must not follow that of the files.
+BYTES_PER_BATCH = 1 << 29
 # Files count as new whatever their time stamp; by default those a week older than the newest are skipped.
 ANY_AGE = "36500d"
 
 
 def read_landed(
-    spark: SparkSession, folder: str, schema, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, folder: str, schema, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """Stream the Parquet files landing in ``folder``, at most ``files_per_batch``
+    """Stream the Parquet files landing in ``folder``, about ``bytes_per_batch``
     per micro-batch in landing order.  Every landed file must hold whole day
     files (a day file never spans two landed files)."""
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .option("maxFileAge", ANY_AGE)
         .parquet(folder)
     )
 
 
+def _content(columns: list[str]) -> list[F.Column]:
+    """What a hash of a row must cover: hashes pass over NULLs, so which columns are NULL counts as well."""
+    return [F.col(c) for c in columns] + [F.col(c).isNull() for c in columns]
+
+
 def drop_redelivered(stream: DataFrame) -> DataFrame:
     """Drop rows identical (all columns, NULL equal to NULL) to any row already passed on.
 
     The state holds two 64-bit hashes for each distinct row, for good: a file
-    may be delivered again at any time.
+    may be delivered again at any time.  It suits streams whose hashes fit the
+    executors' memory; ``only_new`` has no such limit.
     """
-    values = [F.col(c) for c in stream.columns]
-    # The hashes pass over NULLs, so which columns are NULL is hashed as well.
-    content = values + [v.isNull() for v in values]
+    content = _content(stream.columns)
     return (
         stream.withColumn("__row_a", F.xxhash64(F.lit(1), *content))
         .withColumn("__row_b", F.xxhash64(F.lit(2), *content))
@@ -73,7 +79,7 @@ def run_to_end(
     on_batch: Callable[[DataFrame, int], None],
     output_mode: str = "append",
 ) -> None:
-    """Process every file available now, one micro-batch per file, then stop."""
+    """Process every file available now, micro-batch after micro-batch, then stop."""
     query = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
@@ -96,6 +102,35 @@ def _write_partial(df: DataFrame, batch_id: int, path: str) -> None:
     )
 
 
+def only_new(batch: DataFrame, batch_id: int, passed: str) -> DataFrame:
+    """Ticks of a micro-batch that equal (NULL equal to NULL) no other of it and none of an earlier one.
+
+    Identical ticks share their day file and line.  So ticks are compared only
+    in files that repeat a line or came before; ``passed`` keeps which files
+    each micro-batch brought, and their lines with a hash of the content.  A
+    micro-batch that runs again replaces its own records and reads only older ones.
+    """
+    spark = batch.sparkSession
+    _write_partial(files_with_repeats(batch), batch_id, f"{passed}/files")
+    rows = batch.select("archive", "line_no", F.xxhash64(*_content(batch.columns)).alias("content"))
+    _write_partial(rows, batch_id, f"{passed}/lines")
+    files = spark.read.schema("archive string, repeats boolean, batch_id long").parquet(f"{passed}/files")
+    here, before = files.where(F.col("batch_id") == batch_id), files.where(F.col("batch_id") < batch_id)
+    again = split_by_file(before, here)[1]
+    batches = [r["batch_id"] for r in again.select("batch_id").distinct().collect()]
+    once, compared = split_by_file(batch, here.where("repeats").select("archive").union(again.select("archive")).distinct())
+    compared = compared.dropDuplicates()
+    if batches:
+        lines = spark.read.schema("archive string, line_no long, content long, batch_id long").parquet(f"{passed}/lines")
+        lines = split_by_file(lines.where(F.col("batch_id").isin(batches)), again.select("archive").distinct())[1]
+        lines = lines.select(*[F.col(c).alias(f"_{c}") for c in ("archive", "line_no", "content")])
+        same = F.xxhash64(*_content(batch.columns)) == F.col("_content")
+        for c in ("archive", "line_no"):
+            same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+        compared = compared.join(lines, same, "left_anti")
+    return once.unionByName(compared)
+
+
 # ------------------------------------------------------------ minute volume
 
 
@@ -103,12 +138,11 @@ def minute_volume_stream(
     spark: SparkSession, landing: str, checkpoint: str, partials: str
 ) -> None:
     """Keep per-minute traded volume per commodity up to date as files land."""
-    stream = drop_redelivered(read_landed(spark, landing, TICKS_TABLE_SCHEMA))
-    trades = stream.where(usable_condition(["T"]))
+    trades = read_landed(spark, landing, TICKS_TABLE_SCHEMA).where(usable_condition(["T"]))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         minute = tick_time(F.col("Trade_Date"), F.col("Log_Time") - F.pmod(F.col("Log_Time"), F.lit(100)))
-        part = batch.groupBy("Comm", minute.alias("minute")).agg(
+        part = only_new(batch, batch_id, f"{checkpoint}/passed").groupBy("Comm", minute.alias("minute")).agg(
             F.count(F.lit(1)).alias("trades"), F.sum(F.col("Volume").cast("long")).alias("volume")
         )
         _write_partial(part, batch_id, partials)
@@ -131,10 +165,10 @@ def minute_volume(spark: SparkSession, partials: str) -> DataFrame:
 
 def tick_dedup_stream(spark: SparkSession, landing: str, checkpoint: str, output: str) -> None:
     """Pass every tick row on once, dropping rows of re-delivered files."""
-    stream = drop_redelivered(read_landed(spark, landing, TICKS_TABLE_SCHEMA))
+    stream = read_landed(spark, landing, TICKS_TABLE_SCHEMA)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_partial(batch, batch_id, output)
+        _write_partial(only_new(batch, batch_id, f"{checkpoint}/passed"), batch_id, output)
 
     run_to_end(stream, checkpoint, on_batch)
 
@@ -196,10 +230,10 @@ def quality_counter_stream(
     spark: SparkSession, landing: str, checkpoint: str, partials: str, commodity_dim: DataFrame
 ) -> None:
     """Count lookup misses per day file as files land (static commodity dimension)."""
-    stream = drop_redelivered(read_landed(spark, landing, TICKS_TABLE_SCHEMA))
+    stream = read_landed(spark, landing, TICKS_TABLE_SCHEMA)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        flags = lookup_misses(batch, commodity_dim)
+        flags = lookup_misses(only_new(batch, batch_id, f"{checkpoint}/passed"), commodity_dim, distinct=True)
         part = flags.groupBy("archive").agg(
             F.count(F.lit(1)).alias("rows"),
             *[F.count(F.when(F.col(c), F.lit(1))).alias(c) for c in MISS_COLUMNS],
@@ -240,6 +274,8 @@ def tick_parse_stream(
         for df, path in ((ticks, ticks_out), (bad, quarantine_out)):
             (
                 df.withColumn("file", F.col("archive"))
+                # Few files for each day file, however many day files come at once.
+                .repartition("file")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("file")
@@ -280,11 +316,12 @@ def trading_bursts_stream(spark: SparkSession, landing: str, checkpoint: str, pa
     No watermark decides what is late: a trade of any day can still lengthen
     or join runs, and one misdated years ahead shuts nobody out.
     """
-    stream = drop_redelivered(read_landed(spark, landing, TICKS_TABLE_SCHEMA))
+    stream = read_landed(spark, landing, TICKS_TABLE_SCHEMA)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         time = tick_time("Trade_Date", "Log_Time")
-        seconds = batch.groupBy(*CONTRACT_COLUMNS, "Trade_Date", time.alias("burst_start")).agg(
+        trades = only_new(batch, batch_id, f"{checkpoint}/passed")
+        seconds = trades.groupBy(*CONTRACT_COLUMNS, "Trade_Date", time.alias("burst_start")).agg(
             F.count(F.lit(1)).alias("trades"), F.sum(F.col("Volume").cast("long")).alias("volume"))
         seconds = seconds.withColumn("burst_end", F.col("burst_start"))
         # Day by day first, so that no task orders all seconds of a busy contract.
