@@ -2,7 +2,7 @@
 
 import pytest
 
-from tickstar.operators import models, quality
+from tickstar.operators import models, quality, quotes
 from tickstar.operators.facts import number_ticks
 from tickstar.operators.ticks import distinct_ticks, files_with_repeats
 from tickstar.schemas import TICKS_TABLE_SCHEMA
@@ -60,3 +60,13 @@ def test_regimes_compute_their_features_once(spark, ticks, monkeypatch):
     monkeypatch.setattr(models, "regime_features", features)
     assert models.price_regime_clusters(ticks).count() == 20
     assert computed.value == 20
+
+
+def test_quoted_trades_are_worked_out_once(spark, monkeypatch):
+    day = [_row("a.csv", 1, 9.0, "B"), _row("a.csv", 2, 11.0, "A"), _row("a.csv", 3, 11.0, "T", 90001), _row("a.csv", 4, 10.0, "B", 90100)]
+    ticks = spark.createDataFrame(day, TICKS_TABLE_SCHEMA)
+    kept = []
+    monkeypatch.setattr(quotes, "stored", lambda rows, purpose: kept.append(rows.count()) or rows)
+    cost = quotes.execution_cost(ticks).first()
+    assert kept == [1, 1]
+    assert (cost["trades"], round(cost["effective_spread"], 9), round(cost["price_impact"], 9)) == (1, 0.2, 0.1)

@@ -24,6 +24,7 @@ from tickstar.functions.calendar import tick_time
 from tickstar.operators.market import minute_of
 from tickstar.operators.ticks import usable_messages, with_trade_date
 from tickstar.schemas import CONTRACT_COLUMNS
+from tickstar.sources.tables import stored
 
 C = CONTRACT_COLUMNS
 
@@ -144,7 +145,9 @@ def _with_earlier_price(trades: DataFrame) -> DataFrame:
 
 def _sided_trades(ticks: DataFrame) -> DataFrame:
     """Trades with their standing quotes and ``_side``: 1 for a buy, -1 for a sell, 0 if undecided."""
-    trades = _with_earlier_price(_quoted_trades(ticks))
+    quoted = _quoted_trades(ticks).select(
+        *C, "Trade_Date", "tdate", "secs", "archive", "line_no", "Price", "Volume", "bid", "ask")
+    trades = _with_earlier_price(stored(quoted, "quoted-trades"))
     middle = F.col("bid") + F.col("ask")
     side = F.coalesce(
         F.nullif(F.signum(2 * F.col("Price") - middle), F.lit(0.0)), F.signum(F.col("Price") - F.col("earlier")), F.lit(0.0))
@@ -173,8 +176,10 @@ def execution_cost(ticks: DataFrame, later: int = 300) -> DataFrame:
     price.  How far the middle has moved ``later`` seconds after the trade is
     its price impact; the rest is what the other side earned.
     """
-    trades = _sided_trades(ticks).where("_side <> 0 AND bid IS NOT NULL AND ask IS NOT NULL").withColumn("_at", F.col("secs") + later)
     keys = [*C, "Trade_Date"]
+    trades = _sided_trades(ticks).where("_side <> 0 AND bid IS NOT NULL AND ask IS NOT NULL").select(
+        *keys, "tdate", "Price", "Volume", "bid", "ask", "_side", (F.col("secs") + later).alias("_at"))
+    trades = stored(trades, "sided-trades")
     probes = trades.select(*keys, F.col("_at").alias("secs")).distinct()
     after = carry_forward(_quotes_by_second(usable_messages(ticks, ("A", "B"))), probes, keys, ["bid", "ask"])
     after = after.select(*keys, F.col("secs").alias("_at"), ((F.col("bid") + F.col("ask")) / 2).alias("_after"))
