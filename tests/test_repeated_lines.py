@@ -2,6 +2,7 @@
 
 import pytest
 
+from tickstar import jobs
 from tickstar.operators import models, quality, quotes
 from tickstar.operators.facts import number_ticks
 from tickstar.operators.ticks import distinct_ticks, files_with_repeats
@@ -70,3 +71,14 @@ def test_quoted_trades_are_worked_out_once(spark, monkeypatch):
     cost = quotes.execution_cost(ticks).first()
     assert kept == [1, 1]
     assert (cost["trades"], round(cost["effective_spread"], 9), round(cost["price_impact"], 9)) == (1, 0.2, 0.1)
+
+
+REPORTS = [
+    "tick_quality_report",
+]
+
+
+@pytest.mark.parametrize("report", REPORTS)
+def test_only_files_with_repeats_are_compared_row_by_row(spark, small_dir, report):
+    plan = getattr(jobs, report)(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and "LeftSemi" in plan
