@@ -76,6 +76,7 @@ def test_quoted_trades_are_worked_out_once(spark, monkeypatch):
 REPORTS = [
     "tick_quality_report",
     "lookup_miss_report",
+    "batch_row_count",
 ]
 
 
