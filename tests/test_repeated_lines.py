@@ -77,6 +77,7 @@ REPORTS = [
     "tick_quality_report",
     "lookup_miss_report",
     "batch_row_count",
+    "duplicate_ticks",
 ]
 
 
