@@ -78,6 +78,7 @@ REPORTS = [
     "lookup_miss_report",
     "batch_row_count",
     "duplicate_ticks",
+    "crossed_market_time",
 ]
 
 
