@@ -79,6 +79,7 @@ REPORTS = [
     "batch_row_count",
     "duplicate_ticks",
     "crossed_market_time",
+    "daily_close",
 ]
 
 
