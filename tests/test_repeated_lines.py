@@ -80,6 +80,7 @@ REPORTS = [
     "duplicate_ticks",
     "crossed_market_time",
     "daily_close",
+    "ohlc_daily",
 ]
 
 
