@@ -81,6 +81,7 @@ REPORTS = [
     "crossed_market_time",
     "daily_close",
     "ohlc_daily",
+    "ohlc_minute_bars",
 ]
 
 
