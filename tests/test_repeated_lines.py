@@ -83,6 +83,7 @@ REPORTS = [
     "ohlc_daily",
     "ohlc_minute_bars",
     "realized_volatility",
+    "transaction_id",
 ]
 
 
