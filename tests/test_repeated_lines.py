@@ -91,3 +91,11 @@ REPORTS = [
 def test_only_files_with_repeats_are_compared_row_by_row(spark, small_dir, report):
     plan = getattr(jobs, report)(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftAnti" in plan and "LeftSemi" in plan
+
+
+def test_order_flow_reads_stored_trades(spark, monkeypatch):
+    day = [_row("a.csv", 1, 9.0, "B"), _row("a.csv", 2, 11.0, "A"), _row("a.csv", 3, 11.0, "T", 90001)]
+    kept = []
+    monkeypatch.setattr(quotes, "stored", lambda rows, purpose: kept.append(rows.count()) or rows)
+    flow = quotes.order_flow_imbalance(spark.createDataFrame(day, TICKS_TABLE_SCHEMA)).first()
+    assert (kept, flow["buy_volume"], flow["sell_volume"]) == ([1], 1, 0)
