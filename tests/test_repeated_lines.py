@@ -7,6 +7,7 @@ from tickstar.operators import models, quality, quotes
 from tickstar.operators.facts import number_ticks
 from tickstar.operators.ticks import distinct_ticks, files_with_repeats
 from tickstar.schemas import TICKS_TABLE_SCHEMA
+from tickstar.streaming.ticks_stream import only_new
 
 
 def _row(archive, line, price=1.0, code="T", time=90000):
@@ -99,3 +100,11 @@ def test_order_flow_reads_stored_trades(spark, monkeypatch):
     monkeypatch.setattr(quotes, "stored", lambda rows, purpose: kept.append(rows.count()) or rows)
     flow = quotes.order_flow_imbalance(spark.createDataFrame(day, TICKS_TABLE_SCHEMA)).first()
     assert (kept, flow["buy_volume"], flow["sell_volume"]) == ([1], 1, 0)
+
+
+def test_a_stream_reads_a_batch_once_more_only_where_lines_repeat(spark, ticks, tmp_path):
+    plain = ticks.where("archive = 'a.csv'")
+    assert only_new(plain, 0, str(tmp_path)) is plain
+    again = only_new(ticks.where("line_no IS NOT NULL"), 1, str(tmp_path))
+    assert sorted((r["archive"], r["line_no"]) for r in again.collect()) == sorted(
+        [("b.csv", i) for i in range(60, 70)] + [("c.csv", 1), ("c.csv", 1), ("c.csv", 2)])

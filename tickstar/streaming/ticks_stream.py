@@ -111,17 +111,20 @@ def only_new(batch: DataFrame, batch_id: int, passed: str) -> DataFrame:
     micro-batch that runs again replaces its own records and reads only older ones.
     """
     spark = batch.sparkSession
-    _write_partial(files_with_repeats(batch), batch_id, f"{passed}/files")
     rows = batch.select("archive", "line_no", F.xxhash64(*_content(batch.columns)).alias("content"))
     _write_partial(rows, batch_id, f"{passed}/lines")
+    lines = spark.read.schema("archive string, line_no long, content long, batch_id long").parquet(f"{passed}/lines")
+    # The stored lines are far smaller than the files they come from.
+    _write_partial(files_with_repeats(lines.where(F.col("batch_id") == batch_id)), batch_id, f"{passed}/files")
     files = spark.read.schema("archive string, repeats boolean, batch_id long").parquet(f"{passed}/files")
     here, before = files.where(F.col("batch_id") == batch_id), files.where(F.col("batch_id") < batch_id)
     again = split_by_file(before, here)[1]
     batches = [r["batch_id"] for r in again.select("batch_id").distinct().collect()]
+    if not batches and here.where("repeats").isEmpty():
+        return batch
     once, compared = split_by_file(batch, here.where("repeats").select("archive").union(again.select("archive")).distinct())
     compared = compared.dropDuplicates()
     if batches:
-        lines = spark.read.schema("archive string, line_no long, content long, batch_id long").parquet(f"{passed}/lines")
         lines = split_by_file(lines.where(F.col("batch_id").isin(batches)), again.select("archive").distinct())[1]
         lines = lines.select(*[F.col(c).alias(f"_{c}") for c in ("archive", "line_no", "content")])
         same = F.xxhash64(*_content(batch.columns)) == F.col("_content")
