@@ -274,11 +274,12 @@ def tick_parse_stream(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         ticks, bad = parse_lines(batch)
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
         for df, path in ((ticks, ticks_out), (bad, quarantine_out)):
             (
                 df.withColumn("file", F.col("archive"))
-                # Few files for each day file, however many day files come at once.
-                .repartition("file")
+                # One file for each day file. Their number makes the work, not their size, so the tasks stay apart.
+                .repartition(tasks, "file")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("file")
