@@ -44,11 +44,21 @@ def split_by_file(ticks: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFr
     return ticks.join(names, same, "left_anti"), ticks.join(names, same, "left_semi")
 
 
+def lines_together(ticks: DataFrame) -> DataFrame:
+    """``ticks`` with all rows of a line in one partition, for steps that compare them.
+
+    Spark would otherwise compare the rows of each input split before it
+    shuffles them, and hold millions of rows in the memory of one task.
+    """
+    parts = int(ticks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ticks.repartition(parts, "archive", "line_no")
+
+
 def distinct_ticks(ticks: DataFrame, condition: Column | None = None) -> DataFrame:
     """Identical rows (all columns equal, NULL equal to NULL) once, of those that meet ``condition``."""
     chosen = ticks if condition is None else ticks.where(condition)
     once, repeated = split_by_file(chosen, files_with_repeats(ticks).where("repeats"))
-    return once.unionByName(repeated.dropDuplicates())
+    return once.unionByName(lines_together(repeated).dropDuplicates())
 
 
 def tick_project(ticks: DataFrame) -> DataFrame:
