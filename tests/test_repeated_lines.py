@@ -110,7 +110,7 @@ def test_a_stream_reads_a_batch_once_more_only_where_lines_repeat(spark, ticks,
         [("b.csv", i) for i in range(60, 70)] + [("c.csv", 1), ("c.csv", 1), ("c.csv", 2)])
 
 
-@pytest.mark.parametrize("step", [distinct_ticks])
+@pytest.mark.parametrize("step", [distinct_ticks, quality.batch_row_count])
 def test_rows_are_compared_only_after_those_of_a_line_came_together(ticks, step):
     plan = step(ticks)._jdf.queryExecution().executedPlan().toString()
     by_line = [line for line in plan.splitlines() if "hashpartitioning(archive" in line and "line_no" in line]

@@ -18,7 +18,7 @@ from tickstar.functions.calendar import (
 )
 from tickstar.operators.lookups import assert_unique_key, has_at_most, MAX_BROADCAST_ROWS
 from tickstar.functions.codes import MONTH_CODES
-from tickstar.operators.ticks import distinct_ticks, files_with_repeats, split_by_file
+from tickstar.operators.ticks import distinct_ticks, files_with_repeats, lines_together, split_by_file
 from tickstar.schemas import TICK_COLUMNS
 
 
@@ -30,7 +30,7 @@ def batch_row_count(ticks: DataFrame) -> DataFrame:
     """Rows per day file as loaded and after identical rows are counted once."""
     once, repeated = split_by_file(ticks, files_with_repeats(ticks).where("repeats"))
     per_row = once.select("archive", "line_no", F.lit(1).cast("long").alias("n")).unionByName(
-        repeated.groupBy(*ticks.columns).agg(F.count(F.lit(1)).alias("n")).select("archive", "line_no", "n"))
+        lines_together(repeated).groupBy(*ticks.columns).agg(F.count(F.lit(1)).alias("n")).select("archive", "line_no", "n"))
     return per_row.groupBy("archive").agg(
         F.sum("n").cast("long").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
