@@ -118,8 +118,13 @@ def tick_quality_report(ticks: DataFrame) -> DataFrame:
 
 
 def duplicate_ticks(ticks: DataFrame) -> DataFrame:
-    """Messages repeated on two or more lines of the same file."""
-    groups = distinct_ticks(ticks).groupBy("archive", *TICK_COLUMNS).agg(
+    """Messages repeated on two or more lines of the same file.
+
+    Few messages repeat, so the rows are shuffled as they are; a list of one
+    line for each of them would take more room.
+    """
+    rows = distinct_ticks(ticks).repartition("archive", *TICK_COLUMNS)
+    groups = rows.groupBy("archive", *TICK_COLUMNS).agg(
         F.min("line_no").alias("first_line_no"),
         F.count(F.lit(1)).alias("copies"),
         F.sort_array(F.collect_list("line_no")).alias("line_nos"),
