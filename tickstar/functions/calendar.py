@@ -18,12 +18,17 @@ def _col(c: Column | str) -> Column:
 
 
 def date_key_to_date(key: Column | str) -> Column:
-    """``yyyyMMdd`` integer -> DATE, NULL unless it is a real calendar date."""
+    """``yyyyMMdd`` integer -> DATE, NULL unless it is a real calendar date.
+
+    Worked out by arithmetic, which takes a fraction of the time of reading
+    the key as text; most reports do this for every tick.
+    """
     k = _col(key)
-    return F.when(
-        k.between(10000101, 99991231),
-        F.try_to_date(k.cast("string"), "yyyyMMdd"),
-    )
+    year, month, day = (k / 10000).cast("int"), F.pmod((k / 100).cast("int"), F.lit(100)), F.pmod(k, F.lit(100)).cast("int")
+    leap = (F.pmod(year, F.lit(4)) == 0) & ((F.pmod(year, F.lit(100)) != 0) | (F.pmod(year, F.lit(400)) == 0))
+    last = F.when(month == 2, F.when(leap, 29).otherwise(28)).when(month.isin(4, 6, 9, 11), 30).otherwise(31)
+    real = k.between(10000101, 99991231) & month.between(1, 12) & day.between(1, last)
+    return F.when(real, F.make_date(year, month, day))
 
 
 def date_to_key(d: Column | str) -> Column:
@@ -86,19 +91,8 @@ def seconds_to_clock_text(secs: Column | str) -> Column:
 
 def tick_time(date_key: Column | str, time_key: Column | str) -> Column:
     """Trading day and time of day -> TIMESTAMP_NTZ, NULL unless both are real."""
-    d = date_key_to_date(date_key)
-    t = _col(time_key)
-    return F.when(
-        d.isNotNull() & is_clock_time(t),
-        F.make_timestamp_ntz(
-            F.year(d),
-            F.month(d),
-            F.dayofmonth(d),
-            (t / 10000).cast("int"),
-            F.pmod((t / 100).cast("int"), F.lit(100)),
-            F.pmod(t, F.lit(100)),
-        ),
-    )
+    midnight = date_key_to_date(date_key).cast("timestamp_ntz")
+    return F.when(is_clock_time(time_key), F.timestamp_add("SECOND", time_key_seconds(time_key), midnight))
 
 
 def listing_date_label(d: Column | str) -> Column:
@@ -115,14 +109,20 @@ def parse_listing_date(text: Column | str) -> Column:
     )
 
 
+def _archive_digits(name: Column | str) -> Column:
+    return F.regexp_extract(_col(name), r"_([0-9]{8})(?:[_.]|$)", 1)
+
+
 def archive_file_date_key(name: Column | str) -> Column:
     """The ``yyyyMMdd`` of a day file's name (``tkx_20240102_a00.csv``) as an integer."""
-    digits = F.regexp_extract(_col(name), r"_([0-9]{8})(?:[_.]|$)", 1)
+    digits = _archive_digits(name)
     return F.when(digits != "", digits.cast("int"))
 
 
 def archive_file_date(name: Column | str) -> Column:
-    return date_key_to_date(archive_file_date_key(name))
+    """The day in a day file's name, NULL unless it is a real calendar date."""
+    digits = _archive_digits(name)
+    return F.when(digits >= "10000101", F.try_to_date(digits, "yyyyMMdd"))
 
 
 def file_base_name(path: Column | str) -> Column:
