@@ -12,9 +12,9 @@ Patterns used throughout:
   read again only when its day file comes again, so memory does not grow with
   the stream.  Files count as new whatever their time stamp.
 * **Per-file partial results.**  ``foreachBatch`` aggregates the new rows of
-  the micro-batch and writes them under the batch id with dynamic partition
-  overwrite, so a replayed batch rewrites its own partial result instead of
-  adding a second copy.  The final answer sums the partials (a small batch
+  the micro-batch and writes them to the batch id's own partition, so a
+  replayed batch rewrites its own partial result instead of adding a second
+  copy.  The final answer sums the partials (a small batch
   query), which keeps streaming state independent of how far back late
   reports reach.
 """
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickstar.operators.quality import MISS_COLUMNS, lookup_misses
-from tickstar.operators.ticks import files_with_repeats, split_by_file, usable_condition
+from tickstar.operators.ticks import files_with_repeats, lines_together, split_by_file, usable_condition
 from tickstar.functions.calendar import tick_time
 from tickstar.schemas import CONTRACT_COLUMNS, RAW_LINE_SCHEMA, TICKS_TABLE_SCHEMA
 
@@ -93,13 +93,11 @@ def run_to_end(
 
 
 def _write_partial(df: DataFrame, batch_id: int, path: str) -> None:
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+    """Write what a micro-batch gives to its own partition of ``path``, in place of what it gave when it ran before.
+
+    Rows go straight to that folder: Spark would sort them all by their one batch id for a partitioned write.
+    """
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
 def only_new(batch: DataFrame, batch_id: int, passed: str) -> DataFrame:
@@ -123,7 +121,7 @@ def only_new(batch: DataFrame, batch_id: int, passed: str) -> DataFrame:
     if not batches and here.where("repeats").isEmpty():
         return batch
     once, compared = split_by_file(batch, here.where("repeats").select("archive").union(again.select("archive")).distinct())
-    compared = compared.dropDuplicates()
+    compared = lines_together(compared).dropDuplicates()
     if batches:
         lines = split_by_file(lines.where(F.col("batch_id").isin(batches)), again.select("archive").distinct())[1]
         lines = lines.select(*[F.col(c).alias(f"_{c}") for c in ("archive", "line_no", "content")])
