@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 from tickstar.functions.calendar import seconds_to_clock_text, tick_time
 from tickstar.functions.codes import MONTH_CODES
 from tickstar.operators.quality import month_key_expr
-from tickstar.operators.ticks import distinct_ticks, with_trade_date, usable_trades
+from tickstar.operators.ticks import distinct_ticks, usable_messages, usable_trades, with_trade_date
 from tickstar.schemas import CONTRACT_COLUMNS
 
 C = CONTRACT_COLUMNS
+# The part of a line number that shares a long with the seconds of the day.
+_LINE = (1 << 40) - 1
 
 
 def _latest_order() -> F.Column:
@@ -48,10 +50,47 @@ def _bars(trades: DataFrame, *period: F.Column) -> DataFrame:
     )
 
 
+def _daily_bars(ticks: DataFrame) -> DataFrame:
+    """Open, high, low, close, volume and trade count per contract and ``tdate``.
+
+    Trades are ordered by time, archive, line and price.  They are summed up
+    file by file first: there, time and line fit one number, and numbers let
+    Spark add up trades in a hash table instead of sorting them all.
+    """
+    trades = usable_messages(ticks, ("T",), mark="_repeats").withColumns({
+        "_moment": F.shiftleft(F.col("secs").cast("long"), 40) + F.coalesce(F.col("line_no").bitwiseAND(_LINE), F.lit(0)),
+        "_far": F.shiftright("line_no", 40),
+        # Only in files that repeat a line can two trades share a moment.
+        "_tie": F.when(F.col("_repeats"), F.col("Price")),
+    })
+    by_file = trades.groupBy(*C, "tdate", "archive", "_far", "_tie").agg(
+        F.min("_moment").alias("_first"),
+        F.max("_moment").alias("_last"),
+        F.min_by("Price", "_moment").alias("open"),
+        F.max("Price").alias("high"),
+        F.min("Price").alias("low"),
+        F.max_by("Price", "_moment").alias("close"),
+        F.sum(F.col("Volume").cast("long")).alias("volume"),
+        F.count(F.lit(1)).alias("trades"),
+    )
+
+    def order(moment: str, price: str) -> F.Column:
+        return F.struct(F.shiftright(moment, 40), "archive", "_far", moment, price)
+
+    return by_file.groupBy(*C, "tdate").agg(
+        F.min_by("open", order("_first", "open")).alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", order("_last", "close")).alias("close"),
+        F.sum("volume").alias("volume"),
+        F.sum("trades").alias("trades"),
+    )
+
+
 @with_trade_date
 def ohlc_daily(ticks: DataFrame) -> DataFrame:
     """Daily open, high, low, close, volume and trade count per contract."""
-    return _bars(usable_trades(ticks), F.col("tdate"))
+    return _daily_bars(ticks)
 
 
 def minute_of(date_key: str = "Trade_Date", time_key: str = "Log_Time") -> F.Column:

@@ -54,11 +54,17 @@ def lines_together(ticks: DataFrame) -> DataFrame:
     return ticks.repartition(parts, "archive", "line_no")
 
 
-def distinct_ticks(ticks: DataFrame, condition: Column | None = None) -> DataFrame:
-    """Identical rows (all columns equal, NULL equal to NULL) once, of those that meet ``condition``."""
+def distinct_ticks(ticks: DataFrame, condition: Column | None = None, mark: str | None = None) -> DataFrame:
+    """Identical rows (all columns equal, NULL equal to NULL) once, of those that meet ``condition``.
+
+    A column ``mark``, if named, is true where a row's day file repeats a line.
+    """
     chosen = ticks if condition is None else ticks.where(condition)
     once, repeated = split_by_file(chosen, files_with_repeats(ticks).where("repeats"))
-    return once.unionByName(lines_together(repeated).dropDuplicates())
+    compared = lines_together(repeated).dropDuplicates()
+    if mark:
+        once, compared = once.withColumn(mark, F.lit(False)), compared.withColumn(mark, F.lit(True))
+    return once.unionByName(compared)
 
 
 def tick_project(ticks: DataFrame) -> DataFrame:
@@ -82,16 +88,19 @@ def usable_condition(codes: Iterable[str]) -> Column:
     )
 
 
-def usable_messages(ticks: DataFrame, codes: Iterable[str] = ("A", "B", "T")) -> DataFrame:
+def usable_messages(
+    ticks: DataFrame, codes: Iterable[str] = ("A", "B", "T"), mark: str | None = None
+) -> DataFrame:
     """Distinct usable messages with ``tdate`` (the trading day as DATE),
     ``time`` (TIMESTAMP_NTZ) and ``secs`` (seconds after midnight) added.
 
     The day is called ``tdate`` because column names resolve without regard
     to case, so ``trade_date`` would be the input's ``Trade_Date``; reports
-    rename it once ``Trade_Date`` is gone (see ``with_trade_date``).
+    rename it once ``Trade_Date`` is gone (see ``with_trade_date``).  ``mark``
+    is that of ``distinct_ticks``.
     """
     return (
-        distinct_ticks(ticks, usable_condition(codes))
+        distinct_ticks(ticks, usable_condition(codes), mark)
         .withColumn("tdate", date_key_to_date("Trade_Date"))
         .withColumn("time", tick_time("Trade_Date", "Log_Time"))
         .withColumn("secs", time_key_seconds("Log_Time"))
