@@ -30,7 +30,7 @@ def test_open_and_close_follow_time_file_and_line(spark):
 
 def test_trades_are_not_sorted_to_find_daily_prices(spark, small_dir):
     ticks = read_table(spark, small_dir, "ticks")
-    for report in (market.ohlc_daily,):
+    for report in (market.ohlc_daily, market.daily_close):
         plan = report(ticks)._jdf.queryExecution().executedPlan().toString()
         sums = [line for line in plan.splitlines() if "partial_max_by(Price" in line]
         assert sums and all("HashAggregate" in line for line in sums)

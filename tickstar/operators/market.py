@@ -121,9 +121,7 @@ def vwap_daily(ticks: DataFrame) -> DataFrame:
 @with_trade_date
 def daily_close(ticks: DataFrame) -> DataFrame:
     """Closing price per contract and day, with the change from the previous close."""
-    closes = usable_trades(ticks).groupBy(*C, "tdate").agg(
-        F.max_by("Price", _latest_order()).alias("close")
-    )
+    closes = _daily_bars(ticks).select(*C, "tdate", "close")
     prev = F.lag("close").over(Window.partitionBy(*C).orderBy("tdate"))
     return closes.select(*C, "tdate", "close", prev.alias("prev_close")).select(
         *C,
