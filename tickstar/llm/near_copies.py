@@ -102,7 +102,10 @@ class InvertedLists:
 
 def _grouped_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, list[dict]]]:
     """Rows of each (cluster, part), which follow one another."""
-    rows = (row for batch in batches for row in batch.to_pylist())
+    rows = (
+        {name: value.as_py() for name, value in zip(batch.schema.names, values)}
+        for batch in batches for values in zip(*batch.columns)
+    )
     for key, members in groupby(rows, key=lambda r: (r["cluster"], r["part"])):
         yield key, list(members)
 

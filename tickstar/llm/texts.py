@@ -46,7 +46,8 @@ def struct_udf(fn: Callable[..., tuple], ddl: str):
     names = schema.names
 
     def apply(*columns):
-        rows = [fn(*values) for values in zip(*(c.to_pylist() for c in columns))]
+        # One row at a time: the texts of a whole batch would stay in the worker's memory.
+        rows = [fn(*(v.as_py() for v in values)) for values in zip(*columns)]
         by_field = zip(*rows) if rows else [[] for _ in names]
         return pa.StructArray.from_arrays([pa.array(list(v), t) for v, t in zip(by_field, types)], names)
 
